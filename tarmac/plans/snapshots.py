@@ -1,0 +1,69 @@
+"""Restartable table updates: numbered snapshots plus a ledger of applied batches.
+
+An update writes the table's next full snapshot into a new folder and only
+then appends one ledger row (batch id, sequence number, snapshot folder).
+Readers and restarts trust the ledger alone, so a job that stops between the
+two writes leaves an unreferenced folder and simply redoes that batch; a
+batch already in the ledger is skipped, so re-running it changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+LEDGER_SCHEMA = "seq long, batch_id string, snapshot string"
+
+
+def _ledger_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "ledger")
+
+
+def ledger(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The ledger of applied batches, or None before the first commit."""
+    try:
+        return (
+            spark.read.schema(LEDGER_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .parquet(_ledger_dir(table_dir))
+        )
+    except AnalysisException:
+        return None
+
+
+def applied(spark: SparkSession, table_dir: str) -> tuple[int, set[str], str | None]:
+    """(last sequence number, applied batch ids, current snapshot folder).
+
+    The ledger has one short row per batch, so it is read to the driver.
+    """
+    led = ledger(spark, table_dir)
+    if led is None:
+        return 0, set(), None
+    rows = led.collect()
+    if not rows:
+        return 0, set(), None
+    last = max(rows, key=lambda r: r.seq)
+    return last.seq, {r.batch_id for r in rows}, last.snapshot
+
+
+def current(spark: SparkSession, table_dir: str, schema) -> DataFrame | None:
+    """The table's latest committed snapshot, or None when nothing is committed."""
+    _, _, snap = applied(spark, table_dir)
+    if snap is None:
+        return None
+    return spark.read.schema(schema).parquet(snap)
+
+
+def commit(spark: SparkSession, table_dir: str, batch_id: str, rows: DataFrame) -> str:
+    """Write ``rows`` as the next snapshot, then record ``batch_id`` as applied."""
+    seq, _, _ = applied(spark, table_dir)
+    seq += 1
+    snap = os.path.join(table_dir, "snapshots", f"{seq:08d}")
+    rows.write.mode("overwrite").parquet(snap)
+    entry = spark.createDataFrame([(seq, batch_id, snap)], LEDGER_SCHEMA)
+    entry.coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(_ledger_dir(table_dir), f"entry-{seq:08d}")
+    )
+    return snap
