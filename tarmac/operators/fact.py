@@ -68,10 +68,14 @@ def with_quarantine_rule(raw: DataFrame) -> DataFrame:
     return raw.withColumn("rule", quarantine_rule(raw))
 
 
-def normalise(raw_ok: DataFrame) -> DataFrame:
-    """Map validated raw rows (one per record) to the fact columns and types."""
+def normalise(raw_ok: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Map validated raw rows (one per record) to the fact columns and types.
+
+    ``keep`` names raw columns to carry along unchanged (e.g. the source file).
+    """
     cancelled = F.col("Cancelled") == 1
     return raw_ok.select(
+        *(keep or []),
         F.col("record_id").alias("flight_id"),
         parse_flight_date("FlightDate").alias("flight_date"),
         F.upper(F.trim(F.col("Reporting_Airline"))).alias("carrier_code"),

@@ -155,16 +155,16 @@ def upsert_latest(spark: SparkSession, store_dir: str, batch_id: str, rows: Data
     _, done, _ = snapshots.applied(spark, store_dir)
     if batch_id in done:
         return False
-    current = snapshots.current(spark, store_dir, RAW_FLIGHT_RECORDS)
+    current = snapshots.current(spark, store_dir, RAW_FLIGHT_RECORDS, "records")
     incoming = rows.select(*RAW_COLUMNS)
     merged = incoming if current is None else current.unionByName(incoming)
-    snapshots.commit(spark, store_dir, batch_id, latest_versions(merged))
+    snapshots.commit(spark, store_dir, batch_id, {"records": latest_versions(merged)})
     return True
 
 
 def fact_from_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
     """(fact, quarantine) of the store's current record versions."""
-    current = snapshots.current(spark, store_dir, RAW_FLIGHT_RECORDS)
+    current = snapshots.current(spark, store_dir, RAW_FLIGHT_RECORDS, "records")
     if current is None:
         current = spark.createDataFrame([], RAW_FLIGHT_RECORDS)
     fact, quarantine = split_latest(current)

@@ -48,20 +48,31 @@ def applied(spark: SparkSession, table_dir: str) -> tuple[int, set[str], str | N
     return last.seq, {r.batch_id for r in rows}, last.snapshot
 
 
-def current(spark: SparkSession, table_dir: str, schema) -> DataFrame | None:
-    """The table's latest committed snapshot, or None when nothing is committed."""
+def current(
+    spark: SparkSession, table_dir: str, schema, part: str = "rows"
+) -> DataFrame | None:
+    """One part of the table's latest committed snapshot, or None before the first commit."""
     _, _, snap = applied(spark, table_dir)
     if snap is None:
         return None
-    return spark.read.schema(schema).parquet(snap)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(os.path.join(snap, part))
 
 
-def commit(spark: SparkSession, table_dir: str, batch_id: str, rows: DataFrame) -> str:
-    """Write ``rows`` as the next snapshot, then record ``batch_id`` as applied."""
+def commit(
+    spark: SparkSession, table_dir: str, batch_id: str, parts: dict[str, DataFrame]
+) -> str:
+    """Write each named part as the next snapshot, then record ``batch_id`` as applied.
+
+    Parts that must change together (a record store and totals derived from
+    it) are committed by the one ledger row, so a restart never sees one
+    without the other.
+    """
     seq, _, _ = applied(spark, table_dir)
     seq += 1
     snap = os.path.join(table_dir, "snapshots", f"{seq:08d}")
-    rows.write.mode("overwrite").parquet(snap)
+    for name, rows in parts.items():
+        rows.write.mode("overwrite").parquet(os.path.join(snap, name))
     entry = spark.createDataFrame([(seq, batch_id, snap)], LEDGER_SCHEMA)
     entry.coalesce(1).write.mode("overwrite").parquet(
         os.path.join(_ledger_dir(table_dir), f"entry-{seq:08d}")
