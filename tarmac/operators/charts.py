@@ -139,3 +139,43 @@ def delay_histogram_window(
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         (F.col("bin_start") >= float(marker)).alias("above_15"),
     )
+
+
+# SQL statements of the chart datasets over a ``flights`` relation.
+CARRIER_DELAY_RATE_CHART_SQL = """
+SELECT carrier_code, pct_delayed,
+  CAST(row_number() OVER (ORDER BY pct_delayed DESC NULLS LAST, carrier_code) AS INTEGER) AS bar_order
+FROM (SELECT carrier_code, 100.0 * AVG(is_delayed_15) AS pct_delayed
+      FROM flights WHERE cancelled = 0 GROUP BY carrier_code)
+"""
+
+MONTHLY_DELAY_RATE_SQL = """
+SELECT month, COUNT(*) AS flights, 100.0 * AVG(is_delayed_15) AS pct_delayed
+FROM flights WHERE cancelled = 0 GROUP BY month
+"""
+
+SEASON_CAUSE_CROSSTAB_SQL = """
+SELECT season,
+  COUNT(*) FILTER (WHERE delay_cause = 'Carrier') AS carrier,
+  COUNT(*) FILTER (WHERE delay_cause = 'Weather') AS weather,
+  COUNT(*) FILTER (WHERE delay_cause = 'NAS') AS nas,
+  COUNT(*) FILTER (WHERE delay_cause = 'Security') AS security,
+  COUNT(*) FILTER (WHERE delay_cause = 'LateAircraft') AS late_aircraft,
+  COUNT(*) AS total
+FROM flights WHERE cancelled = 0 AND is_delayed_15 = 1 AND delay_cause IS NOT NULL
+GROUP BY season
+"""
+
+DELAY_HISTOGRAM_WINDOW_SQL = """
+WITH bins AS (
+  SELECT CAST(b AS INTEGER) AS bin, -40.0 + (b - 1) * (220.0 / 60) AS bin_start, -40.0 + b * (220.0 / 60) AS bin_end
+  FROM range(1, 61) t(b)
+), vals AS (
+  SELECT arr_delay_minutes AS v FROM flights
+  WHERE cancelled = 0 AND arr_delay_minutes IS NOT NULL AND arr_delay_minutes BETWEEN -40 AND 180
+)
+SELECT bin, bin_start, bin_end,
+  (SELECT COUNT(*) FROM vals WHERE v >= bin_start AND (v < bin_end OR (bin = 60 AND v <= 180))) AS n,
+  bin_start >= 15 AS above_15
+FROM bins
+"""

@@ -158,3 +158,39 @@ def overall_positive_rate(flights: DataFrame) -> DataFrame:
         F.bround("positive_rate", 3).alias("delay_rate_3dp"),
         F.bround("cancel_rate", 3).alias("cancel_rate_3dp"),
     )
+
+
+# SQL statements of the dashboard figures over a ``flights`` relation.
+CARRIER_RANKING_OPERATED_SQL = """
+SELECT carrier_code, COUNT(*) AS flights,
+  round_even(100.0 * AVG(is_delayed_15), 1) AS pct_delayed,
+  round_even(AVG(arr_delay_minutes), 1) AS avg_delay_min
+FROM flights WHERE cancelled = 0 GROUP BY carrier_code
+"""
+
+ORIGIN_RANKING_OPERATED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pct_delayed DESC NULLS LAST, origin) AS INTEGER) AS position, *
+FROM (
+  SELECT origin, COUNT(*) AS flights, round_even(100.0 * AVG(is_delayed_15), 1) AS pct_delayed
+  FROM flights WHERE cancelled = 0 GROUP BY origin
+) QUALIFY position <= 10
+"""
+
+DASHBOARD_OVERVIEW_SQL = """
+SELECT COUNT(*) AS total_flights,
+  100.0 * AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END) AS pct_delayed,
+  100.0 * AVG(cancelled) AS pct_cancelled,
+  AVG(CASE WHEN cancelled = 0 THEN arr_delay_minutes END) AS avg_arr_delay,
+  MIN(flight_date) AS first_date, MAX(flight_date) AS last_date
+FROM flights
+"""
+
+OVERALL_POSITIVE_RATE_SQL = """
+SELECT COUNT(*) AS n_flights,
+  COUNT(CASE WHEN cancelled = 0 AND is_delayed_15 IS NOT NULL THEN 1 END) AS n_labelled,
+  AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END) AS positive_rate,
+  AVG(cancelled) AS cancel_rate,
+  round_even(AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END), 3) AS delay_rate_3dp,
+  round_even(AVG(cancelled), 3) AS cancel_rate_3dp
+FROM flights
+"""

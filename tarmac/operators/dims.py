@@ -53,3 +53,15 @@ def carrier_directory(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         F.coalesce(F.col("flights"), F.lit(0)).cast("long").alias("flights"),
         F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
     )
+
+
+# SQL statements of the derived dimensions over a ``flights`` relation.
+BUILD_CARRIER_DIM_SQL = """
+SELECT DISTINCT carrier_code, carrier_code AS carrier_name FROM flights WHERE carrier_code IS NOT NULL
+"""
+
+BUILD_AIRPORT_DIM_SQL = """
+SELECT airport_code, CAST(NULL AS DOUBLE) AS congestion_factor FROM (
+  SELECT origin AS airport_code FROM flights UNION SELECT dest FROM flights
+) WHERE airport_code IS NOT NULL
+"""

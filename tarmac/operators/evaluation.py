@@ -221,3 +221,30 @@ def logged_label_mismatch(log: DataFrame, flights: DataFrame) -> DataFrame:
         "fact_label",
         F.when(F.col("_in_fact").isNull(), F.lit("no_flight")).otherwise(F.lit("label_differs")).alias("reason"),
     )
+
+
+# SQL statements of the exact evaluation metrics over ``prediction_log``.
+ROC_AUC_BY_MODEL_SQL = """
+WITH l AS (SELECT model_name, label, score FROM prediction_log WHERE label IS NOT NULL),
+h AS (
+  SELECT model_name, score, COUNT(*) FILTER (WHERE label = 1) AS pos, COUNT(*) FILTER (WHERE label = 0) AS neg
+  FROM l GROUP BY model_name, score
+), c AS (
+  SELECT *, COALESCE(SUM(neg) OVER (PARTITION BY model_name ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+  FROM h
+)
+SELECT model_name, CAST(SUM(pos) AS BIGINT) AS n_pos, CAST(SUM(neg) AS BIGINT) AS n_neg,
+  CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
+       THEN SUM(pos * (neg_below + 0.5 * neg)) / (CAST(SUM(pos) AS DOUBLE) * SUM(neg)) END AS auc
+FROM c GROUP BY model_name
+"""
+
+CONFUSION_MATRIX_BY_MODEL_SQL = """
+WITH m AS (SELECT DISTINCT model_name FROM prediction_log WHERE label IS NOT NULL),
+cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(actual, predicted))
+SELECT m.model_name, c.actual, c.predicted,
+  (SELECT COUNT(*) FROM prediction_log p
+   WHERE p.model_name = m.model_name AND p.label = c.actual
+     AND (CASE WHEN p.score >= 0.5 THEN 1 ELSE 0 END) = c.predicted) AS n
+FROM m, cells c
+"""

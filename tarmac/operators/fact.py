@@ -24,30 +24,31 @@ from tarmac.functions.expressions import canonical_cause, parse_flight_date
 from tarmac.schema import FLIGHT_COLUMNS, RAW_FLIGHT_RECORDS
 
 RAW_COLUMNS = [f.name for f in RAW_FLIGHT_RECORDS.fields]
+TIE_BREAK_COLUMNS = [c for c in RAW_COLUMNS if c not in ("record_id", "ingested_at")]
 
 # Validation rules in the order they are checked; a row is filed under the first it breaks.
 QUARANTINE_RULES = ["bad_date", "same_airport", "bad_hour"]
 
 
-def version_hash(columns: list[str] | None = None) -> Column:
-    """A hash over every raw column: breaks ties between versions delivered at the same instant."""
-    return F.xxhash64(*[F.col(c) for c in (columns or RAW_COLUMNS)])
+def version_order(raw: DataFrame) -> list[Column]:
+    """Sort order of the versions of one record, the current version first."""
+    return [
+        F.col("ingested_at").desc_nulls_last(),
+        quarantine_rule(raw).isNull().desc(),
+        *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS],
+    ]
 
 
-def version_key() -> Column:
-    """Total order of the versions of one record: later ``ingested_at`` wins, then the hash.
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """One row per ``record_id``: its latest delivered version.
 
-    Batch, incremental and streaming loads all compare versions with this same
-    key, so they pick the same winner for every record.
+    Versions are ordered by ``ingested_at`` (latest first); between versions
+    delivered at the same instant, one that passes validation is preferred,
+    then the column values decide (ascending, nulls last).  Batch, incremental
+    and streaming loads all use this one order, so they keep the same version
+    of every record.
     """
-    return F.struct(F.col("ingested_at").alias("ingested_at"), version_hash().alias("h"))
-
-
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per ``record_id``: the version with the greatest ``version_key``."""
-    w = Window.partitionBy("record_id").orderBy(
-        F.col("ingested_at").desc_nulls_last(), version_hash().desc()
-    )
+    w = Window.partitionBy("record_id").orderBy(*version_order(raw))
     return (
         raw.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
@@ -118,3 +119,55 @@ def quarantine_counts(raw: DataFrame) -> DataFrame:
     """Rows rejected by the load, counted per delivered file and rule."""
     _, quarantine = split_latest(raw)
     return quarantine.groupBy("source_file", "rule").agg(F.count("*").alias("n_rows"))
+
+
+# The fact load in DuckDB SQL over the raw table, used to cross-check the
+# DataFrame load and as the ``flights`` input of the reports' SQL checks.
+FLIGHT_FACT_SQL = """
+SELECT
+  record_id AS flight_id,
+  fd AS flight_date,
+  upper(trim(Reporting_Airline)) AS carrier_code,
+  FlightNum AS flight_num,
+  TailNum AS tail_num,
+  Origin AS origin,
+  Dest AS dest,
+  CRSDepHour AS crs_dep_hour,
+  CRSDepMinute AS crs_dep_minute,
+  CRSElapsedTime AS crs_elapsed_time,
+  Distance AS distance,
+  DayOfWeek AS day_of_week,
+  Month AS month,
+  Season AS season,
+  CASE WHEN Cancelled = 1 THEN NULL ELSE DepDelayMinutes END AS dep_delay_minutes,
+  CASE WHEN Cancelled = 1 THEN NULL ELSE ArrDelayMinutes END AS arr_delay_minutes,
+  CASE WHEN Cancelled = 1 THEN NULL ELSE CAST(IsDelayed15 AS INTEGER) END AS is_delayed_15,
+  Cancelled AS cancelled,
+  CASE WHEN Cancelled = 1 THEN NULL ELSE
+    CASE upper(trim(DelayCause))
+      WHEN 'CARRIER' THEN 'Carrier' WHEN 'WEATHER' THEN 'Weather' WHEN 'NAS' THEN 'NAS'
+      WHEN 'SECURITY' THEN 'Security' WHEN 'LATEAIRCRAFT' THEN 'LateAircraft' END
+  END AS delay_cause
+FROM (
+  SELECT *,
+    CASE
+      WHEN regexp_matches(trim(FlightDate), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+        THEN CAST(try_strptime(trim(FlightDate), '%Y-%m-%d') AS DATE)
+      WHEN regexp_matches(trim(FlightDate), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+        THEN CAST(try_strptime(trim(FlightDate), '%m/%d/%Y') AS DATE)
+    END AS fd
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY record_id
+      ORDER BY ingested_at DESC,
+        (Origin <> Dest AND CRSDepHour BETWEEN 0 AND 23 AND (
+          (regexp_matches(trim(FlightDate), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_strptime(trim(FlightDate), '%Y-%m-%d') IS NOT NULL)
+          OR (regexp_matches(trim(FlightDate), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') AND try_strptime(trim(FlightDate), '%m/%d/%Y') IS NOT NULL))) DESC NULLS LAST,
+        FlightDate, Reporting_Airline, FlightNum, TailNum, Origin, Dest, CRSDepHour, CRSDepMinute,
+        CRSElapsedTime, Distance, DayOfWeek, Month, Season, DepDelayMinutes, ArrDelayMinutes,
+        IsDelayed15, Cancelled, DelayCause, source_file
+    ) AS rn
+    FROM flight_records
+  ) WHERE rn = 1
+) WHERE fd IS NOT NULL AND Origin <> Dest AND CRSDepHour BETWEEN 0 AND 23
+"""

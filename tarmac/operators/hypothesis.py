@@ -235,3 +235,30 @@ def statistics_report(flights: DataFrame, alpha: float = ALPHA) -> DataFrame:
         "significant",
     )
     return anova.unionByName(welch).unionByName(chi)
+
+
+# SQL statements of the group summaries behind the tests, over a ``flights`` relation.
+CARRIER_DELAY_MOMENTS_SQL = """
+SELECT carrier_code, COUNT(*) AS n, AVG(arr_delay_minutes) AS mean_delay,
+  CASE WHEN COUNT(*) > 1 THEN VAR_SAMP(arr_delay_minutes) END AS var_delay,
+  VAR_POP(arr_delay_minutes) * COUNT(*) AS sum_sq_dev
+FROM flights WHERE cancelled = 0 AND arr_delay_minutes IS NOT NULL
+GROUP BY carrier_code
+"""
+
+CONTINGENCY_EXPECTED_COUNTS_SQL = """
+WITH d AS (
+  SELECT season, delay_cause FROM flights
+  WHERE cancelled = 0 AND is_delayed_15 = 1 AND delay_cause IS NOT NULL
+), cells AS (
+  SELECT s.season, c.delay_cause,
+    (SELECT COUNT(*) FROM d WHERE d.season IS NOT DISTINCT FROM s.season AND d.delay_cause = c.delay_cause) AS observed
+  FROM (SELECT DISTINCT season FROM d) s, (SELECT DISTINCT delay_cause FROM d) c
+), e AS (
+  SELECT *, CAST(SUM(observed) OVER (PARTITION BY season) AS DOUBLE) * SUM(observed) OVER (PARTITION BY delay_cause)
+            / SUM(observed) OVER () AS expected
+  FROM cells
+)
+SELECT season, delay_cause, observed, expected, (observed - expected) * (observed - expected) / expected AS contribution
+FROM e
+"""

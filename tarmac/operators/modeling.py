@@ -313,3 +313,11 @@ def feature_importances(model: PipelineModel, sample: DataFrame, k: int = 15) ->
     top = table.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(k)
     w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "feature", "importance")
+
+
+# SQL statement of the model table over a ``flights`` relation.
+TRAINING_TABLE_SQL = """
+SELECT flight_id, crs_dep_hour, distance, crs_elapsed_time, day_of_week, month,
+  carrier_code, origin, dest, season, is_delayed_15 AS label
+FROM flights WHERE cancelled = 0 AND is_delayed_15 IS NOT NULL
+"""

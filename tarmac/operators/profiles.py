@@ -192,3 +192,70 @@ def tail_delay_propagation(flights: DataFrame) -> DataFrame:
         prev_delay.alias("prev_arr_delay"),
         (prev_delay >= 15).alias("prev_delayed"),
     )
+
+
+# SQL statements of the profiles over a ``flights`` relation (and ``airports``).
+ROUTE_PUNCTUALITY_PROFILE_SQL = """
+SELECT origin, dest, COUNT(*) AS flights, COUNT(DISTINCT carrier_code) AS carriers,
+  MAX(distance) AS distance,
+  CASE WHEN MAX(distance) < 800 THEN 'Short-haul (<800mi)'
+       WHEN MAX(distance) < 1800 THEN 'Medium-haul (800-1800mi)'
+       WHEN MAX(distance) IS NOT NULL THEN 'Long-haul (1800mi+)' END AS haul_type,
+  100.0 * AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END) AS pct_delayed,
+  AVG(CASE WHEN cancelled = 0 THEN dep_delay_minutes END) AS avg_dep_delay,
+  AVG(CASE WHEN cancelled = 0 THEN arr_delay_minutes END) AS avg_arr_delay,
+  100.0 * AVG(cancelled) AS pct_cancelled
+FROM flights GROUP BY origin, dest
+"""
+
+ORIGIN_HOUR_PROFILE_SQL = """
+SELECT origin, crs_dep_hour, COUNT(*) AS departures,
+  COUNT(CASE WHEN cancelled = 0 THEN 1 END) AS operated,
+  100.0 * AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END) AS pct_delayed,
+  AVG(CASE WHEN cancelled = 0 THEN dep_delay_minutes END) AS avg_dep_delay,
+  COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY origin) AS share_of_origin
+FROM flights GROUP BY origin, crs_dep_hour
+"""
+
+AIRPORT_PUNCTUALITY_BOTH_WAYS_SQL = """
+WITH op AS (SELECT * FROM flights WHERE cancelled = 0),
+codes AS (SELECT origin AS airport_code FROM op UNION SELECT dest FROM op),
+deps AS (SELECT origin AS airport_code, COUNT(*) AS departures, 100.0 * AVG(is_delayed_15) AS dep_pct_delayed FROM op GROUP BY 1),
+arrs AS (SELECT dest AS airport_code, COUNT(*) AS arrivals, 100.0 * AVG(is_delayed_15) AS arr_pct_delayed FROM op GROUP BY 1)
+SELECT c.airport_code, COALESCE(d.departures, 0) AS departures, COALESCE(a.arrivals, 0) AS arrivals,
+  d.dep_pct_delayed, a.arr_pct_delayed, p.congestion_factor
+FROM codes c
+LEFT JOIN deps d USING (airport_code)
+LEFT JOIN arrs a USING (airport_code)
+LEFT JOIN airports p USING (airport_code)
+WHERE c.airport_code IS NOT NULL
+"""
+
+CAUSE_MIX_BY_CARRIER_SQL = """
+SELECT carrier_code, delay_cause, COUNT(*) AS n_delays,
+  100.0 * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY carrier_code) AS pct_of_carrier_delays,
+  delay_cause IN ('Carrier', 'LateAircraft') AS controllable
+FROM flights WHERE is_delayed_15 = 1 AND delay_cause IS NOT NULL
+GROUP BY carrier_code, delay_cause
+"""
+
+DAY_OF_WEEK_PROFILE_SQL = """
+SELECT day_of_week,
+  CASE day_of_week WHEN 0 THEN 'Mon' WHEN 1 THEN 'Tue' WHEN 2 THEN 'Wed' WHEN 3 THEN 'Thu'
+                   WHEN 4 THEN 'Fri' WHEN 5 THEN 'Sat' WHEN 6 THEN 'Sun' END AS day_name,
+  COUNT(*) AS flights,
+  round_even(100.0 * AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END), 1) AS pct_delayed,
+  round_even(100.0 * AVG(cancelled), 1) AS pct_cancelled
+FROM flights GROUP BY day_of_week
+"""
+
+CARRIER_MONTHLY_SCORECARD_SQL = """
+SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY flight_year, flight_month ORDER BY pct_delayed DESC NULLS LAST) AS INTEGER) AS delay_rank
+FROM (
+  SELECT carrier_code, CAST(year(flight_date) AS INTEGER) AS flight_year, CAST(month(flight_date) AS INTEGER) AS flight_month,
+    COUNT(*) AS flights, COUNT(CASE WHEN cancelled = 0 THEN 1 END) AS operated,
+    100.0 * AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END) AS pct_delayed,
+    100.0 * AVG(cancelled) AS pct_cancelled
+  FROM flights GROUP BY 1, 2, 3
+)
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import parse_flight_date, season_of_month
-from tarmac.operators.fact import RAW_COLUMNS, quarantine_rule, version_hash
+from tarmac.operators.fact import RAW_COLUMNS, quarantine_rule, version_order
 
 
 def by_record(raw: DataFrame) -> DataFrame:
@@ -71,9 +71,7 @@ def resend_report(raw: DataFrame) -> DataFrame:
 def dedup_distinct_flights(raw: DataFrame) -> DataFrame:
     """Per delivered file, the size of each deduplication step down to the loaded fact."""
     versions = distinct_versions(raw)
-    latest_order = Window.partitionBy("record_id").orderBy(
-        F.col("ingested_at").desc_nulls_last(), version_hash().desc()
-    )
+    latest_order = Window.partitionBy("record_id").orderBy(*version_order(versions))
     flagged = versions.withColumn(
         "loaded",
         ((F.row_number().over(latest_order) == 1) & quarantine_rule(versions).isNull()).cast("int"),
@@ -187,3 +185,44 @@ def referential_violations(flights: DataFrame, airlines: DataFrame, airports: Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# SQL statements of the raw-feed checks over ``flight_records``.
+RECORD_KEY_VIOLATIONS_SQL = """
+SELECT record_id, SUM(copies) AS n_rows, COUNT(*) AS n_versions,
+  CASE WHEN COUNT(*) = 1 THEN 'repeat' ELSE 'revision' END AS kind
+FROM (SELECT *, COUNT(*) AS copies FROM flight_records GROUP BY ALL)
+GROUP BY record_id HAVING SUM(copies) > 1
+"""
+
+LATE_FILE_REPORT_SQL = """
+WITH p AS (
+  SELECT source_file,
+    CASE WHEN regexp_matches(trim(FlightDate), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(trim(FlightDate), '%Y-%m-%d') AS DATE)
+         WHEN regexp_matches(trim(FlightDate), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN CAST(try_strptime(trim(FlightDate), '%m/%d/%Y') AS DATE) END AS d,
+    CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 1) AS INTEGER) * 12 + CAST(regexp_extract(source_file, '(\\d{4})_(\\d{2})', 2) AS INTEGER) - 1 AS fm
+  FROM flight_records
+), l AS (SELECT *, fm - (year(d) * 12 + month(d) - 1) AS lag FROM p)
+SELECT source_file, COUNT(d) AS n_rows,
+  COUNT(CASE WHEN d IS NOT NULL AND lag >= 1 THEN 1 END) AS n_late,
+  CAST(COALESCE(MAX(CASE WHEN d IS NOT NULL AND lag >= 1 THEN lag END), 0) AS INTEGER) AS max_lag_months
+FROM l GROUP BY source_file
+"""
+
+LABEL_CONSISTENCY_CHECK_SQL = """
+SELECT flight_id, arr_delay_minutes, is_delayed_15, expected_label FROM (
+  SELECT *, CASE WHEN arr_delay_minutes >= 15 THEN 1 WHEN arr_delay_minutes < 15 THEN 0 END AS expected_label
+  FROM flights WHERE cancelled = 0
+) WHERE is_delayed_15 IS DISTINCT FROM expected_label
+"""
+
+REFERENTIAL_VIOLATIONS_SQL = """
+SELECT 'carrier_code' AS column_name, carrier_code AS bad_value, COUNT(*) AS n_rows FROM flights
+WHERE carrier_code IS NOT NULL AND carrier_code NOT IN (SELECT carrier_code FROM airlines) GROUP BY 2
+UNION ALL
+SELECT 'origin', origin, COUNT(*) FROM flights
+WHERE origin IS NOT NULL AND origin NOT IN (SELECT airport_code FROM airports) GROUP BY 2
+UNION ALL
+SELECT 'dest', dest, COUNT(*) FROM flights
+WHERE dest IS NOT NULL AND dest NOT IN (SELECT airport_code FROM airports) GROUP BY 2
+"""

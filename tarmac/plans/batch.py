@@ -11,11 +11,17 @@ import os
 import traceback
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import charts, hypothesis
-from tarmac.operators.fact import RAW_COLUMNS, latest_versions, split_latest
+from tarmac.operators.fact import (
+    RAW_COLUMNS,
+    TIE_BREAK_COLUMNS,
+    latest_versions,
+    split_latest,
+    version_order,
+)
 from tarmac.operators.quality import distinct_versions
 from tarmac.operators.reports import BUSINESS_QUESTIONS
 from tarmac.plans import snapshots
@@ -123,16 +129,30 @@ def write_partitioned_fact(flights: DataFrame, out_dir: str) -> tuple[str, DataF
     )
 
 
+def first_version_order() -> list:
+    """Sort order of the versions of one record, the earliest delivered first."""
+    return [F.col("ingested_at").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]]
+
+
 def revision_report(raw: DataFrame) -> DataFrame:
-    """Per record delivered in at least two versions: first and last delivery, delay and label change."""
-    order = F.struct(F.col("ingested_at"), F.xxhash64(*[F.col(c) for c in RAW_COLUMNS]))
-    versions = distinct_versions(raw).withColumn("_order", order)
-    per_record = versions.groupBy("record_id").agg(
+    """Per record delivered in at least two versions: first and last delivery, delay and label change.
+
+    Versions are distinct raw rows; the raw rows are partitioned by record_id
+    once, and both version windows and the per-record aggregation reuse that
+    partitioning.
+    """
+    versions = distinct_versions(raw)
+    by_record = Window.partitionBy("record_id")
+    flagged = versions.withColumn(
+        "_is_last", F.row_number().over(by_record.orderBy(*version_order(versions))) == 1
+    ).withColumn("_is_first", F.row_number().over(by_record.orderBy(*first_version_order())) == 1)
+    measures = F.struct("ArrDelayMinutes", "IsDelayed15")
+    per_record = flagged.groupBy("record_id").agg(
         F.count("*").alias("n_versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
-        F.min_by(F.struct("ArrDelayMinutes", "IsDelayed15"), F.col("_order")).alias("_first"),
-        F.max_by(F.struct("ArrDelayMinutes", "IsDelayed15"), F.col("_order")).alias("_last"),
+        F.max_by(measures, F.col("_is_first")).alias("_first"),
+        F.max_by(measures, F.col("_is_last")).alias("_last"),
     )
     return per_record.filter(F.col("n_versions") >= 2).select(
         "record_id",
@@ -180,10 +200,8 @@ def fact_revision_merge(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     store = os.path.join(out_dir, "record_store")
-    first_order = F.struct(F.col("ingested_at"), F.xxhash64(*[F.col(c) for c in RAW_COLUMNS]))
-    first = raw.withColumn("_o", first_order)
-    earliest = first.groupBy("record_id").agg(F.min("_o").alias("_o"))
-    initial = first.join(earliest, ["record_id", "_o"]).drop("_o").dropDuplicates(RAW_COLUMNS)
+    w = Window.partitionBy("record_id").orderBy(*first_version_order())
+    initial = raw.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     upsert_latest(spark, store, "initial", initial)
     upsert_latest(spark, store, "revisions", raw)
     fact, quarantine = fact_from_store(spark, store)
