@@ -82,7 +82,8 @@ def export_fact_csv(flights: DataFrame, out_dir: str) -> DataFrame:
 
     Dates are written as YYYY-MM-DD, nulls as empty fields, and text holding
     commas or quotes is quoted; reading back with the declared schema gives
-    the same rows.
+    the same rows.  (An empty string is written as a quoted ``""`` but, like any
+    empty field, reads back as null; the fact holds no empty strings.)
     """
     spark = flights.sparkSession
     path = os.path.join(out_dir, "flights_csv")
