@@ -258,6 +258,10 @@ def forest_pipeline(
         minInstancesPerNode=min_leaf,
         featureSubsetStrategy="sqrt",
         seed=seed,
+        # Larger per-iteration histogram budget: more nodes split per pass over the data.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[*preprocessing_stages(), rf])
 
@@ -297,8 +301,19 @@ def feature_names(model: PipelineModel, sample: DataFrame) -> list[str]:
     slots = {}
     for group in attrs.values():
         for a in group:
-            slots[a["idx"]] = a["name"]
-    return [slots[i] for i in range(len(slots))]
+            slots[a["idx"]] = a.get("name", f"slot_{a['idx']}")
+    return [readable_feature_name(slots[i]) for i in range(len(slots))]
+
+
+def readable_feature_name(slot: str) -> str:
+    """'numeric_scaled_1' -> 'distance'; 'carrier_code_ohe_AA' -> 'carrier_code=AA'."""
+    prefix = "numeric_scaled_"
+    if slot.startswith(prefix) and slot[len(prefix):].isdigit():
+        return NUMERIC_FEATURES[int(slot[len(prefix):])]
+    for c in CATEGORICAL_FEATURES:
+        if slot.startswith(f"{c}_ohe_"):
+            return f"{c}={slot[len(c) + 5:]}"
+    return slot
 
 
 def feature_importances(model: PipelineModel, sample: DataFrame, k: int = 15) -> DataFrame:

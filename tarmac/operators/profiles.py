@@ -107,11 +107,12 @@ def cause_mix_by_carrier(flights: DataFrame) -> DataFrame:
 def day_of_week_profile(flights: DataFrame) -> DataFrame:
     """Delay and cancel share per weekday with its short name (half-even rounding)."""
     return flights.groupBy("day_of_week").agg(
-        day_name(F.first("day_of_week")).alias("day_name"),
         F.count("*").alias("flights"),
         F.bround(pct(when_operated("is_delayed_15")), 1).alias("pct_delayed"),
         F.bround(pct(F.col("cancelled")), 1).alias("pct_cancelled"),
-    ).select("day_of_week", "day_name", "flights", "pct_delayed", "pct_cancelled")
+    ).select(
+        "day_of_week", day_name("day_of_week").alias("day_name"), "flights", "pct_delayed", "pct_cancelled"
+    )
 
 
 def daily_delay_series(flights: DataFrame, trailing_days: int = 7) -> DataFrame:

@@ -166,21 +166,28 @@ def revision_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest(spark: SparkSession, store_dir: str, batch_id: str, rows: DataFrame) -> bool:
+def upsert_latest(
+    spark: SparkSession,
+    store_dir: str,
+    batch_id: str,
+    rows: DataFrame,
+    state: tuple[int, set[str], str | None] | None = None,
+) -> tuple[int, set[str], str | None]:
     """Merge raw ``rows`` into the record store by record_id, latest version winning.
 
     The store keeps the current raw version of every record (quarantined ones
-    too, since a later revision may repair them).  Returns False when the
-    batch was applied before, in which case nothing is written.
+    too, since a later revision may repair them).  A batch already in the
+    ledger is skipped.  ``state`` is the ledger state returned by the previous
+    call (read from the ledger when not given); the new state is returned.
     """
-    _, done, _ = snapshots.applied(spark, store_dir)
+    seq, done, snap = state if state is not None else snapshots.applied(spark, store_dir)
     if batch_id in done:
-        return False
-    current = snapshots.current(spark, store_dir, RAW_FLIGHT_RECORDS, "records")
+        return seq, done, snap
+    current = snapshots.read_part(spark, snap, RAW_FLIGHT_RECORDS, "records")
     incoming = rows.select(*RAW_COLUMNS)
     merged = incoming if current is None else current.unionByName(incoming)
-    snapshots.commit(spark, store_dir, batch_id, {"records": latest_versions(merged)})
-    return True
+    snap = snapshots.commit(spark, store_dir, batch_id, {"records": latest_versions(merged)}, seq)
+    return seq + 1, done | {batch_id}, snap
 
 
 def fact_from_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -203,8 +210,8 @@ def fact_revision_merge(raw: DataFrame, out_dir: str) -> DataFrame:
     store = os.path.join(out_dir, "record_store")
     w = Window.partitionBy("record_id").orderBy(*first_version_order())
     initial = raw.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    upsert_latest(spark, store, "initial", initial)
-    upsert_latest(spark, store, "revisions", raw)
+    state = upsert_latest(spark, store, "initial", initial)
+    upsert_latest(spark, store, "revisions", raw, state)
     fact, quarantine = fact_from_store(spark, store)
     fact.write.mode("overwrite").parquet(os.path.join(out_dir, "flights"))
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
@@ -239,11 +246,15 @@ def incremental_fact_load(
     """
     spark = raw.sparkSession
     store = os.path.join(out_dir, "record_store")
+    state = snapshots.applied(spark, store)
     applied_now = 0
     for source_file in ingestion_batches(raw):
         if max_batches is not None and applied_now >= max_batches:
             break
+        batch_id = f"file:{source_file}"
+        if batch_id in state[1]:
+            continue
         batch = raw.filter(F.col("source_file") == F.lit(source_file))
-        if upsert_latest(spark, store, f"file:{source_file}", batch):
-            applied_now += 1
+        state = upsert_latest(spark, store, batch_id, batch, state)
+        applied_now += 1
     return fact_from_store(spark, store)

@@ -15,7 +15,10 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.fact import split_latest
+from pyspark import StorageLevel
+from pyspark.sql import functions as F
+
+from tarmac.operators.fact import latest_versions, normalise, with_quarantine_rule
 from tarmac.schema import AIRLINES, AIRPORTS, FLIGHT_COLUMNS, FLIGHTS
 from tarmac.session import work_dir
 from tarmac.sources.tables import read_flight_records, table_path
@@ -36,10 +39,15 @@ def _fingerprint(path: str) -> tuple:
 def write_fact_tables(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Load raw rows into the fact, quarantine and both dimensions under ``out_dir``.
 
-    The fact and the quarantine come from one pass over the latest versions;
-    each is written once, replacing any earlier load in the same folder.
+    The latest versions are computed once (one shuffle on record_id) and kept
+    while both the fact and the quarantine are written from them; each table
+    replaces any earlier load in the same folder.
     """
-    fact, quarantine = split_latest(raw)
+    checked = with_quarantine_rule(latest_versions(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    fact = normalise(checked.filter(F.col("rule").isNull()))
+    quarantine = checked.filter(F.col("rule").isNotNull()).select(
+        "record_id", "source_file", "ingested_at", "rule"
+    )
     paths = {
         "flights": os.path.join(out_dir, "flights"),
         "quarantine": os.path.join(out_dir, "quarantine"),
@@ -48,6 +56,7 @@ def write_fact_tables(raw: DataFrame, out_dir: str) -> dict[str, str]:
     }
     fact.select(*FLIGHT_COLUMNS).write.mode("overwrite").parquet(paths["flights"])
     quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    checked.unpersist()
     spark = raw.sparkSession
     written = spark.read.schema(FLIGHTS).parquet(paths["flights"])
     build_carrier_dim(written).write.mode("overwrite").parquet(paths["airlines"])

@@ -53,6 +53,11 @@ def current(
 ) -> DataFrame | None:
     """One part of the table's latest committed snapshot, or None before the first commit."""
     _, _, snap = applied(spark, table_dir)
+    return read_part(spark, snap, schema, part)
+
+
+def read_part(spark: SparkSession, snap: str | None, schema, part: str) -> DataFrame | None:
+    """One named part of a snapshot folder (None for no snapshot)."""
     if snap is None:
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -60,7 +65,11 @@ def current(
 
 
 def commit(
-    spark: SparkSession, table_dir: str, batch_id: str, parts: dict[str, DataFrame]
+    spark: SparkSession,
+    table_dir: str,
+    batch_id: str,
+    parts: dict[str, DataFrame],
+    last_seq: int | None = None,
 ) -> str:
     """Write each named part as the next snapshot, then record ``batch_id`` as applied.
 
@@ -68,8 +77,7 @@ def commit(
     it) are committed by the one ledger row, so a restart never sees one
     without the other.
     """
-    seq, _, _ = applied(spark, table_dir)
-    seq += 1
+    seq = (applied(spark, table_dir)[0] if last_seq is None else last_seq) + 1
     snap = os.path.join(table_dir, "snapshots", f"{seq:08d}")
     for name, rows in parts.items():
         rows.write.mode("overwrite").parquet(os.path.join(snap, name))
