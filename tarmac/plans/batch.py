@@ -166,33 +166,60 @@ def revision_report(raw: DataFrame) -> DataFrame:
     )
 
 
+# Delta segments a record store keeps before folding them into a new full snapshot.
+COMPACT_AFTER_SEGMENTS = 16
+
+
 def upsert_latest(
     spark: SparkSession,
     store_dir: str,
     batch_id: str,
     rows: DataFrame,
-    state: tuple[int, set[str], str | None] | None = None,
-) -> tuple[int, set[str], str | None]:
+    state: snapshots.LedgerState | None = None,
+    compact_after: int = COMPACT_AFTER_SEGMENTS,
+) -> snapshots.LedgerState:
     """Merge raw ``rows`` into the record store by record_id, latest version winning.
 
-    The store keeps the current raw version of every record (quarantined ones
-    too, since a later revision may repair them).  A batch already in the
-    ledger is skipped.  ``state`` is the ledger state returned by the previous
-    call (read from the ledger when not given); the new state is returned.
+    The store keeps raw versions of every record (quarantined ones too, since
+    a later revision may repair them).  A batch is appended as its own delta
+    segment, so a merge writes only the batch; the current version of a record
+    is resolved when the store is read.  Once ``compact_after`` segments have
+    piled up, they are folded with the last full snapshot into a new one that
+    holds only the latest version per record, which bounds what a read scans.
+
+    A batch already in the ledger is skipped.  ``state`` is the ledger state
+    returned by the previous call (read from the ledger when not given); the
+    new state is returned.
     """
-    seq, done, snap = state if state is not None else snapshots.applied(spark, store_dir)
-    if batch_id in done:
-        return seq, done, snap
-    current = snapshots.read_part(spark, snap, RAW_FLIGHT_RECORDS, "records")
-    incoming = rows.select(*RAW_COLUMNS)
-    merged = incoming if current is None else current.unionByName(incoming)
-    snap = snapshots.commit(spark, store_dir, batch_id, {"records": latest_versions(merged)}, seq)
-    return seq + 1, done | {batch_id}, snap
+    state = state if state is not None else snapshots.applied(spark, store_dir)
+    if batch_id in state.done:
+        return state
+    folder = snapshots.append(
+        spark, store_dir, batch_id, {"records": rows.select(*RAW_COLUMNS)}, state.seq
+    )
+    state = snapshots.LedgerState(
+        state.seq + 1, state.done | {batch_id}, state.snapshot, (*state.segments, folder)
+    )
+    if len(state.segments) >= compact_after:
+        state = compact_store(spark, store_dir, state)
+    return state
+
+
+def compact_store(
+    spark: SparkSession, store_dir: str, state: snapshots.LedgerState
+) -> snapshots.LedgerState:
+    """Fold the store's delta segments into a full snapshot of the latest versions."""
+    latest = latest_versions(snapshots.live_rows(spark, state, RAW_FLIGHT_RECORDS, "records"))
+    batch_id = f"compaction:{state.seq + 1}"
+    folder = snapshots.commit(spark, store_dir, batch_id, {"records": latest}, state.seq)
+    return snapshots.LedgerState(state.seq + 1, state.done | {batch_id}, folder, ())
 
 
 def fact_from_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
     """(fact, quarantine) of the store's current record versions."""
-    current = snapshots.current(spark, store_dir, RAW_FLIGHT_RECORDS, "records")
+    current = snapshots.live_rows(
+        spark, snapshots.applied(spark, store_dir), RAW_FLIGHT_RECORDS, "records"
+    )
     if current is None:
         current = spark.createDataFrame([], RAW_FLIGHT_RECORDS)
     fact, quarantine = split_latest(current)
@@ -234,27 +261,50 @@ def ingestion_batches(raw: DataFrame) -> list[str]:
     return [r.source_file for r in rows]
 
 
+def stage_by_file(raw: DataFrame, landing_dir: str) -> DataFrame:
+    """Write the raw feed laid out by delivered file and return a reader over it.
+
+    A filter on ``source_file`` then reads only that file's folder, so a batch
+    costs its own size instead of a scan of the whole feed.  Rows are
+    range-partitioned on (source_file, record_id) first: each task writes one
+    or two files' folders, and a very large file is still spread over many
+    tasks.
+    """
+    (
+        raw.select(*RAW_COLUMNS)
+        .repartitionByRange("source_file", "record_id")
+        .write.mode("overwrite")
+        .partitionBy("source_file")
+        .parquet(landing_dir)
+    )
+    return raw.sparkSession.read.schema(RAW_FLIGHT_RECORDS).parquet(landing_dir)
+
+
 def incremental_fact_load(
-    raw: DataFrame, out_dir: str, max_batches: int | None = None
+    raw: DataFrame,
+    out_dir: str,
+    max_batches: int | None = None,
+    compact_after: int = COMPACT_AFTER_SEGMENTS,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the raw feed into the fact one delivered file at a time, restartably.
 
     Batches already recorded in the store's ledger are skipped, so calling this
     again after a stop resumes with the first unapplied file.  ``max_batches``
-    stops after that many newly applied batches (used to exercise restarts).
-    Returns (fact, quarantine) of the store's current state.
+    stops after that many newly applied batches (used to exercise restarts);
+    ``compact_after`` is passed on to ``upsert_latest``.  Returns (fact,
+    quarantine) of the store's current state.
     """
     spark = raw.sparkSession
     store = os.path.join(out_dir, "record_store")
     state = snapshots.applied(spark, store)
-    applied_now = 0
-    for source_file in ingestion_batches(raw):
-        if max_batches is not None and applied_now >= max_batches:
-            break
-        batch_id = f"file:{source_file}"
-        if batch_id in state[1]:
-            continue
-        batch = raw.filter(F.col("source_file") == F.lit(source_file))
-        state = upsert_latest(spark, store, batch_id, batch, state)
-        applied_now += 1
+    pending = [f for f in ingestion_batches(raw) if f"file:{f}" not in state.done]
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    if pending:
+        landing = stage_by_file(raw, os.path.join(out_dir, "landing"))
+        for source_file in pending:
+            batch = landing.filter(F.col("source_file") == F.lit(source_file))
+            state = upsert_latest(
+                spark, store, f"file:{source_file}", batch, state, compact_after
+            )
     return fact_from_store(spark, store)

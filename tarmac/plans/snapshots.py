@@ -1,20 +1,39 @@
 """Restartable table updates: numbered snapshots plus a ledger of applied batches.
 
-An update writes the table's next full snapshot into a new folder and only
-then appends one ledger row (batch id, sequence number, snapshot folder).
-Readers and restarts trust the ledger alone, so a job that stops between the
-two writes leaves an unreferenced folder and simply redoes that batch; a
-batch already in the ledger is skipped, so re-running it changes nothing.
+An update writes into a new folder and only then appends one ledger row
+(sequence number, batch id, folder, kind).  Readers and restarts trust the
+ledger alone, so a job that stops between the two writes leaves an
+unreferenced folder and simply redoes that batch; a batch already in the
+ledger is skipped, so re-running it changes nothing.
+
+Two kinds of update exist:
+
+* ``full``: the folder holds the table's whole next snapshot (``commit``).
+* ``delta``: the folder holds only the rows one batch adds (``append``).  The
+  table is then its latest full snapshot plus the delta segments committed
+  after it; a reader combines them (for a record store: latest version per
+  key).  Appending costs the size of the batch, not of the table, and a
+  periodic full snapshot folds the segments back into one base.
 """
 
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-LEDGER_SCHEMA = "seq long, batch_id string, snapshot string"
+LEDGER_SCHEMA = "seq long, batch_id string, snapshot string, kind string"
+
+
+class LedgerState(NamedTuple):
+    """What the ledger says about a table."""
+
+    seq: int  # last sequence number used
+    done: set[str]  # ids of the batches applied
+    snapshot: str | None  # folder of the latest full snapshot
+    segments: tuple[str, ...]  # delta folders committed after that snapshot, oldest first
 
 
 def _ledger_dir(table_dir: str) -> str:
@@ -33,27 +52,43 @@ def ledger(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
-def applied(spark: SparkSession, table_dir: str) -> tuple[int, set[str], str | None]:
-    """(last sequence number, applied batch ids, current snapshot folder).
+def applied(spark: SparkSession, table_dir: str) -> LedgerState:
+    """The ledger's state: last sequence number, applied batches, live folders.
 
     The ledger has one short row per batch, so it is read to the driver.
     """
     led = ledger(spark, table_dir)
-    if led is None:
-        return 0, set(), None
-    rows = led.collect()
+    rows = sorted(led.collect(), key=lambda r: r.seq) if led is not None else []
     if not rows:
-        return 0, set(), None
-    last = max(rows, key=lambda r: r.seq)
-    return last.seq, {r.batch_id for r in rows}, last.snapshot
+        return LedgerState(0, set(), None, ())
+    snapshot, segments = None, []
+    for r in rows:
+        if r.kind == "delta":
+            segments.append(r.snapshot)
+        else:
+            snapshot, segments = r.snapshot, []
+    return LedgerState(rows[-1].seq, {r.batch_id for r in rows}, snapshot, tuple(segments))
 
 
 def current(
     spark: SparkSession, table_dir: str, schema, part: str = "rows"
 ) -> DataFrame | None:
-    """One part of the table's latest committed snapshot, or None before the first commit."""
-    _, _, snap = applied(spark, table_dir)
-    return read_part(spark, snap, schema, part)
+    """One part of the table's latest full snapshot, or None before the first commit."""
+    return read_part(spark, applied(spark, table_dir).snapshot, schema, part)
+
+
+def live_rows(
+    spark: SparkSession, state: LedgerState, schema, part: str = "rows"
+) -> DataFrame | None:
+    """The rows of the latest full snapshot and of every delta segment after it, unioned.
+
+    The caller decides how the versions combine (e.g. latest per key).
+    """
+    folders = ([state.snapshot] if state.snapshot else []) + list(state.segments)
+    if not folders:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[os.path.join(f, part) for f in folders])
 
 
 def read_part(spark: SparkSession, snap: str | None, schema, part: str) -> DataFrame | None:
@@ -77,12 +112,37 @@ def commit(
     it) are committed by the one ledger row, so a restart never sees one
     without the other.
     """
-    seq = (applied(spark, table_dir)[0] if last_seq is None else last_seq) + 1
-    snap = os.path.join(table_dir, "snapshots", f"{seq:08d}")
+    return _write_and_record(spark, table_dir, batch_id, parts, last_seq, "full")
+
+
+def append(
+    spark: SparkSession,
+    table_dir: str,
+    batch_id: str,
+    parts: dict[str, DataFrame],
+    last_seq: int | None = None,
+) -> str:
+    """Write each named part as a delta segment, then record ``batch_id`` as applied.
+
+    Only the batch's own rows are written; earlier snapshots stay as they are.
+    """
+    return _write_and_record(spark, table_dir, batch_id, parts, last_seq, "delta")
+
+
+def _write_and_record(
+    spark: SparkSession,
+    table_dir: str,
+    batch_id: str,
+    parts: dict[str, DataFrame],
+    last_seq: int | None,
+    kind: str,
+) -> str:
+    seq = (applied(spark, table_dir).seq if last_seq is None else last_seq) + 1
+    folder = os.path.join(table_dir, "snapshots" if kind == "full" else "segments", f"{seq:08d}")
     for name, rows in parts.items():
-        rows.write.mode("overwrite").parquet(os.path.join(snap, name))
-    entry = spark.createDataFrame([(seq, batch_id, snap)], LEDGER_SCHEMA)
+        rows.write.mode("overwrite").parquet(os.path.join(folder, name))
+    entry = spark.createDataFrame([(seq, batch_id, folder, kind)], LEDGER_SCHEMA)
     entry.coalesce(1).write.mode("overwrite").parquet(
         os.path.join(_ledger_dir(table_dir), f"entry-{seq:08d}")
     )
-    return snap
+    return folder

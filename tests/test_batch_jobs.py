@@ -4,9 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from tarmac.operators.fact import build_flights
+from tarmac.operators.fact import build_flights, split_latest
 from tarmac.operators.reports import BUSINESS_QUESTIONS
-from tarmac.plans import batch
+from tarmac.plans import batch, snapshots
 from tarmac.plans.fact_store import flights
 from tarmac.sources.tables import read_flight_records
 
@@ -55,6 +55,18 @@ def test_incremental_load_resumes_and_is_idempotent(spark, sf0001, tmp_path):
     assert same_rows(again, fact)
 
 
+def test_incremental_load_compacts_and_resumes_across_compactions(spark, sf0001, tmp_path):
+    raw = read_flight_records(spark, sf0001)
+    out = str(tmp_path)
+    batch.incremental_fact_load(raw, out, max_batches=7, compact_after=3)
+    state = snapshots.applied(spark, str(tmp_path / "record_store"))
+    assert state.snapshot is not None and len(state.segments) == 1
+    fact, quarantine = batch.incremental_fact_load(raw, out, compact_after=3)
+    expected_fact, expected_quarantine = split_latest(raw)
+    assert same_rows(fact, expected_fact.select(*fact.columns))
+    assert same_rows(quarantine, expected_quarantine)
+
+
 def test_revision_merge_ends_at_latest_versions(spark, sf0001, tmp_path):
     raw = read_flight_records(spark, sf0001)
     report = batch.fact_revision_merge(raw, str(tmp_path))
