@@ -77,6 +77,18 @@ def current(
     return read_part(spark, applied(spark, table_dir).snapshot, schema, part)
 
 
+def newest_folder(state: LedgerState) -> str | None:
+    """The folder of the last commit, full snapshot or delta segment."""
+    return state.segments[-1] if state.segments else state.snapshot
+
+
+def latest_part(
+    spark: SparkSession, table_dir: str, schema, part: str
+) -> DataFrame | None:
+    """A part that every commit rewrites in full (e.g. running totals), from the last commit."""
+    return read_part(spark, newest_folder(applied(spark, table_dir)), schema, part)
+
+
 def live_rows(
     spark: SparkSession, state: LedgerState, schema, part: str = "rows"
 ) -> DataFrame | None:
