@@ -103,6 +103,32 @@ def roc_curve_points(log: DataFrame) -> DataFrame:
     )
 
 
+def calibration_bins(log: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and equal-width score bin: rows, mean score and observed delay rate.
+
+    A well calibrated model has an observed rate close to the mean score in
+    every bin; ``gap`` is observed minus predicted.  Bins are [i/bins,
+    (i+1)/bins), the last one closed, so the output has at most ``bins`` rows
+    per model however large the log is.
+    """
+    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    cells = labelled(log).groupBy("model_name", b.alias("bin")).agg(
+        F.count("*").alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    )
+    return cells.select(
+        "model_name",
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("bin_lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_upper"),
+        "n",
+        "mean_score",
+        "observed_rate",
+        (F.col("observed_rate") - F.col("mean_score")).alias("gap"),
+    )
+
+
 def confusion_counts(log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per model with the four confusion cells (tn, fp, fn, tp)."""
     pred = F.col("score") >= threshold
@@ -239,6 +265,16 @@ SELECT model_name, CAST(SUM(pos) AS BIGINT) AS n_pos, CAST(SUM(neg) AS BIGINT) A
 FROM c GROUP BY model_name
 """
 
+CALIBRATION_BINS_SQL = """
+SELECT model_name, bin, bin / 10.0 AS bin_lower, (bin + 1) / 10.0 AS bin_upper,
+  COUNT(*) AS n, AVG(score) AS mean_score, AVG(CAST(label AS DOUBLE)) AS observed_rate,
+  AVG(CAST(label AS DOUBLE)) - AVG(score) AS gap
+FROM (
+  SELECT *, CAST(least(greatest(floor(score * 10), 0), 9) AS INTEGER) AS bin
+  FROM prediction_log WHERE label IS NOT NULL
+) GROUP BY model_name, bin
+"""
+
 CONFUSION_MATRIX_BY_MODEL_SQL = """
 WITH m AS (SELECT DISTINCT model_name FROM prediction_log WHERE label IS NOT NULL),
 cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(actual, predicted))

@@ -54,12 +54,15 @@ def carrier_delay_moments(flights: DataFrame) -> DataFrame:
     )
 
 
-def one_way_anova(df: DataFrame, group: str, value: str, alpha: float = ALPHA) -> DataFrame:
-    """F test that all group means of ``value`` are equal (one row)."""
-    m = group_moments(df, group, value)
-    everything = Window.partitionBy()
-    grand = F.sum(F.col("n") * F.col("mean")).over(everything) / F.sum("n").over(everything)
-    pooled = m.withColumn("grand", grand).agg(
+def f_test_from_moments(moments: DataFrame, keys: list[str], alpha: float = ALPHA) -> DataFrame:
+    """One-way ANOVA F test per value of ``keys`` (one row in all when empty).
+
+    ``moments`` holds one row per (keys, group) with the group's n, mean and
+    sum of squared deviations; the grand mean is a window over those rows.
+    """
+    per_key = Window.partitionBy(*keys)
+    grand = F.sum(F.col("n") * F.col("mean")).over(per_key) / F.sum("n").over(per_key)
+    pooled = moments.withColumn("grand", grand).groupBy(*keys).agg(
         F.count("*").alias("k"),
         F.sum("n").alias("N"),
         # Between-group sum of squares from the group means and the grand mean.
@@ -70,10 +73,44 @@ def one_way_anova(df: DataFrame, group: str, value: str, alpha: float = ALPHA) -
     df_b = (F.col("k") - 1).cast("long")
     df_w = (F.col("N") - F.col("k")).cast("long")
     f_stat = F.try_divide(F.try_divide(ssb, df_b.cast("double")), F.try_divide(F.col("ssw"), df_w.cast("double")))
-    out = pooled.select(f_stat.alias("f_statistic"), df_b.alias("df_between"), df_w.alias("df_within"))
+    out = pooled.select(
+        *keys, "k", "N", f_stat.alias("f_statistic"), df_b.alias("df_between"), df_w.alias("df_within")
+    )
     p = f_upper_tail(F.col("f_statistic"), F.col("df_between"), F.col("df_within"))
-    return out.select("*", p.alias("p_value")).select(
-        "f_statistic", "df_between", "df_within", "p_value", (F.col("p_value") < alpha).alias("significant")
+    return out.select("*", p.alias("p_value")).withColumn(
+        "significant", F.col("p_value") < alpha
+    )
+
+
+def one_way_anova(df: DataFrame, group: str, value: str, alpha: float = ALPHA) -> DataFrame:
+    """F test that all group means of ``value`` are equal (one row)."""
+    return f_test_from_moments(group_moments(df, group, value), [], alpha).select(
+        "f_statistic", "df_between", "df_within", "p_value", "significant"
+    )
+
+
+def route_delay_anova(flights: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Per carrier: do its directed routes differ in mean arrival delay of operated flights?
+
+    Moments are aggregated per (carrier, route), a bounded key set, with
+    partial aggregation, so a carrier holding a third of all flights is
+    summarised by many tasks; each carrier's test is then arithmetic on its
+    route rows.  A carrier flying a single route has no test (null statistic).
+    """
+    op = operated_arrivals(flights).withColumn("route", F.concat_ws("-", "origin", "dest"))
+    v = F.col("arr_delay_minutes")
+    moments = op.groupBy("carrier_code", "route").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("ssd")
+    )
+    return f_test_from_moments(moments, ["carrier_code"], alpha).select(
+        "carrier_code",
+        F.col("k").cast("long").alias("routes"),
+        F.col("N").cast("long").alias("flights"),
+        "f_statistic",
+        "df_between",
+        "df_within",
+        "p_value",
+        "significant",
     )
 
 

@@ -61,6 +61,47 @@ def origin_hour_profile(flights: DataFrame) -> DataFrame:
     return cells.withColumn("share_of_origin", F.col("departures") / origin_total)
 
 
+def busiest_origin(flights: DataFrame) -> DataFrame:
+    """The origin with the most departures (ties to the smaller code), as one row."""
+    counts = flights.groupBy("origin").agg(F.count("*").alias("departures"))
+    return counts.orderBy(F.col("departures").desc(), F.col("origin").asc()).limit(1).select("origin")
+
+
+def hub_departure_bank_profile(flights: DataFrame, slot_minutes: int = 15) -> DataFrame:
+    """Departures and delay share per scheduled departure slot at the busiest origin.
+
+    The hub is found with one partial aggregation per origin and a top-1; the
+    one-row result is broadcast into a semi-join, so only the hub's rows reach
+    the slot aggregation.  Slots are ``slot_minutes`` wide, numbered from
+    midnight, and labelled with their start time.
+    """
+    hub = busiest_origin(flights)
+    at_hub = flights.join(F.broadcast(hub), "origin", "left_semi")
+    minute_of_day = F.col("crs_dep_hour") * 60 + F.col("crs_dep_minute")
+    slot = F.floor(minute_of_day / F.lit(slot_minutes)).cast("int")
+    cells = at_hub.groupBy("origin", slot.alias("slot_no")).agg(
+        F.count("*").alias("departures"),
+        F.count(F.when(F.col("cancelled") == 0, F.lit(1))).alias("operated"),
+        pct(when_operated("is_delayed_15")).alias("pct_delayed"),
+        F.avg(when_operated("dep_delay_minutes")).alias("avg_dep_delay"),
+    )
+    start = F.col("slot_no") * slot_minutes
+    return cells.select(
+        "origin",
+        "slot_no",
+        F.format_string("%02d:%02d", F.floor(start / 60).cast("int"), F.pmod(start, F.lit(60))).alias(
+            "slot_start"
+        ),
+        "departures",
+        "operated",
+        "pct_delayed",
+        "avg_dep_delay",
+        (F.col("departures") / F.sum("departures").over(Window.partitionBy("origin"))).alias(
+            "share_of_hub"
+        ),
+    )
+
+
 def airport_punctuality_both_ways(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per airport: delay share of its departures beside that of its arrivals.
 
@@ -218,6 +259,25 @@ SELECT origin, crs_dep_hour, COUNT(*) AS departures,
 FROM flights GROUP BY origin, crs_dep_hour
 """
 
+HUB_DEPARTURE_BANK_PROFILE_SQL = """
+WITH hub AS (
+  SELECT origin FROM flights GROUP BY origin ORDER BY COUNT(*) DESC, origin LIMIT 1
+),
+cells AS (
+  SELECT f.origin, CAST(floor((crs_dep_hour * 60 + crs_dep_minute) / 15) AS INTEGER) AS slot_no,
+    COUNT(*) AS departures,
+    COUNT(CASE WHEN cancelled = 0 THEN 1 END) AS operated,
+    100.0 * AVG(CASE WHEN cancelled = 0 THEN is_delayed_15 END) AS pct_delayed,
+    AVG(CASE WHEN cancelled = 0 THEN dep_delay_minutes END) AS avg_dep_delay
+  FROM flights f JOIN hub USING (origin) GROUP BY 1, 2
+)
+SELECT origin, slot_no,
+  printf('%02d:%02d', (slot_no * 15) // 60, (slot_no * 15) % 60) AS slot_start,
+  departures, operated, pct_delayed, avg_dep_delay,
+  departures / SUM(departures) OVER (PARTITION BY origin) AS share_of_hub
+FROM cells
+"""
+
 AIRPORT_PUNCTUALITY_BOTH_WAYS_SQL = """
 WITH op AS (SELECT * FROM flights WHERE cancelled = 0),
 codes AS (SELECT origin AS airport_code FROM op UNION SELECT dest FROM op),

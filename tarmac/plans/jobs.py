@@ -193,6 +193,10 @@ def origin_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.origin_hour_profile(_fl(spark, data_dir))
 
 
+def hub_departure_bank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.hub_departure_bank_profile(_fl(spark, data_dir))
+
+
 def cause_mix_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cause_mix_by_carrier(_fl(spark, data_dir))
 
@@ -212,6 +216,10 @@ def anova_carrier_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame
     return hypothesis.anova_carrier_arrival_delay(_fl(spark, data_dir))
 
 
+def route_delay_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hypothesis.route_delay_anova(_fl(spark, data_dir))
+
+
 def welch_weekend_delay_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypothesis.welch_weekend_delay_test(_fl(spark, data_dir))
 
@@ -258,6 +266,10 @@ def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.binned_roc_auc(read_prediction_log(spark, data_dir))
 
 
+def model_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.calibration_bins(read_prediction_log(spark, data_dir))
+
+
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve_points(read_prediction_log(spark, data_dir))
 

@@ -49,6 +49,7 @@ def oracle_queries() -> dict[str, str]:
         "delay_histogram_window": charts.DELAY_HISTOGRAM_WINDOW_SQL,
         "route_punctuality_profile": profiles.ROUTE_PUNCTUALITY_PROFILE_SQL,
         "origin_hour_profile": profiles.ORIGIN_HOUR_PROFILE_SQL,
+        "hub_departure_bank_profile": profiles.HUB_DEPARTURE_BANK_PROFILE_SQL,
         "airport_punctuality_both_ways": profiles.AIRPORT_PUNCTUALITY_BOTH_WAYS_SQL,
         "cause_mix_by_carrier": profiles.CAUSE_MIX_BY_CARRIER_SQL,
         "day_of_week_profile": profiles.DAY_OF_WEEK_PROFILE_SQL,
@@ -64,6 +65,7 @@ def oracle_queries() -> dict[str, str]:
     }
     raw_based = {
         "roc_auc_by_model": evaluation.ROC_AUC_BY_MODEL_SQL,
+        "model_calibration_bins": evaluation.CALIBRATION_BINS_SQL,
         "confusion_matrix_by_model": evaluation.CONFUSION_MATRIX_BY_MODEL_SQL,
         "record_key_violations": quality.RECORD_KEY_VIOLATIONS_SQL,
         "late_file_report": quality.LATE_FILE_REPORT_SQL,

@@ -81,3 +81,36 @@ def test_contingency_cells_zero_fill(spark):
     cells = hypothesis.contingency_cells(df, "season", "delay_cause", ["Carrier", "Weather", "NAS"])
     got = {(r.season, r.delay_cause): r.observed for r in cells.collect()}
     assert got == {("Winter", "Weather"): 1, ("Winter", "NAS"): 1, ("Summer", "NAS"): 1, ("Summer", "Weather"): 0}
+
+
+def test_route_anova_per_carrier_matches_direct_formula(spark):
+    from tarmac.schema import FLIGHTS
+
+    rnd = random.Random(11)
+    # Made-up flights: carrier XX flies three routes, YY one route; nulls and a cancelled row are odd rows.
+    rows, fid = [], 0
+    for carrier, routes in {"XX": [("A", "B", 40), ("B", "A", 25), ("A", "C", 2)], "YY": [("C", "D", 10)]}.items():
+        for origin, dest, n in routes:
+            for _ in range(n):
+                fid += 1
+                rows.append((fid, carrier, origin, dest, round(rnd.gauss(15, 9), 1), 0))
+    rows += [(fid + 1, "XX", "A", "B", None, 0), (fid + 2, "XX", "A", "B", 500.0, 1)]
+    df = spark.createDataFrame(rows, "flight_id long, carrier_code string, origin string, dest string, arr_delay_minutes double, cancelled int")
+    flights = df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHTS.fields])
+    out = {r.carrier_code: r for r in hypothesis.route_delay_anova(flights).collect()}
+    groups = {}
+    for _, carrier, origin, dest, v, cancelled in rows:
+        if carrier == "XX" and v is not None and cancelled == 0:
+            groups.setdefault((origin, dest), []).append(v)
+    allv = [v for vs in groups.values() for v in vs]
+    gm = sum(allv) / len(allv)
+    ssb = sum(len(vs) * (sum(vs) / len(vs) - gm) ** 2 for vs in groups.values())
+    ssw = sum(sum((v - sum(vs) / len(vs)) ** 2 for v in vs) for vs in groups.values())
+    f = (ssb / 2) / (ssw / (len(allv) - 3))
+    xx = out["XX"]
+    assert (xx.routes, xx.flights, xx.df_between, xx.df_within) == (3, len(allv), 2, len(allv) - 3)
+    assert xx.f_statistic == pytest.approx(f, rel=1e-9)
+    assert 0.0 <= xx.p_value <= 1.0
+    yy = out["YY"]
+    assert (yy.routes, yy.flights, yy.df_between) == (1, 10, 0)
+    assert yy.f_statistic is None and yy.p_value is None
