@@ -17,7 +17,7 @@ times), so this shuffle cannot be skewed by a hot airport or carrier.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import canonical_cause, parse_flight_date
@@ -39,6 +39,25 @@ def version_order(raw: DataFrame) -> list[Column]:
     ]
 
 
+def version_key(raw: DataFrame) -> Column:
+    """One comparable value per version that is smallest for the current version.
+
+    It encodes ``version_order`` as a struct compared field by field: later
+    ``ingested_at`` first (a missing time last), then a version that passes
+    validation, then the column values ascending with nulls last (each value
+    paired with its null flag).
+    """
+    return F.struct(
+        F.col("ingested_at").isNull().alias("no_time"),
+        (-F.unix_micros("ingested_at")).alias("minus_time"),
+        quarantine_rule(raw).isNotNull().alias("rejected"),
+        *[
+            F.struct(F.col(c).isNull().alias("is_null"), F.col(c).alias("value")).alias(c)
+            for c in TIE_BREAK_COLUMNS
+        ],
+    )
+
+
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per ``record_id``: its latest delivered version.
 
@@ -47,12 +66,18 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     then the column values decide (ascending, nulls last).  Batch, incremental
     and streaming loads all use this one order, so they keep the same version
     of every record.
+
+    The pick is a ``min_by`` aggregation on ``version_key``, not a window: it
+    is combined within each task before the shuffle on ``record_id``, so a
+    record re-sent many times (even one holding a large share of the feed)
+    reaches the shuffle as at most one row per task.
     """
-    w = Window.partitionBy("record_id").orderBy(*version_order(raw))
+    others = [c for c in raw.columns if c != "record_id"]
     return (
-        raw.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
+        raw.groupBy("record_id")
+        .agg(F.min_by(F.struct(*others), version_key(raw)).alias("_v"))
+        .select("record_id", *[F.col(f"_v.{c}").alias(c) for c in others])
+        .select(*raw.columns)
     )
 
 
