@@ -143,6 +143,11 @@ def build_flights(raw: DataFrame) -> DataFrame:
 def quarantine_counts(raw: DataFrame) -> DataFrame:
     """Rows rejected by the load, counted per delivered file and rule."""
     _, quarantine = split_latest(raw)
+    return quarantine_counts_of(quarantine)
+
+
+def quarantine_counts_of(quarantine: DataFrame) -> DataFrame:
+    """Rejected rows of an already computed quarantine, counted per delivered file and rule."""
     return quarantine.groupBy("source_file", "rule").agg(F.count("*").alias("n_rows"))
 
 

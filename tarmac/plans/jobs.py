@@ -24,9 +24,9 @@ from tarmac.operators import (
     quality,
     reports,
 )
-from tarmac.operators.fact import quarantine_counts
+from tarmac.operators.fact import quarantine_counts_of
 from tarmac.plans import batch, models
-from tarmac.plans.fact_store import fact_tables, flights, loaded_dimensions
+from tarmac.plans.fact_store import fact_tables, flights, loaded_dimensions, quarantine
 from tarmac.schema import FLIGHTS
 from tarmac.session import work_dir
 from tarmac.sources import csv_text
@@ -310,7 +310,8 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_counts(read_flight_records(spark, data_dir))
+    """Rejected rows per delivered file and rule, read from the quarantine the fact load wrote."""
+    return quarantine_counts_of(quarantine(spark, data_dir))
 
 
 def cancelled_measure_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,13 @@ def test_quarantine_rules_in_order(spark):
     assert got == {3: "bad_date", 4: "bad_date", 5: "same_airport", 6: "bad_hour", 10: "bad_hour"}
     counts = quarantine_counts(rows(spark)).agg(F.sum("n_rows")).first()[0]
     assert counts == 5
+
+
+def test_quarantine_report_reads_the_loaded_quarantine(spark, sf0001):
+    from tarmac.plans import jobs
+    from tarmac.sources.tables import read_flight_records
+
+    got = jobs.quarantine_report(spark, sf0001)
+    want = quarantine_counts(read_flight_records(spark, sf0001))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert want.count() > 0
