@@ -236,6 +236,66 @@ def tail_delay_propagation(flights: DataFrame) -> DataFrame:
     )
 
 
+# Turnaround buffer bucket edges in minutes: below 0, then [0, 30), [30, 60), [60, 120), 120 or more.
+TURNAROUND_EDGES = [0, 30, 60, 120]
+
+
+def buffer_bucket(buffer: F.Column, edges: list[int]) -> tuple[F.Column, F.Column]:
+    """(bucket order, bucket label) of a buffer in minutes; a missing buffer is 'unknown'."""
+    order = F.when(buffer.isNull(), F.lit(len(edges) + 1))
+    label = F.when(buffer.isNull(), F.lit("unknown"))
+    order = order.when(buffer < edges[0], F.lit(0))
+    label = label.when(buffer < edges[0], F.lit(f"<{edges[0]}"))
+    for i in range(1, len(edges)):
+        order = order.when(buffer < edges[i], F.lit(i))
+        label = label.when(buffer < edges[i], F.lit(f"{edges[i - 1]}-{edges[i] - 1}"))
+    return order.otherwise(F.lit(len(edges))), label.otherwise(F.lit(f"{edges[-1]}+"))
+
+
+def tail_turnaround_buffer(flights: DataFrame, edges: list[int] | None = None) -> DataFrame:
+    """How scheduled ground time between an aircraft's legs relates to the delay it passes on.
+
+    Operated legs of one aircraft and day are ordered by scheduled departure;
+    each leg after the first is paired with the one before it.  The buffer is
+    the leg's scheduled departure minus the previous leg's scheduled arrival
+    (its departure plus scheduled elapsed time), in minutes of the day.  Per
+    buffer bucket: pairs, mean buffer, mean delays, the share of pairs whose
+    previous leg arrived 15+ minutes late, and of those, the share whose next
+    leg also departed 15+ minutes late.
+
+    The window is partitioned by (tail, date): one aircraft-day, a handful of
+    legs, so no partition grows with the data; the buckets are a fixed, small
+    key set aggregated with partial aggregation.
+    """
+    edges = edges or TURNAROUND_EDGES
+    legs = flights.filter(valid_tail() & (F.col("cancelled") == 0))
+    order = Window.partitionBy("tail_num", "flight_date").orderBy(
+        "crs_dep_hour", "crs_dep_minute", "flight_id"
+    )
+    dep_minute = F.col("crs_dep_hour") * 60 + F.col("crs_dep_minute")
+    pairs = legs.select(
+        F.lag("flight_id").over(order).alias("prev_flight_id"),
+        (dep_minute - F.lag(dep_minute + F.col("crs_elapsed_time")).over(order)).alias("buffer"),
+        F.lag("arr_delay_minutes").over(order).alias("prev_arr_delay"),
+        "dep_delay_minutes",
+    ).filter(F.col("prev_flight_id").isNotNull())
+    bucket_order, bucket_label = buffer_bucket(F.col("buffer"), edges)
+    prev, dep = F.col("prev_arr_delay"), F.col("dep_delay_minutes")
+    return (
+        pairs.groupBy(bucket_order.alias("bucket_order"), bucket_label.alias("buffer_bucket"))
+        .agg(
+            F.count("*").alias("connections"),
+            F.avg("buffer").alias("avg_buffer_min"),
+            F.avg(prev).alias("avg_prev_arr_delay"),
+            F.avg(dep).alias("avg_dep_delay"),
+            pct(F.when(prev.isNotNull(), (prev >= 15).cast("int"))).alias("pct_prev_delayed"),
+            pct(F.when((prev >= 15) & dep.isNotNull(), (dep >= 15).cast("int"))).alias(
+                "pct_delay_carried"
+            ),
+        )
+    )
+
+
 # SQL statements of the profiles over a ``flights`` relation (and ``airports``).
 ROUTE_PUNCTUALITY_PROFILE_SQL = """
 SELECT origin, dest, COUNT(*) AS flights, COUNT(DISTINCT carrier_code) AS carriers,
@@ -278,6 +338,39 @@ SELECT origin, slot_no,
 FROM cells
 """
 
+TAIL_TURNAROUND_BUFFER_SQL = """
+WITH legs AS (
+  SELECT * FROM flights
+  WHERE cancelled = 0 AND tail_num IS NOT NULL AND lower(trim(tail_num)) <> 'n/a' AND length(tail_num) <= 10
+),
+pairs AS (
+  SELECT
+    lag(flight_id) OVER w AS prev_flight_id,
+    crs_dep_hour * 60 + crs_dep_minute - lag(crs_dep_hour * 60 + crs_dep_minute + crs_elapsed_time) OVER w AS buffer,
+    lag(arr_delay_minutes) OVER w AS prev_arr_delay,
+    dep_delay_minutes
+  FROM legs
+  WINDOW w AS (PARTITION BY tail_num, flight_date ORDER BY crs_dep_hour, crs_dep_minute, flight_id)
+),
+b AS (
+  SELECT *,
+    CASE WHEN buffer IS NULL THEN 5 WHEN buffer < 0 THEN 0 WHEN buffer < 30 THEN 1
+         WHEN buffer < 60 THEN 2 WHEN buffer < 120 THEN 3 ELSE 4 END AS bucket_order
+  FROM pairs WHERE prev_flight_id IS NOT NULL
+)
+SELECT bucket_order,
+  CASE bucket_order WHEN 0 THEN '<0' WHEN 1 THEN '0-29' WHEN 2 THEN '30-59' WHEN 3 THEN '60-119'
+       WHEN 4 THEN '120+' ELSE 'unknown' END AS buffer_bucket,
+  COUNT(*) AS connections,
+  AVG(buffer) AS avg_buffer_min,
+  AVG(prev_arr_delay) AS avg_prev_arr_delay,
+  AVG(dep_delay_minutes) AS avg_dep_delay,
+  100.0 * AVG(CASE WHEN prev_arr_delay IS NOT NULL THEN CASE WHEN prev_arr_delay >= 15 THEN 1 ELSE 0 END END) AS pct_prev_delayed,
+  100.0 * AVG(CASE WHEN prev_arr_delay >= 15 AND dep_delay_minutes IS NOT NULL
+                   THEN CASE WHEN dep_delay_minutes >= 15 THEN 1 ELSE 0 END END) AS pct_delay_carried
+FROM b GROUP BY bucket_order
+"""
+
 AIRPORT_PUNCTUALITY_BOTH_WAYS_SQL = """
 WITH op AS (SELECT * FROM flights WHERE cancelled = 0),
 codes AS (SELECT origin AS airport_code FROM op UNION SELECT dest FROM op),

@@ -50,6 +50,7 @@ def oracle_queries() -> dict[str, str]:
         "route_punctuality_profile": profiles.ROUTE_PUNCTUALITY_PROFILE_SQL,
         "origin_hour_profile": profiles.ORIGIN_HOUR_PROFILE_SQL,
         "hub_departure_bank_profile": profiles.HUB_DEPARTURE_BANK_PROFILE_SQL,
+        "tail_turnaround_buffer": profiles.TAIL_TURNAROUND_BUFFER_SQL,
         "airport_punctuality_both_ways": profiles.AIRPORT_PUNCTUALITY_BOTH_WAYS_SQL,
         "cause_mix_by_carrier": profiles.CAUSE_MIX_BY_CARRIER_SQL,
         "day_of_week_profile": profiles.DAY_OF_WEEK_PROFILE_SQL,

@@ -122,3 +122,39 @@ def test_reports_plan_has_no_python_udf_and_pushes_filter(spark, sf001):
     assert "PushedFilters: [IsNotNull(cancelled), EqualTo(cancelled,0)]" in plan
     df = jobs.carrier_ranking_operated(spark, sf001)
     assert df.count() > 0 and F is not None
+
+
+def test_turnaround_buffer_on_hand_made_legs(spark):
+    import datetime as dt
+
+    from tarmac.operators import profiles
+    from tarmac.schema import FLIGHTS
+
+    day = dt.date(2023, 5, 1)
+    # Made-up legs: (id, tail, hour, minute, elapsed, dep_delay, arr_delay, cancelled)
+    legs = [
+        (1, "N1", 6, 0, 90, 0.0, 20.0, 0),  # arrives 07:30, 20 min late
+        (2, "N1", 8, 0, 60, 18.0, 10.0, 0),  # buffer 30, carried delay
+        (3, "N1", 9, 0, 60, None, None, 1),  # cancelled: skipped in the chain
+        (4, "N1", 9, 10, None, 5.0, 30.0, 0),  # buffer 9:10 - 9:00 = 10; no elapsed time
+        (5, "N1", 12, 0, 60, 40.0, 35.0, 0),  # previous arrival unknown -> 'unknown'
+        (6, "N2", 10, 0, 120, 0.0, 16.0, 0),  # arrives 12:00 (another time zone)
+        (7, "N2", 11, 30, 60, 0.0, 0.0, 0),  # buffer -30
+        (8, "n/a", 7, 0, 60, 0.0, 0.0, 0),  # no usable tail
+        (9, "n/a", 9, 0, 60, 0.0, 0.0, 0),
+    ]
+    rows = [
+        {"flight_id": i, "flight_date": day, "tail_num": t, "crs_dep_hour": h, "crs_dep_minute": m,
+         "crs_elapsed_time": e, "dep_delay_minutes": d, "arr_delay_minutes": a, "cancelled": c,
+         "origin": "AAA", "dest": "BBB", "carrier_code": "XX"}
+        for i, t, h, m, e, d, a, c in legs
+    ]
+    df = spark.createDataFrame([tuple(r.get(f.name) for f in FLIGHTS.fields) for r in rows], FLIGHTS)
+    got = {r.buffer_bucket: r for r in profiles.tail_turnaround_buffer(df).collect()}
+    assert set(got) == {"<0", "0-29", "30-59", "unknown"}
+    assert (got["30-59"].connections, got["30-59"].avg_buffer_min) == (1, 30.0)
+    assert got["30-59"].pct_delay_carried == 100.0
+    assert (got["0-29"].avg_buffer_min, got["0-29"].pct_prev_delayed) == (10.0, 0.0)
+    assert got["0-29"].pct_delay_carried is None
+    assert (got["unknown"].connections, got["unknown"].pct_delay_carried) == (1, 100.0)
+    assert (got["<0"].avg_buffer_min, got["<0"].pct_delay_carried) == (-30.0, 0.0)
