@@ -383,11 +383,11 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(models.trained(spark, data_dir)["split"]).select("flight_id", "label", "split")
+    return spark.read.parquet(models.split_rows(spark, data_dir)).select("flight_id", "label", "split")
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = spark.read.parquet(models.trained(spark, data_dir)["split"])
+    rows = spark.read.parquet(models.split_rows(spark, data_dir))
     return rows.filter(F.col("split") == "train").drop("split")
 
 

@@ -22,6 +22,7 @@ from tarmac.session import work_dir
 
 _LOCK = threading.Lock()
 _TRAINED: dict[tuple, dict[str, str]] = {}
+_SPLITS: dict[tuple, str] = {}
 
 MODEL_NAMES = {"logistic_regression": "logistic", "random_forest": "forest"}
 
@@ -33,11 +34,43 @@ def split_table(flights: DataFrame, test_share: float = 0.2, seed: int = 42) ->
     return table.join(split, "flight_id")
 
 
-def fit_and_save(flights: DataFrame, out_dir: str, num_trees: int = 300, seed: int = 42) -> dict[str, str]:
-    """Fit both models on the train rows, write models, predictions, reports and importances."""
-    spark = flights.sparkSession
+def write_split(flights: DataFrame, out_dir: str, seed: int = 42) -> str:
+    """Write the model table with its train/test assignment; returns the folder."""
     split_path = os.path.join(out_dir, "split")
     split_table(flights, seed=seed).write.mode("overwrite").parquet(split_path)
+    return split_path
+
+
+def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
+    """Folder of the split model table of ``data_dir`` in this session, written on first use.
+
+    The split depends only on the fact and the seed, so reports on it (split
+    sizes, class weights, scaling statistics) do not wait for model training,
+    and training reuses the same rows.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), seed)
+    with _LOCK:
+        path = _SPLITS.get(key)
+        if path is None:
+            path = write_split(load_flights(spark, data_dir), work_dir(spark, "model_split"), seed)
+            _SPLITS[key] = path
+        return path
+
+
+def fit_and_save(
+    flights: DataFrame,
+    out_dir: str,
+    num_trees: int = 300,
+    seed: int = 42,
+    split_path: str | None = None,
+) -> dict[str, str]:
+    """Fit both models on the train rows, write models, predictions, reports and importances.
+
+    ``split_path`` names an already written split model table; without it the
+    split is written under ``out_dir`` first.
+    """
+    spark = flights.sparkSession
+    split_path = split_path or write_split(flights, out_dir, seed)
     rows = spark.read.parquet(split_path)
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
@@ -89,11 +122,14 @@ def model_log(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def trained(spark: SparkSession, data_dir: str, num_trees: int = 300) -> dict[str, str]:
     """Paths of the models trained on ``data_dir`` in this session, training on first use."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), num_trees)
+    split_path = split_rows(spark, data_dir)
     with _LOCK:
         paths = _TRAINED.get(key)
         if paths is None:
             flights = load_flights(spark, data_dir)
-            paths = fit_and_save(flights, work_dir(spark, "delay_models"), num_trees=num_trees)
+            paths = fit_and_save(
+                flights, work_dir(spark, "delay_models"), num_trees=num_trees, split_path=split_path
+            )
             _TRAINED[key] = paths
         return paths
 
