@@ -236,6 +236,46 @@ def tail_delay_propagation(flights: DataFrame) -> DataFrame:
     )
 
 
+# Two-sided 95% standard normal quantile, used for the Wilson interval.
+Z_95 = 1.959963984540054
+
+
+def wilson_interval(successes: F.Column, n: F.Column, z: float = Z_95) -> tuple[F.Column, F.Column]:
+    """(lower, upper) Wilson score interval of a proportion; null when ``n`` is 0."""
+    n_d = F.when(n > 0, n.cast("double"))
+    p = successes.cast("double") / n_d
+    z2 = z * z
+    denom = 1.0 + z2 / n_d
+    center = (p + z2 / (2.0 * n_d)) / denom
+    half = z * F.sqrt(p * (1.0 - p) / n_d + z2 / (4.0 * n_d * n_d)) / denom
+    return center - half, center + half
+
+
+def carrier_route_delay_share_ci(flights: DataFrame, z: float = Z_95) -> DataFrame:
+    """Delay share per carrier and directed route with a Wilson 95% interval (in percent).
+
+    Counts cover operated flights with a delay label.  A route flown a few
+    times gets a wide interval, so rankings can use the lower bound instead
+    of a noisy point share.  One partial aggregation per (carrier, origin,
+    dest), a bounded key set; the interval is arithmetic on each result row.
+    """
+    labelled = flights.filter((F.col("cancelled") == 0) & F.col("is_delayed_15").isNotNull())
+    cells = labelled.groupBy("carrier_code", "origin", "dest").agg(
+        F.count("*").alias("flights"), F.sum("is_delayed_15").cast("long").alias("delayed")
+    )
+    low, high = wilson_interval(F.col("delayed"), F.col("flights"), z)
+    return cells.select(
+        "carrier_code",
+        "origin",
+        "dest",
+        "flights",
+        "delayed",
+        (F.col("delayed") / F.col("flights") * 100.0).alias("pct_delayed"),
+        (low * 100.0).alias("ci_low_pct"),
+        (high * 100.0).alias("ci_high_pct"),
+    )
+
+
 # Turnaround buffer bucket edges in minutes: below 0, then [0, 30), [30, 60), [60, 120), 120 or more.
 TURNAROUND_EDGES = [0, 30, 60, 120]
 
@@ -338,6 +378,25 @@ SELECT origin, slot_no,
 FROM cells
 """
 
+CARRIER_ROUTE_DELAY_SHARE_CI_SQL = """
+WITH c AS (
+  SELECT carrier_code, origin, dest, COUNT(*) AS flights, CAST(SUM(is_delayed_15) AS BIGINT) AS delayed
+  FROM flights WHERE cancelled = 0 AND is_delayed_15 IS NOT NULL
+  GROUP BY carrier_code, origin, dest
+),
+w AS (
+  SELECT *, CAST(delayed AS DOUBLE) / flights AS p, 1.959963984540054 * 1.959963984540054 AS z2,
+    1.959963984540054 AS z
+  FROM c
+)
+SELECT carrier_code, origin, dest, flights, delayed, 100.0 * p AS pct_delayed,
+  100.0 * ((p + z2 / (2.0 * flights)) - z * sqrt(p * (1 - p) / flights + z2 / (4.0 * flights * flights)))
+    / (1 + z2 / flights) AS ci_low_pct,
+  100.0 * ((p + z2 / (2.0 * flights)) + z * sqrt(p * (1 - p) / flights + z2 / (4.0 * flights * flights)))
+    / (1 + z2 / flights) AS ci_high_pct
+FROM w
+"""
+
 TAIL_TURNAROUND_BUFFER_SQL = """
 WITH legs AS (
   SELECT * FROM flights

@@ -193,6 +193,10 @@ def origin_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.origin_hour_profile(_fl(spark, data_dir))
 
 
+def carrier_route_delay_share_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.carrier_route_delay_share_ci(_fl(spark, data_dir))
+
+
 def tail_turnaround_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.tail_turnaround_buffer(_fl(spark, data_dir))
 

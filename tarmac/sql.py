@@ -51,6 +51,7 @@ def oracle_queries() -> dict[str, str]:
         "origin_hour_profile": profiles.ORIGIN_HOUR_PROFILE_SQL,
         "hub_departure_bank_profile": profiles.HUB_DEPARTURE_BANK_PROFILE_SQL,
         "tail_turnaround_buffer": profiles.TAIL_TURNAROUND_BUFFER_SQL,
+        "carrier_route_delay_share_ci": profiles.CARRIER_ROUTE_DELAY_SHARE_CI_SQL,
         "airport_punctuality_both_ways": profiles.AIRPORT_PUNCTUALITY_BOTH_WAYS_SQL,
         "cause_mix_by_carrier": profiles.CAUSE_MIX_BY_CARRIER_SQL,
         "day_of_week_profile": profiles.DAY_OF_WEEK_PROFILE_SQL,

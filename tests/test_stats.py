@@ -114,3 +114,16 @@ def test_route_anova_per_carrier_matches_direct_formula(spark):
     yy = out["YY"]
     assert (yy.routes, yy.flights, yy.df_between) == (1, 10, 0)
     assert yy.f_statistic is None and yy.p_value is None
+
+
+def test_wilson_interval_known_values(spark):
+    from tarmac.operators.profiles import wilson_interval
+
+    low, high = wilson_interval(F.lit(8), F.lit(10))
+    r = spark.range(1).select(low.alias("lo"), high.alias("hi")).first()
+    # Wilson 95% interval of 8 successes in 10 trials.
+    assert r.lo == pytest.approx(0.4901624, abs=1e-6)
+    assert r.hi == pytest.approx(0.9433178, abs=1e-6)
+    low0, high0 = wilson_interval(F.lit(0), F.lit(0))
+    r0 = spark.range(1).select(low0.alias("lo"), high0.alias("hi")).first()
+    assert r0.lo is None and r0.hi is None
