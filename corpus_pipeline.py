@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import read_corpus
 from tarmac.llm.packing import default_tokenizer, pack_documents
 from tarmac.llm.personal import masked
 from tarmac.llm.quality import keep_good
+from tarmac.llm.repeats import readable, repeated_passages, without
 from tarmac.llm.simhash import one_per_group
 from tarmac.session import work_dir
 
@@ -29,6 +30,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return one_per_group(docs)
 
 
+def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages out of every text that also occur elsewhere."""
+    found = repeated_passages(docs)
+    cut = F.when(F.size("repeated") > 0, readable(without("text", "repeated"))).otherwise(F.col("text"))
+    return with_text(found, cut).select(docs.columns)
+
+
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask personal data in every text."""
     return with_text(docs, masked(F.col("text")))
@@ -39,7 +47,7 @@ def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_documents(docs, default_tokenizer())
 
 
-def with_text(docs: DataFrame, text) -> DataFrame:
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with another text and its length."""
     changed = docs.withColumn("text", text)
     return changed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else changed
@@ -48,6 +56,7 @@ def with_text(docs: DataFrame, text) -> DataFrame:
 STAGES = [
     ("quality_rules", quality_rules),
     ("near_duplicates", near_duplicates),
+    ("repeated_text", repeated_text),
     ("personal_data", personal_data),
     ("packing", packing),
 ]
