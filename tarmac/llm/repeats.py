@@ -145,10 +145,14 @@ def edge_blocks(texts: DataFrame, passage: int, gram: int) -> DataFrame:
     """The content of the blocks that ``compare`` names, from the texts that hold them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
         for batch in batches:
             rows = []
-            for text_id, data, compare in zip(*(batch.column(c) for c in ("text_id", "data", "compare"))):
-                data = data.as_py()
+            for text_id, row, compare in zip(*(batch.column(c) for c in ("text_id", "row", "compare"))):
+                if text_id == before:  # joined rows come sorted, and one of equal texts is enough
+                    continue
+                before = text_id
+                data = row["text"].as_py().encode()
                 wanted = {x["block"]: x["alone"] for x in compare.as_py()}
                 grams, whole, first, end = blocks(data, passage, gram)
                 _, once = np.unique(whole, return_index=True)
@@ -158,7 +162,7 @@ def edge_blocks(texts: DataFrame, passage: int, gram: int) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types)]
             yield pa.RecordBatch.from_arrays(columns, ["text_id", "gram", "first", "alone", "content"])
 
-    return texts.select("text_id", "data", "compare").mapInArrow(cut, EDGES)
+    return texts.select("text_id", "row", "compare").mapInArrow(cut, EDGES)
 
 
 def window_hashes(contents: list[bytes], passage: int) -> tuple[np.ndarray, np.ndarray]:
@@ -228,35 +232,38 @@ def repeated_passages(
     A place elsewhere may be in the same text, and may overlap.  Texts are compared as UTF-8; a
     null text is empty.  Rows with equal texts count as different places, whatever their ids.
     """
-    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    texts = docs.select(F.struct(*docs.columns).alias("row"), data.alias("data")).withColumn("text_id", F.unhex(F.md5("data")))
-    long = texts.where(F.length("data") >= passage)
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    text_id = F.coalesce(F.unhex(F.md5(data)), F.lit(b"")).alias("text_id")  # never null, so that joins add no filter
+    texts = docs.select(F.struct(*docs.columns).alias("row"), text_id)
 
     # First digit: grams with one place in the corpus are finished.
-    placed = long.select("text_id", F.inline(text_blocks(F.col("data"), passage, gram)))
+    placed = docs.where(F.length(data) >= passage).select(text_id, F.inline(text_blocks(data, passage, gram)))
     grams = placed.groupBy("gram").agg(F.sum("places").alias("n"), F.min("block").alias("least"), F.max("block").alias("most"))
     shared = grams.where("n > 1").select("gram", (F.col("least") != F.col("most")).alias("differs"))
-    rest = checkpointed(placed.join(shared, "gram").groupBy("gram", "block", "differs", "text_id").agg(F.sum("places").alias("places")))
+    rest = checkpointed(placed.join(shared, "gram"))
 
     # Second digit: blocks with several places are repeated; one text speaks for each kind of block.
-    kinds = rest.groupBy("gram", "block").agg(F.sum("places").alias("n"), F.min("text_id").alias("speaker"))
-    known = rest.join(kinds, ["gram", "block"])
+    kinds = rest.groupBy("gram", "block", "differs").agg(F.sum("places").alias("n"), F.min("text_id").alias("speaker"))
+    many = kinds.where("differs").groupBy("gram").agg((F.count("*") > in_memory).alias("many")).where("many")
+    kinds = checkpointed(kinds.join(many, "gram", "left"))
     speaks = F.col("differs") & (F.col("text_id") == F.col("speaker"))
     alone = F.col("n") == 1
     told = checkpointed(
-        known.groupBy("text_id").agg(
+        rest.select("gram", "block", "text_id").distinct().join(kinds, ["gram", "block"]).groupBy("text_id").agg(
             F.collect_list(F.when(~alone, F.col("block"))).alias("blocks"),
-            F.collect_list(F.when(speaks, F.struct("block", alone.alias("alone")))).alias("compare"),
+            F.collect_list(F.when(speaks & F.col("many").isNull(), F.struct("block", alone.alias("alone")))).alias("compare"),
+            F.collect_list(F.when(speaks & F.col("many"), F.struct("block", alone.alias("alone")))).alias("compare_many"),
         )
     )
 
-    # Last digits: windows of the blocks that differ.  Of equal texts, one row is enough.
-    some = long.join(told.where(F.size("compare") > 0), "text_id")
-    edges = checkpointed(edge_blocks(some, passage, gram).dropDuplicates(["text_id", "first"]))
-    many = edges.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > in_memory).select("gram")
-    ranges = repeated_edges(edges.join(many, "gram", "left_anti"), passage).unionByName(
-        repeated_windows(edges.join(many, "gram", "left_semi"), passage)
-    )
+    # Last digits: windows of the blocks that differ.
+    def edges(column: str) -> DataFrame:
+        named = told.where(F.size(column) > 0).select("text_id", F.col(column).alias("compare"))
+        return edge_blocks(texts.join(named, "text_id"), passage, gram)
+
+    ranges = repeated_edges(edges("compare"), passage)
+    if not kinds.where("many").isEmpty():
+        ranges = ranges.unionByName(repeated_windows(edges("compare_many"), passage))
     ranges = ranges.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     marks = told.select("text_id", "blocks").join(ranges, "text_id", "left")
 
@@ -267,13 +274,13 @@ def repeated_passages(
             known_blocks, edge_ranges = known_blocks.as_py() or [], edge_ranges.as_py() or []
             starts, ends = (np.array([r[k] for r in edge_ranges], np.int64) for k in ("start", "end"))
             if known_blocks:
-                _, whole, first, end = blocks(text.as_py(), passage, gram)
+                _, whole, first, end = blocks(text.as_py().encode(), passage, gram)
                 hit = np.isin(whole, known_blocks)
                 starts, ends = np.concatenate([starts, first[hit]]), np.concatenate([ends, end[hit]])
             out.append([{"start": a, "end": b} for a, b in union(starts, ends)])
         return pa.array(out, ARROW_RANGES)
 
-    return texts.join(marks, "text_id", "left").select("row.*", covered("data", "blocks", "ranges").alias("repeated"))
+    return texts.join(marks, "text_id", "left").select("row.*", covered("row.text", "blocks", "ranges").alias("repeated"))
 
 
 @F.arrow_udf(T.BinaryType())
