@@ -24,8 +24,10 @@ from tarmac.llm.common import ids_and_texts, read_corpus
 
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries of a worker's memory of pieces and of token pairs; beyond it the memory starts afresh.
+#: Entries of a worker's memory of pieces, prefixes or token pairs; beyond it the memory starts afresh.
 MEMORY = 500_000
+#: Longer pieces are rare, and share no prefixes with others.
+WORD_BYTES = 100
 
 _vocabularies: dict[str, Vocabulary] = {}
 
@@ -42,6 +44,7 @@ class Vocabulary:
         self._merged = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         self._apart: dict[tuple[int, int], bool] = {}
         self._pieces: dict[str, tuple[int, ...]] = {}
+        self._last: dict[bytes, int] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether the merge rules turn the bytes of two tokens into just these two."""
@@ -72,13 +75,34 @@ class Vocabulary:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
+    def last_token(self, prefix: bytes) -> int:
+        """The last token of a short prefix; words share many, so they are remembered."""
+        token = self._last.get(prefix)
+        if token is None:
+            for start in range(max(0, len(prefix) - self.longest), len(prefix)):
+                token = self.ranks.get(prefix[start:])
+                if token is not None and (not start or self.stay_apart(self.last_token(prefix[:start]), token)):
+                    break
+            self._last[prefix] = token
+        return token
+
+    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+        if len(piece) > WORD_BYTES:
+            return tuple(self.walk_back(self.last_tokens(piece)))
+        ids = []
+        while piece:
+            ids.append(self.last_token(piece))
+            piece = piece[: -len(self.tokens[ids[-1]])]
+        return tuple(ids[::-1])
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, without special tokens."""
         pieces = self.split.findall(text)
-        if len(self._pieces) > MEMORY:
-            self._pieces.clear()
+        for memory in (self._pieces, self._last):
+            if len(memory) > MEMORY:
+                memory.clear()
         for piece in set(pieces).difference(self._pieces):
-            self._pieces[piece] = tuple(self.walk_back(self.last_tokens(piece.encode())))
+            self._pieces[piece] = self.encode_piece(piece.encode())
         return list(chain.from_iterable(map(self._pieces.__getitem__, pieces)))
 
     def decode(self, ids: list[int]) -> bytes:
@@ -149,7 +173,7 @@ def decoded(ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         own = vocabulary(ranks_path)
-        return pa.array((own.decode(x.as_py() or ()) for x in lists), pa.binary())
+        return pa.array((own.decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in lists), pa.binary())
 
     return decode(ids)
 
