@@ -28,6 +28,8 @@ LEAST_TEXTS, LEAST_ODDS = 5, 2.0
 STEM_LETTERS = range(4, 11)
 #: Shorter terms have too many innocent neighbours to be searched with an edit.
 MISSPELLED_LETTERS = 5
+#: Terms that are searched with an edit: the first words of the lexicon, which tell most.
+MISSPELLED_TERMS = 100
 #: Characters on either side of a hit that are its context.
 CONTEXT = 30
 
@@ -46,20 +48,32 @@ class Lexicon:
         self.words: dict[str, float] = {}
         self.stems: dict[str, float] = {}
         self.trie: dict = {}
+        self.heads: set[str] = set()
+        self.tails: set[str] = set()
+        searched = 0
         for term, weight in terms:
             if term.endswith("*"):
                 self.stems[term[:-1]] = weight
                 continue
             self.words[term] = weight
-            if len(term) >= MISSPELLED_LETTERS:
+            if len(term) >= MISSPELLED_LETTERS and searched < MISSPELLED_TERMS:
+                searched += 1
+                self.heads.add(term[: len(term) // 2])
+                self.tails.add(term[len(term) // 2 :])
                 node = self.trie
                 for letter in term:
                     node = node.setdefault(letter, {})
                 node[""] = weight
+        self.head_sizes, self.tail_sizes = ({len(x) for x in half} for half in (self.heads, self.tails))
         self.known: dict[str, tuple[float, bool]] = {}
 
     def misspelled(self, word: str) -> float:
-        """The highest weight of a term that one edit turns into ``word``; 0 if there is none."""
+        """The highest weight of a term that one edit turns into ``word``; 0 if there is none.
+
+        An edit leaves one half of a term as it is, so most words are settled without a search.
+        """
+        if not (any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes)):
+            return 0.0
         best, open_nodes = 0.0, [(self.trie, frozenset([(0, 0)]))]
         while open_nodes:
             node, states = open_nodes.pop()
@@ -76,7 +90,9 @@ class Lexicon:
         """Weight of a word, and whether it counts as misspelled."""
         found = self.known.get(word)
         if found is None:
-            weight = max([self.words.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in STEM_LETTERS if n <= len(word))])
+            weight = self.words.get(word, 0.0)
+            for n in STEM_LETTERS:
+                weight = max(weight, self.stems.get(word[:n], 0.0))
             found = (weight, False)
             if not weight and len(word) >= MISSPELLED_LETTERS - 1:
                 weight = self.misspelled(word)

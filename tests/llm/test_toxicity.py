@@ -17,7 +17,7 @@ def one_edit(a, b):
 def test_misspelled_terms_equal_brute_force():
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcd") for _ in range(rng.randint(4, 8)))
-    terms = [w for w in {word() for _ in range(150)} if len(w) >= 5]
+    terms = [w for w in {word() for _ in range(150)} if len(w) >= 5][:100]
     lexicon = Lexicon((t, 1.0 + i) for i, t in enumerate(terms))
     for w in [word() for _ in range(1500)]:
         assert lexicon.misspelled(w) == max((1.0 + i for i, t in enumerate(terms) if one_edit(t, w)), default=0.0)
