@@ -33,7 +33,7 @@ from tarmac.llm.common import checkpointed, ids_and_texts, read_corpus, text_sli
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Distinct words whose ids a worker remembers; beyond it the memory starts afresh.
-WORD_MEMORY = 400_000
+WORD_MEMORY = 150_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN_SCHEMA = "length long, first_rank long, pieces long, first_sequence long, per_sequence long, base long"
