@@ -59,7 +59,7 @@ def haul_type(distance: str | Column) -> Column:
     return (
         F.when(d < 800, F.lit(SHORT_HAUL))
         .when(d < 1800, F.lit(MEDIUM_HAUL))
-        .when(d.isNotNull(), F.lit(LONG_HAUL))
+        .otherwise(F.lit(LONG_HAUL))
     )
 
 

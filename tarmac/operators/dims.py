@@ -35,7 +35,7 @@ def build_airport_dim(flights: DataFrame) -> DataFrame:
 def clean_name(name: str | F.Column) -> F.Column:
     """Trim and collapse inner white space; an empty name becomes null."""
     c = F.col(name) if isinstance(name, str) else name
-    cleaned = F.regexp_replace(F.trim(c), r"\s+", " ")
+    cleaned = F.trim(F.regexp_replace(c, r"\s+", " "))
     return F.when(F.length(cleaned) > 0, cleaned)
 
 

@@ -93,13 +93,18 @@ def roc_curve_points(log: DataFrame) -> DataFrame:
         "_n",
     )
     pts = cum.unionByName(start)
+
+    def start_or(found, total):
+        """The start is at 0 even if a class has no rows, which leaves the other rates unknown."""
+        return F.when(F.col("threshold").isNull(), 0.0).when(total > 0, found / total)
+
     return pts.select(
         "model_name",
         "threshold",
         "tp",
         "fp",
-        F.when(F.col("_p") > 0, F.col("tp") / F.col("_p")).alias("tpr"),
-        F.when(F.col("_n") > 0, F.col("fp") / F.col("_n")).alias("fpr"),
+        start_or(F.col("tp"), F.col("_p")).alias("tpr"),
+        start_or(F.col("fp"), F.col("_n")).alias("fpr"),
     )
 
 

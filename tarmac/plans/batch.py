@@ -51,7 +51,7 @@ def run_question_catalog(
             statuses.append((name, "ok", n, None))
         except Exception as exc:  # a failed question must not stop the batch
             message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
-            statuses.append((name, "failed", None, message[:2000]))
+            statuses.append((name, "failed", None, message))
     status = spark.createDataFrame(statuses, STATUS_SCHEMA)
     status_path = os.path.join(out_dir, "_status")
     status.coalesce(1).write.mode("overwrite").parquet(status_path)
@@ -95,6 +95,8 @@ def export_fact_csv(flights: DataFrame, out_dir: str) -> DataFrame:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return (
@@ -247,18 +249,24 @@ def fact_revision_merge(raw: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(report_path)
 
 
-def ingestion_batches(raw: DataFrame) -> list[str]:
-    """Delivered files in order of arrival (earliest load time first).
+def ingestion_batches(raw: DataFrame) -> list[tuple[str, str]]:
+    """Delivered files in order of arrival (earliest load time first), each with its batch id.
+
+    The id names the file with its number of rows and latest load time, so rows that reach a
+    file after it was applied make a new batch.
 
     One short row per file is read to the driver to drive the batch loop.
     """
     rows = (
         raw.groupBy("source_file")
-        .agg(F.min("ingested_at").alias("first_at"))
+        .agg(
+            F.min("ingested_at").alias("first_at"),
+            F.concat_ws(":", F.lit("file"), "source_file", F.count("*"), F.unix_micros(F.max("ingested_at"))).alias("batch"),
+        )
         .orderBy("first_at", "source_file")
         .collect()
     )
-    return [r.source_file for r in rows]
+    return [(r.source_file, r.batch) for r in rows]
 
 
 def stage_by_file(raw: DataFrame, landing_dir: str) -> DataFrame:
@@ -289,7 +297,8 @@ def incremental_fact_load(
     """Merge the raw feed into the fact one delivered file at a time, restartably.
 
     Batches already recorded in the store's ledger are skipped, so calling this
-    again after a stop resumes with the first unapplied file.  ``max_batches``
+    again after a stop resumes with the first unapplied file.  A file that has
+    received rows since is merged again; the rows applied before change nothing.  ``max_batches``
     stops after that many newly applied batches (used to exercise restarts);
     ``compact_after`` is passed on to ``upsert_latest``.  Returns (fact,
     quarantine) of the store's current state.
@@ -297,14 +306,14 @@ def incremental_fact_load(
     spark = raw.sparkSession
     store = os.path.join(out_dir, "record_store")
     state = snapshots.applied(spark, store)
-    pending = [f for f in ingestion_batches(raw) if f"file:{f}" not in state.done]
+    pending = [(f, b) for f, b in ingestion_batches(raw) if b not in state.done]
     if max_batches is not None:
         pending = pending[:max_batches]
     if pending:
         landing = stage_by_file(raw, os.path.join(out_dir, "landing"))
-        for source_file in pending:
+        for source_file, batch_id in pending:
             batch = landing.filter(F.col("source_file") == F.lit(source_file))
             state = upsert_latest(
-                spark, store, f"file:{source_file}", batch, state, compact_after
+                spark, store, batch_id, batch, state, compact_after
             )
     return fact_from_store(spark, store)

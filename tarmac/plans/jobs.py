@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import (
+    trends,
     approx,
     charts,
     dashboard,
@@ -27,7 +28,7 @@ from tarmac.operators import (
 from tarmac.operators.fact import quarantine_counts_of
 from tarmac.plans import batch, models
 from tarmac.plans.fact_store import fact_tables, flights, loaded_dimensions, quarantine
-from tarmac.schema import FLIGHTS
+from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS
 from tarmac.session import work_dir
 from tarmac.sources import csv_text
 from tarmac.sources.tables import (
@@ -370,6 +371,14 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carrier_delay_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.carrier_delay_trend_test(_fl(spark, data_dir))
+
+
+def route_delay_share_shrunk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.route_delay_share_shrunk(_fl(spark, data_dir))
+
+
 def parse_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the delivered CSV lines, write parsed rows and the quarantine, return parsed rows."""
     good, bad = csv_text.parse_lines(read_csv_lines(spark, data_dir))
@@ -408,8 +417,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_guard_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact_columns = set(_fl(spark, data_dir).columns)
-    missing = [f for f in modeling.FEATURES if f not in fact_columns]
+    missing = [f for f in modeling.FEATURES if f not in FLIGHT_COLUMNS]
     if missing:
         raise ValueError(f"features missing from the fact: {missing}")
     return modeling.feature_list(spark)

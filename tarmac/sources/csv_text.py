@@ -44,7 +44,7 @@ def _typed(text, dtype):
 
 def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_fields`` (array of raw field text) and ``_n_fields``."""
-    clean = F.regexp_replace(F.col(line_col), r"\r$", "")
+    clean = F.regexp_replace(F.col(line_col), r"\r\z", "")
     # The quote-aware pattern costs a scan per comma; most lines hold no quote at all.
     fields = F.when(clean.contains('"'), F.split(clean, _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
         F.split(clean, ",", -1)

@@ -16,7 +16,6 @@ from tarmac.operators import (
     modeling,
     profiles,
     quality,
-    reports,
 )
 from tarmac.operators.fact import FLIGHT_FACT_SQL
 
@@ -31,14 +30,6 @@ def over_flights(body: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     fact_based = {
-        "carrier_scorecard": reports.CARRIER_SCORECARD_SQL,
-        "origin_risk_top10": reports.ORIGIN_RISK_TOP10_SQL,
-        "season_hour_grid": reports.SEASON_HOUR_GRID_SQL,
-        "worst_routes_per_carrier": reports.WORST_ROUTES_PER_CARRIER_SQL,
-        "monthly_trend_moving_avg": reports.MONTHLY_TREND_MOVING_AVG_SQL,
-        "cause_share_by_season": reports.CAUSE_SHARE_BY_SEASON_SQL,
-        "recovery_by_haul": reports.RECOVERY_BY_HAUL_SQL,
-        "weekend_vs_weekday": reports.WEEKEND_VS_WEEKDAY_SQL,
         "carrier_ranking_operated": dashboard.CARRIER_RANKING_OPERATED_SQL,
         "origin_ranking_operated": dashboard.ORIGIN_RANKING_OPERATED_SQL,
         "dashboard_overview": dashboard.DASHBOARD_OVERVIEW_SQL,
