@@ -19,7 +19,9 @@ def test_trend(spark):
         for c, months in delayed.items() for m, d in enumerate(months) for i in range(10)
     ]
     got = {r.carrier_code: r for r in trends.carrier_delay_trend_test(fact(spark, rows)).collect()}
-    assert got["AA"].slope == pytest.approx(13) and got["AA"].p_value == pytest.approx(0.0172665, abs=1e-5) and got["AA"].trend == "worse"
+    # With two degrees of freedom the p-value has a closed form.
+    assert got["AA"].p_value == pytest.approx(1 - (1 + 2 * 3 / 13**2) ** -0.5)
+    assert got["AA"].slope == pytest.approx(13) and got["AA"].trend == "worse"
     assert (got["BB"].slope, got["BB"].p_value, got["BB"].trend) == (0, 1, "none")
     assert (got["CC"].n_months, got["CC"].slope, got["CC"].p_value) == (1, None, None)
     assert got["DD"].slope == pytest.approx(-10) and got["DD"].p_value == 0 and got["DD"].trend == "better"
