@@ -10,6 +10,7 @@ them, and after an edit only the pieces near it are worked out anew.
 from __future__ import annotations
 
 import os
+import re
 from base64 import b64decode
 from bisect import bisect_left
 from itertools import chain
@@ -24,6 +25,10 @@ from tarmac.llm.common import ids_and_texts, read_corpus
 
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same split for texts of ASCII characters alone, which the plain ``re`` module finds faster.
+ASCII_SPLIT = re.compile(
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII
+)
 #: Entries of a worker's memory of pieces, prefixes or token pairs; beyond it the memory starts afresh.
 MEMORY = 500_000
 #: Longer pieces are rare, and share no prefixes with others.
@@ -97,7 +102,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, without special tokens."""
-        pieces = self.split.findall(text)
+        pieces = (ASCII_SPLIT if text.isascii() else self.split).findall(text)
         for memory in (self._pieces, self._last):
             if len(memory) > MEMORY:
                 memory.clear()
