@@ -45,15 +45,6 @@ def season_of_month(month: str | Column) -> Column:
     )
 
 
-def month_of_season(season: str | Column) -> Column:
-    """Representative month of a season name, null for anything else."""
-    s = col(season)
-    out = None
-    for name, month in SEASON_MONTH.items():
-        out = F.when(s == name, F.lit(month)) if out is None else out.when(s == name, F.lit(month))
-    return out
-
-
 def haul_type(distance: str | Column) -> Column:
     d = col(distance)
     return (
@@ -118,21 +109,6 @@ def pct(mean_of: Column) -> Column:
     return F.avg(mean_of) * F.lit(100.0)
 
 
-def pct_round_half_up(mean_of: Column, digits: int) -> Column:
-    """Percentage rounded half away from zero, as SQL ROUND does."""
-    return F.round(pct(mean_of), digits)
-
-
-def pct_round_half_even(mean_of: Column, digits: int) -> Column:
-    """Percentage rounded to nearest with halves to even, as Python round does."""
-    return F.bround(pct(mean_of), digits)
-
-
-def operated(cancelled: str | Column = "cancelled") -> Column:
-    """Predicate for flights that were not cancelled."""
-    return col(cancelled) == 0
-
-
 def when_operated(value: str | Column, cancelled: str | Column = "cancelled") -> Column:
     """The value for operated flights, null for cancelled ones (for conditional means)."""
     return F.when(col(cancelled) == 0, col(value))

@@ -70,13 +70,6 @@ def applied(spark: SparkSession, table_dir: str) -> LedgerState:
     return LedgerState(rows[-1].seq, {r.batch_id for r in rows}, snapshot, tuple(segments))
 
 
-def current(
-    spark: SparkSession, table_dir: str, schema, part: str = "rows"
-) -> DataFrame | None:
-    """One part of the table's latest full snapshot, or None before the first commit."""
-    return read_part(spark, applied(spark, table_dir).snapshot, schema, part)
-
-
 def newest_folder(state: LedgerState) -> str | None:
     """The folder of the last commit, full snapshot or delta segment."""
     return state.segments[-1] if state.segments else state.snapshot

@@ -58,7 +58,6 @@ RAW_CSV_COLUMNS = [
     ("Cancelled", T.IntegerType()),
     ("DelayCause", T.StringType()),
 ]
-RAW_CSV = T.StructType([T.StructField(n, t) for n, t in RAW_CSV_COLUMNS])
 
 # Raw column name -> fact column name.
 RAW_TO_FACT = {
