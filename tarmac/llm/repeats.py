@@ -29,8 +29,10 @@ from tarmac.llm.common import checkpointed, read_corpus
 
 PASSAGE_BYTES = 400
 GRAM_BYTES = 64
-#: Windows of a text that are hashed at a time.
-CHUNK = 1 << 21
+#: Windows of a text that are hashed at a time, and blocks that are compared at a time where
+#: their grams allow it: both bound what a worker holds in memory.
+CHUNK = 1 << 17
+BLOCKS_AT_ONCE = 2_000
 POSITION = np.uint64(CHUNK * 2 - 1)
 #: Different blocks around one gram that a task compares in memory; beyond it single windows are shuffled.
 BLOCKS_IN_MEMORY = 20_000
@@ -172,9 +174,9 @@ def window_hashes(contents: list[bytes], passage: int) -> tuple[np.ndarray, np.n
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Batches sorted by ``key``, cut anew so that no group is spread over two of them."""
+    """Batches sorted by ``key``, cut anew into small ones that no group is spread over."""
     kept: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (b.slice(at, BLOCKS_AT_ONCE) for b in batches for at in range(0, b.num_rows, BLOCKS_AT_ONCE)):
         keys = batch.column(key).to_numpy(zero_copy_only=False)
         cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
         if len(keys) and kept and (cut or keys[0] != kept[-1].column(key)[-1].as_py()):
@@ -194,8 +196,10 @@ def repeated_edges(edges: DataFrame, passage: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "gram"):
             hashed, begins = window_hashes(group.column("content").to_pylist(), passage)
-            _, kind, count = np.unique(hashed, return_inverse=True, return_counts=True)
-            twice = count[kind] > 1
+            order = np.argsort(hashed)
+            equal = np.concatenate([[False], np.diff(hashed[order]) == 0, [False]])
+            twice = np.empty(len(hashed), bool)
+            twice[order] = equal[1:] | equal[:-1]
             ids, starts, ends = [], [], []
             for i, (text_id, first, alone) in enumerate(zip(*(group.column(c).to_pylist() for c in ("text_id", "first", "alone")))):
                 if alone:
