@@ -15,7 +15,7 @@ from tarmac.llm.common import read_corpus
 from tarmac.llm.packing import default_tokenizer, pack_documents
 from tarmac.llm.personal import masked
 from tarmac.llm.quality import keep_good
-from tarmac.llm.repeats import readable, repeated_passages, without
+from tarmac.llm.repeats import cut_repeated
 from tarmac.llm.simhash import one_per_group
 from tarmac.session import work_dir
 
@@ -32,9 +32,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out of every text that also occur elsewhere."""
-    found = repeated_passages(docs)
-    cut = F.when(F.size("repeated") > 0, readable(without("text", "repeated"))).otherwise(F.col("text"))
-    return with_text(found, cut).select(docs.columns)
+    return with_text(cut_repeated(docs), F.col("text"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -117,10 +117,25 @@ def union(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), ends[np.concatenate([new[1:] - 1, [len(ends) - 1]])].tolist())) if len(starts) else []
 
 
-RANGES = T.ArrayType(T.StructType().add("start", T.LongType()).add("end", T.LongType()))
+FOUND = T.StructType().add(
+    "repeated", T.ArrayType(T.StructType().add("start", T.LongType()).add("end", T.LongType()))
+).add("rest", T.BinaryType())
 ARROW_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
+def without(data: bytes, ranges: list[tuple[int, int]], whole_characters: bool) -> bytes:
+    """The bytes outside the ranges; on request also without characters that a cut would halve."""
+    kept, at = [], 0
+    for start, end in ranges:
+        while whole_characters and data[start] & 0xC0 == 0x80:  # inside a character
+            start -= 1
+        while whole_characters and end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        kept.append(data[at:start])
+        at = end
+    return b"".join([*kept, data[at:]])
+
+
 def text_blocks(data: Column, passage: int, gram: int) -> Column:
     """The different blocks of a text with their number of places in it."""
     kind = T.StructType().add("gram", T.LongType()).add("block", T.LongType()).add("places", T.LongType())
@@ -229,9 +244,17 @@ def repeated_windows(edges: DataFrame, passage: int) -> DataFrame:
 
 
 def repeated_passages(
-    docs: DataFrame, passage: int = PASSAGE_BYTES, gram: int = GRAM_BYTES, in_memory: int = BLOCKS_IN_MEMORY
+    docs: DataFrame,
+    passage: int = PASSAGE_BYTES,
+    gram: int = GRAM_BYTES,
+    in_memory: int = BLOCKS_IN_MEMORY,
+    whole_characters: bool = False,
 ) -> DataFrame:
-    """Add ``repeated``: the byte ranges of each text that lie in a passage found elsewhere too.
+    """Find the byte ranges of each text that lie in a passage found elsewhere too.
+
+    Returns one row per row of ``docs``: ``row`` (its columns, so that no name can clash),
+    ``repeated`` (the ranges) and ``rest`` (the bytes outside them, null where there are none to
+    remove).  ``whole_characters`` keeps halved characters out of ``rest``, so that it is text.
 
     A place elsewhere may be in the same text, and may overlap.  Texts are compared as UTF-8; a
     null text is empty.  Rows with equal texts count as different places, whatever their ids.
@@ -271,49 +294,44 @@ def repeated_passages(
     ranges = ranges.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     marks = told.select("text_id", "blocks").join(ranges, "text_id", "left")
 
-    @F.arrow_udf(RANGES)
+    @F.arrow_udf(FOUND)
     def covered(texts: pa.Array, repeated: pa.Array, more: pa.Array) -> pa.Array:
-        out = []
+        found, rest = [], []
         for text, known_blocks, edge_ranges in zip(texts, repeated, more):
             known_blocks, edge_ranges = known_blocks.as_py() or [], edge_ranges.as_py() or []
             starts, ends = (np.array([r[k] for r in edge_ranges], np.int64) for k in ("start", "end"))
+            data = (text.as_py() or "").encode() if known_blocks or edge_ranges else b""
             if known_blocks:
-                _, whole, first, end = blocks(text.as_py().encode(), passage, gram)
+                _, whole, first, end = blocks(data, passage, gram)
                 hit = np.isin(whole, known_blocks)
                 starts, ends = np.concatenate([starts, first[hit]]), np.concatenate([ends, end[hit]])
-            out.append([{"start": a, "end": b} for a, b in union(starts, ends)])
-        return pa.array(out, ARROW_RANGES)
-
-    return texts.join(marks, "text_id", "left").select("row.*", covered("row.text", "blocks", "ranges").alias("repeated"))
-
-
-@F.arrow_udf(T.BinaryType())
-def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """The UTF-8 bytes of each text outside the ranges."""
-    out = []
-    for text, cut in zip(texts, ranges):
-        data, at, kept = (text.as_py() or "").encode(), 0, []
-        for r in cut.as_py():
-            kept.append(data[at : r["start"]])
-            at = r["end"]
-        out.append(b"".join([*kept, data[at:]]))
-    return pa.array(out, pa.binary())
+            ranges = union(starts, ends)
+            found.append([{"start": a, "end": b} for a, b in ranges])
+            rest.append(without(data, ranges, whole_characters) if ranges else None)
+        return pa.StructArray.from_arrays([pa.array(found, ARROW_RANGES), pa.array(rest, pa.binary())], FOUND.names)
+
+    # Texts meet Python once here: a second function would need a worker of its own in each task.
+    return texts.join(marks, "text_id", "left").select("row", covered("row.text", "blocks", "ranges").alias("found")).select(
+        "row", "found.*"
+    )
 
 
-@F.arrow_udf(T.StringType())
-def readable(data: pa.Array) -> pa.Array:
-    """UTF-8 bytes as text, without characters that a cut has halved."""
-    return pa.array((d.as_py().decode("utf-8", "ignore") for d in data), pa.string())
+def cut_repeated(docs: DataFrame, passage: int = PASSAGE_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
+    """``docs`` with every repeated passage cut out of ``text``; all columns stay, a null text too."""
+    found = repeated_passages(docs, passage, gram, whole_characters=True)
+    text = F.coalesce(F.col("rest").cast("string"), F.col("row.text")).alias("text")
+    return found.select(*(text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many bytes and runs of repeated passages are removed, and a digest of the rest."""
     found = repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
     length = F.aggregate("repeated", F.lit(0).cast("long"), lambda total, r: total + r.end - r.start)
+    data = F.coalesce("row.text", F.lit("")).cast("binary")
     return found.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "row.doc_id",
+        F.octet_length(data).cast("long").alias("n_bytes"),
         length.alias("n_removed"),
         F.size("repeated").cast("long").alias("n_spans"),
-        F.sha2(without("text", "repeated"), 256).alias("kept_sha256"),
+        F.sha2(F.coalesce("rest", data), 256).alias("kept_sha256"),
     )

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tarmac.llm.repeats import passages_removed, readable, repeated_passages, without
+from tarmac.llm.repeats import cut_repeated, passages_removed, repeated_passages, without
 
 
 def plain(texts, passage):
@@ -37,18 +37,30 @@ def test_ranges_equal_brute_force(spark, seed, in_memory):
     texts = made_up(seed)
     docs = spark.createDataFrame([(i // 2 or None, t, i) for i, t in enumerate(texts)], "doc_id long, text string, data int")
     found = repeated_passages(docs, passage=40, gram=12, in_memory=in_memory)
-    assert found.columns == ["doc_id", "text", "data", "repeated"]
-    rows = {r["data"]: [tuple(x) for x in r.repeated] for r in found.collect()}
-    assert [rows[i] for i in range(len(texts))] == list(plain(texts, 40))
+    rows = {r.row["data"]: r for r in found.collect()}
+    for i, (text, expected) in enumerate(zip(texts, plain(texts, 40), strict=True)):
+        assert [tuple(x) for x in rows[i].repeated] == expected
+        data = (text or "").encode()
+        rest = bytes(b for at, b in enumerate(data) if not any(s <= at < e for s, e in expected))
+        assert rows[i].rest == (rest if expected else None)
 
 
-def test_kept_text(spark):
+def test_cut_text(spark):
     passage = "".join(random.Random(5).choice("abcdefgh ") for _ in range(60))
-    docs = spark.createDataFrame([(1, f"né {passage} ßend"), (2, f"{passage}"), (3, None)], "doc_id int, text string")
-    found = repeated_passages(docs, passage=40, gram=12)
-    kept = {r.doc_id: r.t for r in found.select("doc_id", readable(without("text", "repeated")).alias("t")).collect()}
-    assert kept == {1: "né  ßend", 2: "", 3: ""}
-    assert repeated_passages(docs.limit(0)).count() == 0
+    rows = [(1, f"né {passage} ßend", "a"), (2, f"{passage}", "b"), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, repeated string")
+    cut = cut_repeated(docs, passage=40, gram=12)
+    assert cut.columns == docs.columns
+    assert sorted(map(tuple, cut.collect())) == [(1, "né  ßend", "a"), (2, "", "b"), (3, None, None)]
+    assert cut_repeated(docs.limit(0)).count() == 0
+
+
+def test_halved_characters_go():
+    data = "aéßb".encode()  # é is bytes 1-2, ß bytes 3-4
+    assert without(data, [(2, 3)], whole_characters=True) == "aßb".encode()
+    assert without(data, [(2, 4)], whole_characters=True) == b"ab"
+    assert without(data, [(2, 4)], whole_characters=False) == data[:2] + data[4:]
+    assert without(data, [(1, 2), (4, 6)], whole_characters=True) == b"a"
 
 
 def test_removal_from_a_corpus(spark, tmp_path):
