@@ -13,19 +13,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.operators import charts, hypothesis
-from tarmac.operators.fact import (
-    RAW_COLUMNS,
-    TIE_BREAK_COLUMNS,
-    latest_versions,
-    split_latest,
-    version_order,
-)
+from tarmac.operators.fact import RAW_COLUMNS, TIE_BREAK_COLUMNS, version_order
 from tarmac.operators.quality import distinct_versions
 from tarmac.operators.reports import BUSINESS_QUESTIONS
-from tarmac.plans import snapshots
-from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS, RAW_FLIGHT_RECORDS
+from tarmac.plans import record_store
+from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS
 
 STATUS_SCHEMA = "question string, status string, n_rows long, message string"
 
@@ -140,11 +135,11 @@ def first_version_order() -> list:
 def revision_report(raw: DataFrame) -> DataFrame:
     """Per record delivered in at least two versions: first and last delivery, delay and label change.
 
-    Versions are distinct raw rows; the raw rows are partitioned by record_id
-    once, and both version windows and the per-record aggregation reuse that
-    partitioning.
+    Versions are distinct raw rows.  Only records with more than one row are compared; which
+    they are is told from the ids alone.
     """
-    versions = distinct_versions(raw)
+    several = raw.groupBy("record_id").agg(F.count("*").alias("n")).where("n > 1")
+    versions = distinct_versions(raw.join(several, "record_id", "left_semi"))
     by_record = Window.partitionBy("record_id")
     flagged = versions.withColumn(
         "_is_last", F.row_number().over(by_record.orderBy(*version_order(versions))) == 1
@@ -168,152 +163,40 @@ def revision_report(raw: DataFrame) -> DataFrame:
     )
 
 
-# Delta segments a record store keeps before folding them into a new full snapshot.
-COMPACT_AFTER_SEGMENTS = 16
-
-
-def upsert_latest(
-    spark: SparkSession,
-    store_dir: str,
-    batch_id: str,
-    rows: DataFrame,
-    state: snapshots.LedgerState | None = None,
-    compact_after: int = COMPACT_AFTER_SEGMENTS,
-) -> snapshots.LedgerState:
-    """Merge raw ``rows`` into the record store by record_id, latest version winning.
-
-    The store keeps raw versions of every record (quarantined ones too, since
-    a later revision may repair them).  A batch is appended as its own delta
-    segment, so a merge writes only the batch; the current version of a record
-    is resolved when the store is read.  Once ``compact_after`` segments have
-    piled up, they are folded with the last full snapshot into a new one that
-    holds only the latest version per record, which bounds what a read scans.
-
-    A batch already in the ledger is skipped.  ``state`` is the ledger state
-    returned by the previous call (read from the ledger when not given); the
-    new state is returned.
-    """
-    state = state if state is not None else snapshots.applied(spark, store_dir)
-    if batch_id in state.done:
-        return state
-    folder = snapshots.append(
-        spark, store_dir, batch_id, {"records": rows.select(*RAW_COLUMNS)}, state.seq
-    )
-    state = snapshots.LedgerState(
-        state.seq + 1, state.done | {batch_id}, state.snapshot, (*state.segments, folder)
-    )
-    if len(state.segments) >= compact_after:
-        state = compact_store(spark, store_dir, state)
-    return state
-
-
-def compact_store(
-    spark: SparkSession, store_dir: str, state: snapshots.LedgerState
-) -> snapshots.LedgerState:
-    """Fold the store's delta segments into a full snapshot of the latest versions."""
-    latest = latest_versions(snapshots.live_rows(spark, state, RAW_FLIGHT_RECORDS, "records"))
-    batch_id = f"compaction:{state.seq + 1}"
-    folder = snapshots.commit(spark, store_dir, batch_id, {"records": latest}, state.seq)
-    return snapshots.LedgerState(state.seq + 1, state.done | {batch_id}, folder, ())
-
-
-def fact_from_store(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(fact, quarantine) of the store's current record versions."""
-    current = snapshots.live_rows(
-        spark, snapshots.applied(spark, store_dir), RAW_FLIGHT_RECORDS, "records"
-    )
-    if current is None:
-        current = spark.createDataFrame([], RAW_FLIGHT_RECORDS)
-    fact, quarantine = split_latest(current)
-    return fact.select(*FLIGHT_COLUMNS), quarantine
-
-
 def fact_revision_merge(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Report the revised records and upsert the latest version of each into the fact.
-
-    The fact store is first loaded from the earliest delivered version of
-    every record; the later versions are then merged in by record_id, so the
-    stored fact ends equal to a load of the latest versions.
-    """
-    spark = raw.sparkSession
-    store = os.path.join(out_dir, "record_store")
-    w = Window.partitionBy("record_id").orderBy(*first_version_order())
-    initial = raw.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    state = upsert_latest(spark, store, "initial", initial)
-    upsert_latest(spark, store, "revisions", raw, state)
-    fact, quarantine = fact_from_store(spark, store)
-    fact.write.mode("overwrite").parquet(os.path.join(out_dir, "flights"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    """Merge the delivered rows into the fact under ``out_dir`` and report the revised records."""
+    incremental_fact_load(raw, out_dir)
     report_path = os.path.join(out_dir, "revisions")
     revision_report(raw).write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(report_path)
-
-
-def ingestion_batches(raw: DataFrame) -> list[tuple[str, str]]:
-    """Delivered files in order of arrival (earliest load time first), each with its batch id.
-
-    The id names the file with its number of rows and latest load time, so rows that reach a
-    file after it was applied make a new batch.
-
-    One short row per file is read to the driver to drive the batch loop.
-    """
-    rows = (
-        raw.groupBy("source_file")
-        .agg(
-            F.min("ingested_at").alias("first_at"),
-            F.concat_ws(":", F.lit("file"), "source_file", F.count("*"), F.unix_micros(F.max("ingested_at"))).alias("batch"),
-        )
-        .orderBy("first_at", "source_file")
-        .collect()
-    )
-    return [(r.source_file, r.batch) for r in rows]
+    return raw.sparkSession.read.parquet(report_path)
 
 
-def stage_by_file(raw: DataFrame, landing_dir: str) -> DataFrame:
-    """Write the raw feed laid out by delivered file and return a reader over it.
+APPLIED = T.StructType().add("until_micros", T.LongType())
 
-    A filter on ``source_file`` then reads only that file's folder, so a batch
-    costs its own size instead of a scan of the whole feed.  Rows are
-    range-partitioned on (source_file, record_id) first: each task writes one
-    or two files' folders, and a very large file is still spread over many
-    tasks.
-    """
-    (
-        raw.select(*RAW_COLUMNS)
-        .repartitionByRange("source_file", "record_id")
-        .write.mode("overwrite")
-        .partitionBy("source_file")
-        .parquet(landing_dir)
-    )
-    return raw.sparkSession.read.schema(RAW_FLIGHT_RECORDS).parquet(landing_dir)
 
+def incremental_fact_load(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Merge what has arrived since the last load into the fact; returns (fact, quarantine).
 
-def incremental_fact_load(
-    raw: DataFrame,
-    out_dir: str,
-    max_batches: int | None = None,
-    compact_after: int = COMPACT_AFTER_SEGMENTS,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge the raw feed into the fact one delivered file at a time, restartably.
-
-    Batches already recorded in the store's ledger are skipped, so calling this
-    again after a stop resumes with the first unapplied file.  A file that has
-    received rows since is merged again; the rows applied before change nothing.  ``max_batches``
-    stops after that many newly applied batches (used to exercise restarts);
-    ``compact_after`` is passed on to ``upsert_latest``.  Returns (fact,
-    quarantine) of the store's current state.
+    A load takes the rows from the latest ``ingested_at`` already applied on, whichever file they
+    are in, and leaves out those it has; rows without a time are looked at each time.  It is
+    noted as applied once its rows are written: after a stop, the next call repeats it under the
+    same number.  A call that finds nothing new changes nothing.
     """
     spark = raw.sparkSession
-    store = os.path.join(out_dir, "record_store")
-    state = snapshots.applied(spark, store)
-    pending = [(f, b) for f, b in ingestion_batches(raw) if b not in state.done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if pending:
-        landing = stage_by_file(raw, os.path.join(out_dir, "landing"))
-        for source_file, batch_id in pending:
-            batch = landing.filter(F.col("source_file") == F.lit(source_file))
-            state = upsert_latest(
-                spark, store, batch_id, batch, state, compact_after
-            )
-    return fact_from_store(spark, store)
+    applied_path = os.path.join(out_dir, "applied")
+    applied = record_store.read_loads(spark, applied_path, APPLIED)
+    last, since = applied.agg(F.max("load"), F.max("until_micros")).first()
+    load = (last or 0) + 1
+
+    def recent(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*RAW_COLUMNS)
+        if since is None:
+            return rows
+        return rows.where(F.col("ingested_at").isNull() | (F.col("ingested_at") >= F.timestamp_micros(F.lit(since))))
+
+    known = record_store.records(spark, out_dir).where(F.col("load") < load)
+    record_store.write_load(recent(raw).subtract(recent(known)), os.path.join(out_dir, "records"), load)
+    new = record_store.records(spark, out_dir).where(F.col("load") == load)
+    until = new.agg(F.count("*").alias("rows"), F.unix_micros(F.max("ingested_at")).alias("until_micros"))
+    record_store.write_load(until.where("rows > 0").select("until_micros"), applied_path, load)
+    return record_store.current_fact(spark, out_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.fact import build_flights, split_latest
 from tarmac.operators.reports import BUSINESS_QUESTIONS
-from tarmac.plans import batch, snapshots
+from tarmac.plans import batch, record_store
 from tarmac.plans.fact_store import flights
 from tarmac.sources.tables import read_flight_records
 
@@ -45,31 +45,38 @@ def test_partitioned_layout_reads_back(spark, sf0001, tmp_path):
     assert same_rows(stored.select(fact.columns), fact)
 
 
-def test_incremental_load_resumes_and_is_idempotent(spark, sf0001, tmp_path):
+def test_incremental_load_takes_what_arrives_later(spark, sf0001, tmp_path):
     raw = read_flight_records(spark, sf0001)
     out = str(tmp_path)
-    batch.incremental_fact_load(raw, out, max_batches=3)
-    fact, _ = batch.incremental_fact_load(raw, out)
-    assert same_rows(fact, build_flights(raw))
+    # Later rows also reach files that an earlier load has read.
+    for until in ("2023-03-01", "2023-06-01", "2024-02-01"):
+        arrived = raw.where(F.col("ingested_at") <= F.lit(until).cast("timestamp"))
+        fact, _ = batch.incremental_fact_load(arrived, out)
+        assert same_rows(fact, build_flights(arrived))
+    fact, quarantine = batch.incremental_fact_load(raw, out)
+    expected_fact, expected_quarantine = split_latest(raw)
+    assert same_rows(fact, expected_fact.select(*fact.columns))
+    assert same_rows(quarantine, expected_quarantine)
+    loads = record_store.records(spark, out).select("load").distinct().count()
     again, _ = batch.incremental_fact_load(raw, out)
     assert same_rows(again, fact)
+    assert record_store.records(spark, out).select("load").distinct().count() == loads
 
 
-def test_incremental_load_compacts_and_resumes_across_compactions(spark, sf0001, tmp_path):
+def test_incremental_load_repeats_a_load_that_was_stopped(spark, sf0001, tmp_path):
     raw = read_flight_records(spark, sf0001)
     out = str(tmp_path)
-    batch.incremental_fact_load(raw, out, max_batches=7, compact_after=3)
-    state = snapshots.applied(spark, str(tmp_path / "record_store"))
-    assert state.snapshot is not None and len(state.segments) == 1
-    fact, quarantine = batch.incremental_fact_load(raw, out, compact_after=3)
-    expected_fact, expected_quarantine = split_latest(raw)
-    assert same_rows(fact, expected_fact.select(*fact.columns))
-    assert same_rows(quarantine, expected_quarantine)
+    # A load that stopped after writing some of its rows, before it was noted as applied.
+    record_store.write_load(raw.limit(50), str(tmp_path / "records"), 1)
+    fact, _ = batch.incremental_fact_load(raw, out)
+    assert same_rows(fact, build_flights(raw))
+    assert record_store.records(spark, out).count() == raw.distinct().count()
 
 
 def test_revision_merge_ends_at_latest_versions(spark, sf0001, tmp_path):
     raw = read_flight_records(spark, sf0001)
     report = batch.fact_revision_merge(raw, str(tmp_path))
-    assert report.filter(F.col("n_versions") < 2).count() == 0
-    stored = spark.read.parquet(str(tmp_path / "flights"))
+    versions = raw.distinct().groupBy("record_id").agg(F.count("*").alias("n_versions")).where("n_versions > 1")
+    assert same_rows(report.select("record_id", "n_versions"), versions)
+    stored, _ = record_store.current_fact(spark, str(tmp_path))
     assert same_rows(stored, build_flights(raw))
