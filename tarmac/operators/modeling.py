@@ -129,7 +129,7 @@ def stratified_split(table: DataFrame, test_share: float = 0.2, seed: int = 42)
     ranked = rank_within_groups(keyed, "label", [F.col("_u"), F.col("flight_id")])
     counts = keyed.groupBy("label").agg(F.count("*").alias("n"))
     quotas = split_quotas(counts, test_share)
-    return ranked.join(quotas, "label").select(
+    return ranked.join(F.broadcast(quotas), "label").select(  # one row per class
         "flight_id",
         "label",
         F.when(F.col("_rank") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")).alias(
@@ -267,9 +267,9 @@ def forest_pipeline(
 
 
 def weighted_training_rows(train: DataFrame) -> DataFrame:
-    """Training rows with their balanced class weight (a join with a two-row table)."""
+    """Training rows with their balanced class weight (a broadcast of one row per class)."""
     weights = class_weights(train).select("label", F.col("weight").alias("class_weight"))
-    return train.join(weights, "label")
+    return train.join(F.broadcast(weights), "label")
 
 
 def predictions(model: PipelineModel, rows: DataFrame, key: str = "flight_id") -> DataFrame:
