@@ -11,7 +11,7 @@ scoring a new schedule needs only the saved model.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (
     OneHotEncoder,
@@ -231,10 +231,10 @@ def preprocessing_stages() -> list:
     ]
 
 
-def logistic_pipeline(n_train: int, max_iter: int = 1000, c: float = 1.0) -> Pipeline:
+def logistic_regression(n_train: int, max_iter: int = 1000, c: float = 1.0) -> LogisticRegression:
     """Balanced L2 logistic regression.  Spark scales the penalty by 1/sum(weights), and
     balanced weights sum to the training rows, so strength ``c`` maps to 1/(c x n_train)."""
-    lr = LogisticRegression(
+    return LogisticRegression(
         featuresCol="features",
         labelCol="label",
         weightCol="class_weight",
@@ -243,13 +243,12 @@ def logistic_pipeline(n_train: int, max_iter: int = 1000, c: float = 1.0) -> Pip
         elasticNetParam=0.0,
         standardization=False,
     )
-    return Pipeline(stages=[*preprocessing_stages(), lr])
 
 
-def forest_pipeline(
+def random_forest(
     num_trees: int = 300, max_depth: int = 12, min_leaf: int = 20, seed: int = 42
-) -> Pipeline:
-    rf = RandomForestClassifier(
+) -> RandomForestClassifier:
+    return RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
         weightCol="class_weight",
@@ -263,7 +262,15 @@ def forest_pipeline(
         cacheNodeIds=True,
         checkpointInterval=10,
     )
-    return Pipeline(stages=[*preprocessing_stages(), rf])
+
+
+def fit_models(weighted: DataFrame, estimators: dict[str, Estimator]) -> dict[str, PipelineModel]:
+    """Fit the preprocessing once and every estimator on its vectors; each result scores raw rows."""
+    prepared = Pipeline(stages=preprocessing_stages()).fit(weighted)
+    vectors = prepared.transform(weighted).select("features", "label", "class_weight").persist()
+    models = {name: PipelineModel([*prepared.stages, e.fit(vectors)]) for name, e in estimators.items()}
+    vectors.unpersist()
+    return models
 
 
 def weighted_training_rows(train: DataFrame) -> DataFrame:

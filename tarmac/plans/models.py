@@ -74,15 +74,12 @@ def fit_and_save(
     rows = spark.read.parquet(split_path)
     train = rows.filter(F.col("split") == "train").drop("split")
     test = rows.filter(F.col("split") == "test").drop("split")
-    weighted = modeling.weighted_training_rows(train).cache()
-    n_train = weighted.count()
-    paths = {"split": split_path}
-    pipelines = {
-        "logistic_regression": modeling.logistic_pipeline(n_train),
-        "random_forest": modeling.forest_pipeline(num_trees=num_trees, seed=seed),
+    estimators = {
+        "logistic_regression": modeling.logistic_regression(train.count()),
+        "random_forest": modeling.random_forest(num_trees=num_trees, seed=seed),
     }
-    for name, pipeline in pipelines.items():
-        model = pipeline.fit(weighted)
+    paths = {"split": split_path}
+    for name, model in modeling.fit_models(modeling.weighted_training_rows(train), estimators).items():
         model_path = os.path.join(out_dir, "models", MODEL_NAMES[name])
         model.write().overwrite().save(model_path)
         pred_path = os.path.join(out_dir, "predictions", MODEL_NAMES[name])
@@ -91,7 +88,6 @@ def fit_and_save(
         ).write.mode("overwrite").parquet(pred_path)
         paths[f"model:{name}"] = model_path
         paths[f"predictions:{name}"] = pred_path
-    weighted.unpersist()
 
     preds = model_log(spark, paths)
     evaluation.classification_report_by_model(preds).write.mode("overwrite").parquet(

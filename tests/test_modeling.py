@@ -1,6 +1,7 @@
 """Model table, exact stratified split, class weights, encoders and the leakage guard."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,9 @@ def test_pipeline_scores_unseen_levels_and_fills_defaults(spark, sf0001):
 
     fl = flights(spark, sf0001)
     train = modeling.training_table(fl)
-    model = modeling.forest_pipeline(num_trees=10, max_depth=5).fit(modeling.weighted_training_rows(train))
+    model = modeling.fit_models(
+        modeling.weighted_training_rows(train), {"forest": modeling.random_forest(num_trees=10, max_depth=5)}
+    )["forest"]
     planned = spark.createDataFrame(
         [(1, "??", "NOPE", "NOPE", None, 17, 4, None, None, None),
          (2, None, "NOPE", "NOPE", "Winter", 17, 4, None, None, None),
@@ -82,3 +85,18 @@ def test_pipeline_scores_unseen_levels_and_fills_defaults(spark, sf0001):
     assert out[3].risk_tier in {"high", "moderate", "low"}
     enc = model.transform(planned.filter("plan_id = 1")).select("carrier_code_ohe").first()[0]
     assert enc.numNonzeros() == 0
+
+
+def test_saved_models_tell_delays(spark, tmp_path):
+    from tarmac.plans import models
+    from tarmac.plans.fact_store import flights
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    paths = models.fit_and_save(flights(spark, data_dir), str(tmp_path), num_trees=20)
+    summary = {r.model: r for r in models.training_summary(spark, paths).collect()}
+    assert set(summary) == {"logistic_regression", "random_forest"}
+    assert all(r.test_auc >= 0.60 for r in summary.values())
+    assert all(r.n_test == pytest.approx(0.2 * (r.n_train + r.n_test), abs=2) for r in summary.values())
+    top = spark.read.parquet(paths["feature_importances"]).orderBy("position").collect()
+    assert [r.importance for r in top] == sorted((r.importance for r in top), reverse=True)
+    assert top[0].feature == "crs_dep_hour"
