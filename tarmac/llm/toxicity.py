@@ -28,8 +28,6 @@ LEAST_TEXTS, LEAST_ODDS = 5, 2.0
 STEM_LETTERS = range(4, 11)
 #: Shorter terms have too many innocent neighbours to be searched with an edit.
 MISSPELLED_LETTERS = 5
-#: Terms that are searched with an edit: the first words of the lexicon, which tell most.
-MISSPELLED_TERMS = 100
 #: Characters on either side of a hit that are its context.
 CONTEXT = 30
 
@@ -48,31 +46,30 @@ class Lexicon:
         self.words: dict[str, float] = {}
         self.stems: dict[str, float] = {}
         self.trie: dict = {}
-        self.heads: set[str] = set()
-        self.tails: set[str] = set()
-        searched = 0
+        self.heads: dict[int, set[str]] = {}  # halves of the terms in the trie, by length of the term
+        self.tails: dict[int, set[str]] = {}
         for term, weight in terms:
             if term.endswith("*"):
                 self.stems[term[:-1]] = weight
                 continue
             self.words[term] = weight
-            if len(term) >= MISSPELLED_LETTERS and searched < MISSPELLED_TERMS:
-                searched += 1
-                self.heads.add(term[: len(term) // 2])
-                self.tails.add(term[len(term) // 2 :])
+            if len(term) >= MISSPELLED_LETTERS:
+                self.heads.setdefault(len(term), set()).add(term[: len(term) // 2])
+                self.tails.setdefault(len(term), set()).add(term[len(term) // 2 :])
                 node = self.trie
                 for letter in term:
                     node = node.setdefault(letter, {})
                 node[""] = weight
-        self.head_sizes, self.tail_sizes = ({len(x) for x in half} for half in (self.heads, self.tails))
         self.known: dict[str, tuple[float, bool]] = {}
 
     def misspelled(self, word: str) -> float:
         """The highest weight of a term that one edit turns into ``word``; 0 if there is none.
 
-        An edit leaves one half of a term as it is, so most words are settled without a search.
+        An edit leaves one half of a term as it is and changes its length by one at most, so most
+        words are settled without a search.
         """
-        if not (any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes)):
+        lengths = [n for n in range(len(word) - 1, len(word) + 2) if n in self.heads]
+        if not any(word[: n // 2] in self.heads[n] or word[n // 2 - n :] in self.tails[n] for n in lengths):
             return 0.0
         best, open_nodes = 0.0, [(self.trie, frozenset([(0, 0)]))]
         while open_nodes:

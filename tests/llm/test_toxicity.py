@@ -17,12 +17,19 @@ def one_edit(a, b):
 def test_misspelled_terms_equal_brute_force():
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcd") for _ in range(rng.randint(4, 8)))
-    terms = [w for w in {word() for _ in range(150)} if len(w) >= 5][:100]
+    terms = [w for w in {word() for _ in range(150)} if len(w) >= 5]
     lexicon = Lexicon((t, 1.0 + i) for i, t in enumerate(terms))
     for w in [word() for _ in range(1500)]:
         assert lexicon.misspelled(w) == max((1.0 + i for i, t in enumerate(terms) if one_edit(t, w)), default=0.0)
 
 
+def test_misspelled_forms_of_every_term_count():
+    rng = random.Random(7)
+    terms = sorted({"".join(rng.choice("abcdefghij") for _ in range(8)) for _ in range(2000)})
+    lexicon = Lexicon((t, 1.0) for t in terms)
+    assert all(lexicon.look_up(t + "z") == (1.0, True) for t in terms)
+
+
 def test_context_and_stems():
     lexicon = Lexicon([("nasty", 2.0), ("foul*", 3.0)])  # made up for the test
     assert lexicon.features("You nasty thing") == [2.0, 2.0, 0.0, 0.0]
