@@ -19,6 +19,9 @@ from tarmac.llm.repeats import cut_repeated
 from tarmac.llm.simhash import one_per_group
 from tarmac.session import work_dir
 
+#: Passages of over 50 words are cut where they occur elsewhere too; they are sought by runs of so many words.
+PASSAGE_WORDS, GRAM_WORDS = 51, 16
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
@@ -31,8 +34,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages out of every text that also occur elsewhere."""
-    return with_text(cut_repeated(docs), F.col("text"))
+    """Cut passages of over 50 words out of every text that also occur elsewhere."""
+    return with_text(cut_repeated(docs, PASSAGE_WORDS, GRAM_WORDS, words=True), F.col("text"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Remove passages of at least 400 bytes that also occur elsewhere in a corpus.
+"""Remove passages of at least 400 bytes, or of a number of words, that also occur elsewhere in a corpus.
 
 Suffixes are ordered like in a suffix array, but only as deep as the passage length and one
 digit at a time, from the most significant one; a group that holds a single suffix is finished.
@@ -12,11 +12,15 @@ digit at a time, from the most significant one; a group that holds a single suff
 
 Only grams, digests and the blocks of the third pass are shuffled.  Texts move once, to meet
 what was found about them.
+
+To count passages in words, the same search runs over a code of a few bytes for each word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,10 @@ from tarmac.llm.common import checkpointed, read_corpus
 
 PASSAGE_BYTES = 400
 GRAM_BYTES = 64
+#: A word, whatever stands around it; scripts without spaces (Thai to Khmer, Chinese, Japanese) count by character.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
+CODE_BYTES = 4
 #: Windows of a text that are hashed at a time, and blocks that are compared at a time where
 #: their grams allow it: both bound what a worker holds in memory.
 CHUNK = 1 << 17
@@ -117,6 +125,27 @@ def union(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), ends[np.concatenate([new[1:] - 1, [len(ends) - 1]])].tolist())) if len(starts) else []
 
 
+def searched(text: str, words: bool) -> bytes:
+    """What is searched for repeats: the bytes of a text, or the codes of its words."""
+    if not words:
+        return text.encode()
+    return np.fromiter((xxhash.xxh32_intdigest(m[0]) for m in WORD.finditer(text)), np.uint32).tobytes()
+
+
+def places_of_words(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Byte ranges in a text of the whole words in ranges of their codes."""
+    found, words, read, at, size = [], WORD.finditer(text), 0, 0, 0
+    for start, end in ranges:
+        first, last = -(-start // CODE_BYTES), end // CODE_BYTES - 1
+        opening = next(islice(words, first - read, None))
+        closing = next(islice(words, last - first - 1, None)) if last > first else opening
+        begin = size + len(text[at : opening.start()].encode())
+        at, read = closing.end(), last + 1
+        size = begin + len(text[opening.start() : at].encode())
+        found.append((begin, size))
+    return found
+
+
 FOUND = T.StructType().add(
     "repeated", T.ArrayType(T.StructType().add("start", T.LongType()).add("end", T.LongType()))
 ).add("rest", T.BinaryType())
@@ -136,7 +165,7 @@ def without(data: bytes, ranges: list[tuple[int, int]], whole_characters: bool)
     return b"".join([*kept, data[at:]])
 
 
-def text_blocks(data: Column, passage: int, gram: int) -> Column:
+def text_blocks(text: Column, passage: int, gram: int, words: bool) -> Column:
     """The different blocks of a text with their number of places in it."""
     kind = T.StructType().add("gram", T.LongType()).add("block", T.LongType()).add("places", T.LongType())
     names = [f.name for f in kind]
@@ -145,20 +174,20 @@ def text_blocks(data: Column, passage: int, gram: int) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         columns, offsets = [], [0]
         for text in texts:
-            grams, whole, _, _ = blocks(text.as_py(), passage, gram)
+            grams, whole, _, _ = blocks(searched(text.as_py(), words), passage, gram)
             _, first, places = np.unique(whole, return_index=True, return_counts=True)
             columns.append((grams[first], whole[first], places))
             offsets.append(offsets[-1] + len(first))
         flat = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*columns)] or [pa.array([], pa.int64())] * 3
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(flat, names))
 
-    return find(data)
+    return find(text)
 
 
 EDGES = "text_id binary, gram long, first long, alone boolean, content binary"
 
 
-def edge_blocks(texts: DataFrame, passage: int, gram: int) -> DataFrame:
+def edge_blocks(texts: DataFrame, passage: int, gram: int, words: bool) -> DataFrame:
     """The content of the blocks that ``compare`` names, from the texts that hold them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +198,7 @@ def edge_blocks(texts: DataFrame, passage: int, gram: int) -> DataFrame:
                 if text_id == before:  # joined rows come sorted, and one of equal texts is enough
                     continue
                 before = text_id
-                data = row["text"].as_py().encode()
+                data = searched(row["text"].as_py(), words)
                 wanted = {x["block"]: x["alone"] for x in compare.as_py()}
                 grams, whole, first, end = blocks(data, passage, gram)
                 _, once = np.unique(whole, return_index=True)
@@ -249,22 +278,27 @@ def repeated_passages(
     gram: int = GRAM_BYTES,
     in_memory: int = BLOCKS_IN_MEMORY,
     whole_characters: bool = False,
+    words: bool = False,
 ) -> DataFrame:
     """Find the byte ranges of each text that lie in a passage found elsewhere too.
 
     Returns one row per row of ``docs``: ``row`` (its columns, so that no name can clash),
     ``repeated`` (the ranges) and ``rest`` (the bytes outside them, null where there are none to
     remove).  ``whole_characters`` keeps halved characters out of ``rest``, so that it is text.
+    With ``words``, ``passage`` and ``gram`` count words, and what stands between words may differ.
 
     A place elsewhere may be in the same text, and may overlap.  Texts are compared as UTF-8; a
     null text is empty.  Rows with equal texts count as different places, whatever their ids.
     """
+    least = passage  # bytes of a text that can hold a passage
+    if words:
+        passage, gram = passage * CODE_BYTES, gram * CODE_BYTES
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     text_id = F.coalesce(F.unhex(F.md5(data)), F.lit(b"")).alias("text_id")  # never null, so that joins add no filter
     texts = docs.select(F.struct(*docs.columns).alias("row"), text_id)
 
     # First digit: grams with one place in the corpus are finished.
-    placed = docs.where(F.length(data) >= passage).select(text_id, F.inline(text_blocks(data, passage, gram)))
+    placed = docs.where(F.length(data) >= least).select(text_id, F.inline(text_blocks(F.col("text"), passage, gram, words)))
     grams = placed.groupBy("gram").agg(F.sum("places").alias("n"), F.min("block").alias("least"), F.max("block").alias("most"))
     shared = grams.where("n > 1").select("gram", (F.col("least") != F.col("most")).alias("differs"))
     rest = checkpointed(placed.join(shared, "gram"))
@@ -286,7 +320,7 @@ def repeated_passages(
     # Last digits: windows of the blocks that differ.
     def edges(column: str) -> DataFrame:
         named = told.where(F.size(column) > 0).select("text_id", F.col(column).alias("compare"))
-        return edge_blocks(texts.join(named, "text_id"), passage, gram)
+        return edge_blocks(texts.join(named, "text_id"), passage, gram, words)
 
     ranges = repeated_edges(edges("compare"), passage)
     if not kinds.where("many").isEmpty():
@@ -300,14 +334,14 @@ def repeated_passages(
         for text, known_blocks, edge_ranges in zip(texts, repeated, more):
             known_blocks, edge_ranges = known_blocks.as_py() or [], edge_ranges.as_py() or []
             starts, ends = (np.array([r[k] for r in edge_ranges], np.int64) for k in ("start", "end"))
-            data = (text.as_py() or "").encode() if known_blocks or edge_ranges else b""
+            text = (text.as_py() or "") if known_blocks or edge_ranges else ""
             if known_blocks:
-                _, whole, first, end = blocks(data, passage, gram)
+                _, whole, first, end = blocks(searched(text, words), passage, gram)
                 hit = np.isin(whole, known_blocks)
                 starts, ends = np.concatenate([starts, first[hit]]), np.concatenate([ends, end[hit]])
-            ranges = union(starts, ends)
+            ranges = places_of_words(text, union(starts, ends)) if words else union(starts, ends)
             found.append([{"start": a, "end": b} for a, b in ranges])
-            rest.append(without(data, ranges, whole_characters) if ranges else None)
+            rest.append(without(text.encode(), ranges, whole_characters) if ranges else None)
         return pa.StructArray.from_arrays([pa.array(found, ARROW_RANGES), pa.array(rest, pa.binary())], FOUND.names)
 
     # Texts meet Python once here: a second function would need a worker of its own in each task.
@@ -316,9 +350,9 @@ def repeated_passages(
     )
 
 
-def cut_repeated(docs: DataFrame, passage: int = PASSAGE_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
+def cut_repeated(docs: DataFrame, passage: int = PASSAGE_BYTES, gram: int = GRAM_BYTES, words: bool = False) -> DataFrame:
     """``docs`` with every repeated passage cut out of ``text``; all columns stay, a null text too."""
-    found = repeated_passages(docs, passage, gram, whole_characters=True)
+    found = repeated_passages(docs, passage, gram, whole_characters=True, words=words)
     text = F.coalesce(F.col("rest").cast("string"), F.col("row.text")).alias("text")
     return found.select(*(text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
 

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from tarmac.llm.repeats import cut_repeated, passages_removed, repeated_passages, without
+from corpus_pipeline import repeated_text
+from tarmac.llm.repeats import WORD, cut_repeated, passages_removed, repeated_passages, without
 
 
 def plain(texts, passage):
@@ -45,6 +46,30 @@ def test_ranges_equal_brute_force(spark, seed, in_memory):
         assert rows[i].rest == (rest if expected else None)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_ranges_of_words_equal_brute_force(spark, seed):
+    texts = [t and t.replace("a", " ").replace("e", ", ") for t in made_up(seed)]
+    words = [list(WORD.finditer(t or "")) for t in texts]
+    runs = lambda w: [tuple(m[0] for m in w[i : i + 12]) for i in range(len(w) - 11)]
+    often = Counter(run for w in words for run in runs(w))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.row["doc_id"]: r for r in repeated_passages(docs, passage=12, gram=4, words=True).collect()}
+    for i, (text, w) in enumerate(zip(texts, words)):
+        covered = {k for at, run in enumerate(runs(w)) if often[run] > 1 for k in range(at, at + 12)}
+        first = [k for k in sorted(covered) if k - 1 not in covered]
+        last = [k for k in sorted(covered) if k + 1 not in covered]
+        size = lambda end: len(text[:end].encode())
+        assert [tuple(x) for x in rows[i].repeated] == [(size(w[a].start()), size(w[b].end())) for a, b in zip(first, last)]
+
+
+def test_short_words_make_a_passage(spark):
+    passage = lambda n: " ".join(f"{chr(97 + n % 7)}{i}" for i in range(n))
+    texts = [f"one {passage(51)}. two", f"three, {passage(51)}; four", f"five {passage(50)} six", f"seven {passage(50)} eight"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = [r.text for r in repeated_text(spark, docs, "").orderBy("doc_id").collect()]
+    assert cut == ["one . two", "three, ; four", *texts[2:]]
+
+
 def test_cut_text(spark):
     passage = "".join(random.Random(5).choice("abcdefgh ") for _ in range(60))
     rows = [(1, f"né {passage} ßend", "a"), (2, f"{passage}", "b"), (3, None, None)]
