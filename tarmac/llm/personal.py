@@ -28,7 +28,20 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What follows the check digits, by country: exactly the rest of the number, whatever stands after it.
+IBAN_REST = {
+    country: re.compile(rf"(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for length, countries in IBAN_COUNTRIES.items() for country in countries.split()
+}
 SOCIAL_SECURITY = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -70,6 +83,15 @@ def addresses(text: str) -> Iterator[tuple[int, int]]:
             start += length + 1
 
 
+def bank_accounts(text: str) -> Iterator[tuple[int, int]]:
+    free = 0  # where the next number can begin at the earliest
+    for match in IBAN_START.finditer(text):
+        rest = match.start() >= free and match[1] in IBAN_REST and IBAN_REST[match[1]].match(text, match.end())
+        if rest and mod_97((match[0] + rest[0]).replace(" ", "")):
+            free = rest.end()
+            yield match.start(), free
+
+
 def matches(pattern: re.Pattern, valid: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text) if valid(m[0]))
 
@@ -96,7 +118,7 @@ KINDS = {
     "ip": Kind(addresses, 0.6, near("ip", "host", "server", "address", "login")),
     "card": Kind(matches(CARD, card_number), 0.8, near("card", "visa", "credit", "debit", "payment")),
     "phone": Kind(matches(PHONE, lambda s: 8 <= len(NOT_DIGITS.sub("", s)) <= 15), 0.7, near("phone", "tel", "call", "mobile", "fax")),
-    "iban": Kind(matches(IBAN, lambda s: mod_97(s.replace(" ", ""))), 0.8, near("iban", "account", "bank", "transfer")),
+    "iban": Kind(bank_accounts, 0.8, near("iban", "account", "bank", "transfer")),
     "ssn": Kind(matches(SOCIAL_SECURITY, lambda s: s[:3] not in ("000", "666") and s[0] != "9"), 0.4, near("ssn", "social security")),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")

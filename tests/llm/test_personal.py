@@ -45,6 +45,14 @@ def test_checksums_and_context():
     assert told > plain
 
 
+def test_bank_accounts_end_where_their_country_says():
+    # Public example numbers, not anybody's.
+    assert mask("DE89370400440532013000 BIC COBADEFFXXX") == "[IBAN] BIC COBADEFFXXX"
+    assert mask("DE89 3704 0044 0532 0130 00 EUR 50") == "[IBAN] EUR 50"
+    assert mask("REF AB12 GB82 WEST 1234 5698 7654 32 DE89370400440532013000") == "REF AB12 [IBAN] [IBAN]"
+    assert mask("DE89370400440532013000X") == "DE89370400440532013000X"
+
+
 def test_masks():
     assert mask("écrire à a.b@c.de, +1 (017) 555-7713.") == "écrire à [EMAIL], [PHONE]."
 
