@@ -67,7 +67,8 @@ def format_chat(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``uses`` and JSON ``arguments``, and results (role ``result``) the call_id they answer.
     ``tools`` maps each ``tool`` to ``parameters``, their types by name.  A call takes its result
     into its own row.  Of repeated identifiers the first call and result in the order of turn and
-    content count; the others, and results without a call, keep a row with that status.  Nothing
+    content count; the others, those without an identifier, and results without a call keep a row
+    with their turn and content, and that status.  Nothing
     is gathered per conversation, so one of any length is written by many tasks.
     """
     plain = messages.where("role is null or role not in ('call', 'result')").select(
@@ -78,9 +79,11 @@ def format_chat(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     def first(role: str, *columns: str) -> tuple[DataFrame, DataFrame]:
         rows = messages.where((F.col("role") == role) & F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
-        content = F.struct("turn", *columns)
-        best = rows.groupBy(*key).agg(F.min(content).alias("m"), F.count("*").alias("n"))
-        return best.select(*key, "m.*"), best.where("n > 1").select(*key, F.explode(F.sequence(F.lit(2), F.col("n"))).alias("copy"))
+        copies = rows.groupBy(*key, F.struct("turn", *columns).alias("m")).agg(F.count("*").alias("n"))
+        best = copies.groupBy(*key).agg(F.min("m").alias("best"), F.sum("n").alias("total"))
+        others = F.col("n") - F.col("m").eqNullSafe(F.col("best")).cast("int")
+        more = copies.join(best.where("total > 1"), key).select(*key, "m.*", F.explode(F.array_repeat(F.lit(0), others.cast("int"))).alias("copy"))
+        return best.select(*key, "best.*"), more.drop("copy")
 
     calls, more_calls = first("call", "tool", "uses", "arguments")
     results, more_results = first("result", "text")
@@ -99,10 +102,13 @@ def format_chat(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.substring(F.to_json(F.struct(F.col("call_id").alias("id"), "result", F.lit("tool").alias("role"), "tool")), 2, 1 << 30),
     )
     rows = linked.select("conv_id", F.coalesce("turn", "answered").alias("turn"), (F.coalesce("level", F.lit(0)) + 1).alias("level"), "call_id", status.alias("status"), body.alias("json"))
-    repeats = more_calls.unionByName(more_results).select(
-        "conv_id", F.lit(None).cast("int").alias("turn"), F.lit(None).cast("long").alias("level"), "call_id", F.lit("repeated identifier").alias("status"), F.lit(None).cast("string").alias("json")
-    )
-    unnamed = messages.where("role in ('call', 'result') and (conv_id is null or call_id is null)").select(
-        "conv_id", "turn", F.lit(None).cast("long").alias("level"), "call_id", F.lit("no identifier").alias("status"), F.lit(None).cast("string").alias("json")
-    )
-    return plain.unionByName(rows).unionByName(repeats).unionByName(unnamed)
+    nothing = F.lit(None).cast("string")
+
+    def unlinked(rows: DataFrame, role: str, status: str) -> DataFrame:
+        content = {"result": nothing} if role == "call" else {"result": F.col("text"), "tool": nothing, "arguments": nothing}
+        return rows.withColumns(content).select("conv_id", "turn", F.lit(None).cast("long").alias("level"), "call_id", F.lit(status).alias("status"), body.alias("json"))
+
+    for role, more in (("call", more_calls), ("result", more_results)):
+        unnamed = messages.where((F.col("role") == role) & (F.col("conv_id").isNull() | F.col("call_id").isNull()))
+        rows = rows.unionByName(unlinked(more, role, "repeated identifier")).unionByName(unlinked(unnamed, role, "no identifier"))
+    return plain.unionByName(rows)

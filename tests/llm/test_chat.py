@@ -29,9 +29,33 @@ def test_linking(spark):
         "a": ("linked", 1), "b": ("invalid arguments", 2), "c": ("no result", 3), "z": ("result without call", 1),
         "p": ("circular", 1), "q": ("circular", 1), "n": ("unknown tool", 1),
     }
-    json = {r.call_id: r.json for r in got if r.json}
+    json = {r.call_id: r.json for r in got if r.status != "repeated identifier"}
     assert json["a"] == '{"arguments":{"x":1,"y":2.5},"id":"a","result":"3.5","role":"tool","tool":"add"}'
     assert '{"content":"say \\"hi\\"","role":"user"}' in [r.json for r in got]
-    assert sorted(r.status for r in got if r.json is None) == ["no identifier", "repeated identifier"]
+    assert sorted(r.status for r in got if r.level is None) == ["no identifier", "repeated identifier"]
     assert len(got) == len(rows) - 1  # one result is in its call's row
     assert format_chat(messages.limit(0), tools).count() == 0
+
+
+def test_repeated_and_unnamed_rows_keep_their_content(spark):
+    # Chat turns made up for the test.
+    rows = [
+        (1, 1, "call", None, "call_1", "add", None, '{"x": 1}'),
+        (1, 2, "result", "one", "call_1", None, None, None),
+        (1, 3, "call", None, "call_1", "add", None, '{"y": 3, "x": 2}'),
+        (1, 3, "call", None, "call_1", "add", None, '{"y": 3, "x": 2}'),
+        (1, 4, "result", "two", "call_1", None, None, None),
+        (1, 5, "call", None, None, "add", None, '{"x": 5}'),
+        (1, 6, "result", "six", None, None, None, None),
+    ]
+    tools = spark.createDataFrame([("add", {"x": "integer"})], "tool string, parameters map<string,string>")
+    got = format_chat(spark.createDataFrame(rows, COLUMNS), tools).collect()
+    again = '{"arguments":{"x":2,"y":3},"id":"call_1","role":"tool","tool":"add"}'
+    assert sorted((r.turn, r.status, r.json) for r in got) == [
+        (1, "linked", '{"arguments":{"x":1},"id":"call_1","result":"one","role":"tool","tool":"add"}'),
+        (3, "repeated identifier", again),
+        (3, "repeated identifier", again),
+        (4, "repeated identifier", '{"arguments":null,"id":"call_1","result":"two","role":"tool"}'),
+        (5, "no identifier", '{"arguments":{"x":5},"role":"tool","tool":"add"}'),
+        (6, "no identifier", '{"arguments":null,"result":"six","role":"tool"}'),
+    ]
