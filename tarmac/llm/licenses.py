@@ -1,10 +1,10 @@
 """Find licences in texts by the relative places of their rarest words.
 
 Each licence notice is indexed by its words of highest inverse document frequency among all
-notices, with their positions.  Where a text holds the rarest one, the others are looked up at
-their distances from it; the share of their weight that is there scores the place.  A licence is
+notices, with their positions.  Each of them that a text holds proposes a place where the notice
+may begin; the share of the words' weight that is where it belongs scores the place.  A licence is
 reported if enough is in place and its mandatory phrase stands in the text.  Texts without any
-such word, by far the most, are finished after one search for them.
+such phrase, by far the most, are finished after one search for them.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tarmac.llm.common import ids_and_texts, let, read_corpus
 #: Words of lower-cased texts, and the same on texts as they are.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Indexed words of a notice, and the share of their weight that must be in place.
 RARE_WORDS = 5
 LEAST_SCORE = 0.6
@@ -78,23 +79,24 @@ def notice_scores(words: Column) -> Column:
     text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
     scores = []
     for notice, rare in zip(NOTICES, rare_words(NOTICES)):
-        (first, place, weight), others = rare[0], rare[1:]
-        total = sum(w for _, _, w in rare)
+        total = sum(weight for _, _, weight in rare)
 
-        def score(word: Column, i: Column) -> Column:
-            there = F.lit(weight)
-            for other, at, value in others:
-                there += F.when(F.get(words, i + (at - place)) == other, value).otherwise(0.0)
-            return F.when(word == first, there / total).otherwise(0.0)
+        def begin(word: Column, i: Column) -> Column:
+            return reduce(lambda found, x: found.when(word == x[0], i - x[1]), rare, F.when(F.lit(False), i))
 
-        best = F.when(text.contains(f" {notice.phrase} "), F.array_max(F.transform(words, score))).otherwise(0.0)
+        def score(start: Column) -> Column:
+            there = (F.when(F.get(words, start + at) == word, weight).otherwise(0.0) for word, at, weight in rare)
+            return reduce(Column.__add__, there) / total
+
+        begins = F.array_distinct(F.filter(F.transform(words, begin), lambda x: x.isNotNull()))
+        best = F.when(text.contains(f" {notice.phrase} "), F.coalesce(F.array_max(F.transform(begins, score)), F.lit(0.0))).otherwise(0.0)
         scores.append(F.struct(F.lit(notice.label).alias("label"), best.alias("score")))
     return F.array(*scores)
 
 
 def licences(text: Column) -> Column:
-    """Struct of ``places`` (phrases found) and ``notices`` (notices in place) of a text; null if it has no licence word."""
-    marks = sorted({rare[0][0] for rare in rare_words(NOTICES)} | {p.split()[-1] for p in PHRASES})
+    """Struct of ``places`` (phrases found) and ``notices`` (notices in place) of a text; null if it has no licence phrase."""
+    marks = [BETWEEN_WORDS.join(phrase.split()) for phrase in sorted({n.phrase for n in NOTICES} | set(PHRASES))]
     lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     found = let(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), lambda words: F.struct(
         phrase_places(words).alias("places"),

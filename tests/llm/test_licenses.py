@@ -2,7 +2,9 @@
 
 import re
 
-from tarmac.llm.licenses import license_scan
+from pyspark.sql import functions as F
+
+from tarmac.llm.licenses import NOTICES, licences, license_scan, rare_words
 
 #: Made up for the test.
 TEXTS = [
@@ -20,6 +22,15 @@ def plain(text):
     return len(w), len(at), starts[0], starts[-1], ",".join(sorted({x for _, x in at}))
 
 
+def test_any_word_of_a_notice_may_be_changed(spark):
+    notice = next(n for n in NOTICES if n.label == "mit")
+    for word, _, _ in rare_words(NOTICES)[NOTICES.index(notice)]:
+        if word not in notice.phrase.split():
+            text = "see below: " + notice.text.replace(word, "other")
+            found = spark.createDataFrame([(text,)], "text string").select(licences(F.col("text")).alias("found")).first().found
+            assert [n.label for n in found.notices] == ["mit"], word
+
+
 def test_licences(spark, tmp_path):
     spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     rows = {r.doc_id: r for r in license_scan(spark, str(tmp_path)).collect()}
