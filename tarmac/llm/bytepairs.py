@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from base64 import b64decode
 from bisect import bisect_left
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +27,12 @@ from tarmac.llm.common import ids_and_texts, read_corpus
 
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The same split for texts of ASCII characters alone, which the plain ``re`` module finds faster.
-ASCII_SPLIT = re.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII
+WIDE_SPLIT = regex.compile(SPLIT_PATTERN)
+#: The same split for texts of Latin-1 characters alone, which the plain ``re`` module finds faster.
+SPACES, LETTERS, DIGITS = r"\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
+LATIN_SPLIT = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
+    rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
 #: Entries of a worker's memory of pieces, prefixes or token pairs; beyond it the memory starts afresh.
 MEMORY = 500_000
@@ -37,6 +42,15 @@ WORD_BYTES = 100
 _vocabularies: dict[str, Vocabulary] = {}
 
 
+def is_latin(text: str) -> bool:
+    """Whether a text has only characters of Latin-1."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class Vocabulary:
     """Tokens of a rank file, with the encoding of single pieces."""
 
@@ -45,10 +59,10 @@ class Vocabulary:
             self.ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        self.split = regex.compile(SPLIT_PATTERN)
+        self.in_order = pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.binary())
         self._merged = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         self._apart: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._pieces: dict[str, bytes] = {}
         self._last: dict[bytes, int] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
@@ -91,27 +105,27 @@ class Vocabulary:
             self._last[prefix] = token
         return token
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def encode_piece(self, piece: bytes) -> list[int]:
         if len(piece) > WORD_BYTES:
-            return tuple(self.walk_back(self.last_tokens(piece)))
+            return self.walk_back(self.last_tokens(piece))
         ids = []
         while piece:
             ids.append(self.last_token(piece))
             piece = piece[: -len(self.tokens[ids[-1]])]
-        return tuple(ids[::-1])
+        return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text, without special tokens."""
-        pieces = (ASCII_SPLIT if text.isascii() else self.split).findall(text)
+    def encode_packed(self, text: str) -> bytes:
+        """Token ids of a text, without special tokens, as 32-bit numbers one after the other."""
+        pieces = (LATIN_SPLIT if is_latin(text) else WIDE_SPLIT).findall(text)
         for memory in (self._pieces, self._last):
             if len(memory) > MEMORY:
                 memory.clear()
         for piece in set(pieces).difference(self._pieces):
-            self._pieces[piece] = self.encode_piece(piece.encode())
-        return list(chain.from_iterable(map(self._pieces.__getitem__, pieces)))
+            self._pieces[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
+        return b"".join(map(self._pieces.__getitem__, pieces))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def encode(self, text: str) -> list[int]:
+        return array("i", self.encode_packed(text)).tolist()
 
 
 class EncodedText:
@@ -136,7 +150,7 @@ class EncodedText:
         # A split depends on the piece itself and at most two characters behind it.
         first = bisect_left(self.ends, start - 1)
         ends, last, rest = [], [], len(self.ends)
-        for match in self.vocabulary.split.finditer(text, self.ends[first - 1] if first else 0):
+        for match in WIDE_SPLIT.finditer(text, self.ends[first - 1] if first else 0):
             if match.start() >= start + len(new):
                 old = bisect_left(self.ends, match.start() - grown)
                 if old < len(self.ends) and self.ends[old] == match.start() - grown:
@@ -167,7 +181,9 @@ def encoded(text: Column, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = vocabulary(ranks_path)
-        return pa.array((own.encode(t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+        packed = [own.encode_packed(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     return encode(text)
 
@@ -177,8 +193,10 @@ def decoded(ids: Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        own = vocabulary(ranks_path)
-        return pa.array((own.decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in lists), pa.binary())
+        lists = pc.fill_null(lists, pa.scalar([], lists.type))
+        ends = np.cumsum([0, *pc.list_value_length(lists).to_pylist()])
+        tokens = vocabulary(ranks_path).in_order.take(lists.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), pa.scalar(b""))
 
     return decode(ids)
 

@@ -14,21 +14,13 @@ from itertools import accumulate
 from unicodedata import category
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.bytepairs import SPLIT_PATTERN
+from tarmac.llm.bytepairs import LATIN_SPLIT, WIDE_SPLIT, is_latin
 from tarmac.llm.common import ids_and_texts, read_corpus
 
-#: The split pattern's classes for texts of Latin-1 characters, for which the plain ``re`` module is faster.
-SPACES, LETTERS, DIGITS = r"\t-\r \x85\xa0", "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾"
-LATIN_SPLIT = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
-    rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
-)
-WIDE_SPLIT = regex.compile(SPLIT_PATTERN)
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 #: Entries of a worker's memory of words, prefixes or token pairs; beyond it the memory starts afresh.
 MEMORY = 500_000
@@ -111,13 +103,11 @@ class TokenCounter:
         return self.split(text)
 
     def split(self, text: str) -> list[str]:
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            if any(category(c) == "Cn" for c in set(text)):  # newer than some Unicode tables: only the library's own count
-                return [text[start:end] for _, (start, end) in self.pre_tokenizer.pre_tokenize_str(text)]
-            return WIDE_SPLIT.findall(text)
-        return LATIN_SPLIT.findall(text)
+        if is_latin(text):
+            return LATIN_SPLIT.findall(text)
+        if any(category(c) == "Cn" for c in set(text)):  # newer than some Unicode tables: only the library's own count
+            return [text[start:end] for _, (start, end) in self.pre_tokenizer.pre_tokenize_str(text)]
+        return WIDE_SPLIT.findall(text)
 
     def count(self, text: str) -> int:
         """Number of tokens of a whole text."""

@@ -49,10 +49,10 @@ def test_random_texts_and_edits(seed, ranks, library):
     assert edited.ids() == library.encode_ordinary(text + "ing the'll") and edited.text == text + "ing the'll"
 
 
-def test_ascii_texts(ranks, library):
+def test_latin_texts(ranks, library):
     rng = random.Random(7)
-    for _ in range(3000):
-        text = "".join(rng.choice([*map(chr, range(128)), " ", " ", "'s", "'ll"]) for _ in range(rng.randint(0, 15)))
+    for _ in range(5000):
+        text = "".join(rng.choice([*map(chr, range(256)), " ", " ", "'s", "'ll"]) for _ in range(rng.randint(0, 15)))
         assert vocabulary(ranks).encode(text) == library.encode_ordinary(text)
 
 
