@@ -39,9 +39,20 @@ def levels(calls: DataFrame) -> DataFrame:
     return chains.select(*key, F.when(F.col("up").isNull(), F.col("level")).alias("level"))
 
 
-def argument_types(arguments: Column) -> Column:
-    """Map from the names in a JSON object to the types of their values; null if it is none."""
-    values = F.from_json(arguments, "map<string,variant>", {"mode": "PERMISSIVE"})
+def json_object(text: Column) -> Column:
+    """Map from the names in a JSON object to their values; null unless the whole text is one, with each name once.
+
+    Spark reads JSON up to the end of the first value.  So the text is read as a part of an object
+    that ends with a mark of its own, which is missing if the text ends it earlier.
+    """
+    mark = F.md5(text)
+    framed = F.try_parse_json(F.concat(F.lit('{"text":'), text, F.lit(',"'), mark, F.lit('":0}'))).try_cast("map<string,variant>")
+    whole = (F.cardinality(framed) == 2) & F.map_contains_key(framed, mark)
+    return F.when(whole, F.element_at(framed, "text").try_cast("map<string,variant>"))
+
+
+def argument_types(values: Column) -> Column:
+    """Map from the names of some arguments to the types of their values."""
     kind = lambda value: F.regexp_extract(F.schema_of_variant(value), r"^\w+", 0)
     named = F.create_map(*(F.lit(x) for pair in JSON_TYPES.items() for x in pair))
     return F.transform_values(values, lambda _, value: F.get(F.array(F.element_at(named, kind(value))), F.lit(0)))
@@ -54,9 +65,8 @@ def fits(types: Column, parameters: Column) -> Column:
     return F.coalesce(each & (F.cardinality(types) == F.cardinality(parameters)), F.lit(False))
 
 
-def canonical(arguments: Column) -> Column:
-    """A JSON object with its names in order and without white space; null if it is none."""
-    values = F.from_json(arguments, "map<string,variant>", {"mode": "PERMISSIVE"})
+def canonical(values: Column) -> Column:
+    """A JSON object with its names in order and without white space; null for null."""
     return F.to_json(F.map_from_arrays(F.array_sort(F.map_keys(values)), F.transform(F.array_sort(F.map_keys(values)), lambda k: F.element_at(values, k))))
 
 
@@ -70,6 +80,9 @@ def format_chat(messages: DataFrame, tools: DataFrame) -> DataFrame:
     content count; the others, those without an identifier, and results without a call keep a row
     with their turn and content, and that status.  Nothing
     is gathered per conversation, so one of any length is written by many tasks.
+
+    Arguments that are not one JSON object, or that name a value twice, are invalid, and null in
+    the message.
     """
     plain = messages.where("role is null or role not in ('call', 'result')").select(
         "conv_id", "turn", F.lit(0).cast("long").alias("level"), F.lit(None).cast("string").alias("call_id"), F.lit("message").alias("status"),
@@ -88,17 +101,17 @@ def format_chat(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls, more_calls = first("call", "tool", "uses", "arguments")
     results, more_results = first("result", "text")
     answers = results.select(*key, F.col("turn").alias("answered"), F.col("text").alias("result"))
-    linked = calls.join(answers, key, "full").join(levels(calls), key, "left").join(F.broadcast(tools), "tool", "left")
+    linked = calls.join(answers, key, "full").join(levels(calls), key, "left").join(tools, "tool", "left")
     status = (
         F.when(F.col("turn").isNull(), "result without call")
         .when(F.col("parameters").isNull(), "unknown tool")
-        .when(~fits(argument_types(F.col("arguments")), F.col("parameters")), "invalid arguments")
+        .when(~fits(argument_types(json_object(F.col("arguments"))), F.col("parameters")), "invalid arguments")
         .when(F.col("level").isNull(), "circular")
         .when(F.col("answered").isNull(), "no result")
         .otherwise("linked")
     )
     body = F.concat(
-        F.lit('{"arguments":'), F.coalesce(canonical(F.col("arguments")), F.lit("null")), F.lit(","),
+        F.lit('{"arguments":'), F.coalesce(canonical(json_object(F.col("arguments"))), F.lit("null")), F.lit(","),
         F.substring(F.to_json(F.struct(F.col("call_id").alias("id"), "result", F.lit("tool").alias("role"), "tool")), 2, 1 << 30),
     )
     rows = linked.select("conv_id", F.coalesce("turn", "answered").alias("turn"), (F.coalesce("level", F.lit(0)) + 1).alias("level"), "call_id", status.alias("status"), body.alias("json"))

@@ -59,3 +59,15 @@ def test_repeated_and_unnamed_rows_keep_their_content(spark):
         (5, "no identifier", '{"arguments":{"x":5},"role":"tool","tool":"add"}'),
         (6, "no identifier", '{"arguments":null,"result":"six","role":"tool"}'),
     ]
+
+
+def test_malformed_arguments_are_invalid(spark):
+    # Tool calls made up for the test, with text that is no single JSON object.
+    arguments = {
+        "good": ' {"x": 1} ', "twice": '{"x":1,"x":2}', "more": '{"x":1} trailing', "closed": '{"x":1}} trailing', "two": '{"x":1},"y":{"x":1}',
+        "list": '[{"x":1}]', "text": '"x"', "none": None, "empty": "", "open": '{"x":1', "long": '{"x":1,"y":"' + "a" * 200_000 + '"}',
+    }
+    calls = spark.createDataFrame([(1, 1, "call", None, name, "add", None, text) for name, text in arguments.items()], COLUMNS)
+    tools = spark.createDataFrame([("add", {"x": "integer"})], "tool string, parameters map<string,string>")
+    got = {r.call_id: (r.status, '"arguments":{"x":1}' in r.json) for r in format_chat(calls, tools).collect()}
+    assert got == {name: ("invalid arguments", False) for name in arguments} | {"good": ("no result", True)}
