@@ -58,7 +58,7 @@ def version_key(raw: DataFrame) -> Column:
     )
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, versions: str | None = None) -> DataFrame:
     """One row per ``record_id``: its latest delivered version.
 
     Versions are ordered by ``ingested_at`` (latest first); between versions
@@ -67,18 +67,17 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     and streaming loads all use this one order, so they keep the same version
     of every record.
 
-    The pick is a ``min_by`` aggregation on ``version_key``, not a window: it
-    is combined within each task before the shuffle on ``record_id``, so a
+    The pick is the least ``version_key``, which holds all values of its row, not a
+    window: it is combined within each task before the shuffle on ``record_id``, so a
     record re-sent many times (even one holding a large share of the feed)
-    reaches the shuffle as at most one row per task.
+    reaches the shuffle as at most one row per task.  ``versions`` names a further
+    column with the number of delivered rows of the record.
     """
-    others = [c for c in raw.columns if c != "record_id"]
-    return (
-        raw.groupBy("record_id")
-        .agg(F.min_by(F.struct(*others), version_key(raw)).alias("_v"))
-        .select("record_id", *[F.col(f"_v.{c}").alias(c) for c in others])
-        .select(*raw.columns)
-    )
+    latest = raw.groupBy("record_id").agg(F.min(version_key(raw)).alias("_key"), F.count("*").alias("_rows"))
+    values = {c: F.col(f"_key.{c}.value") for c in TIE_BREAK_COLUMNS}
+    values |= {"record_id": F.col("record_id"), "ingested_at": F.timestamp_micros(-F.col("_key.minus_time"))}
+    counted = [F.col("_rows").alias(versions)] if versions else []
+    return latest.select(*[values[c].alias(c) for c in raw.columns], *counted)
 
 
 def quarantine_rule(df: DataFrame) -> Column:

@@ -42,14 +42,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tarmac-work-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that holds the checkpoint folders of all applications, for what outlives one of them."""
+    own = checkpoint_root(spark).removeprefix("file:").rstrip("/")
+    return os.path.dirname(own)  # Spark gives each application a folder below the configured one
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:") :]
+    root = checkpoint_root(spark).removeprefix("file:")
     return os.path.join(root, "tarmac", job, uuid.uuid4().hex[:12])
