@@ -3,9 +3,9 @@
 Every metric starts from a per-(model, score) histogram of positives and
 negatives: a hash aggregation whose output is bounded by the number of
 distinct scores, not by the log size.  Rank statistics (AUC, ROC points)
-are cumulative sums over that histogram, ordered by score within each model.
-The binned AUC goes one step further and fixes the number of bins, so its
-window never holds more than ``bins`` rows per model.
+are running sums over that histogram.  A model in production gives about as many
+distinct scores as it scores rows, so no task sums a whole model: sums run within
+narrow score ranges, and each range starts from the total of those before it.
 """
 
 from __future__ import annotations
@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
+#: Ranges of scores per unit in which running sums are taken on their own.
+SCORE_RANGES = 4096
 
 
 def labelled(log: DataFrame) -> DataFrame:
     return log.filter(F.col("label").isNotNull())
 
 
-def score_histogram(log: DataFrame, score=None) -> DataFrame:
-    """(model_name, score, pos, neg) over labelled rows."""
+def score_histogram(log: DataFrame, score=None, keys: list[str] = ["model_name"]) -> DataFrame:
+    """(keys, score, pos, neg) over labelled rows."""
     s = F.col("score") if score is None else score
     return (
         labelled(log)
-        .groupBy("model_name", s.alias("score"))
+        .groupBy(*keys, s.alias("score"))
         .agg(
             F.count(F.when(F.col("label") == 1, F.lit(1))).alias("pos"),
             F.count(F.when(F.col("label") == 0, F.lit(1))).alias("neg"),
@@ -33,14 +35,29 @@ def score_histogram(log: DataFrame, score=None) -> DataFrame:
     )
 
 
-def auc_from_histogram(hist: DataFrame) -> DataFrame:
-    """AUC = P(score_pos > score_neg) + 1/2 P(tie), from a per-score histogram."""
-    below = Window.partitionBy("model_name").orderBy("score").rowsBetween(
-        Window.unboundedPreceding, -1
+def sums_before(hist: DataFrame, keys: list[str], descending: bool = False) -> DataFrame:
+    """The histogram with ``pos_before`` and ``neg_before``: sums over all lower (or higher) scores."""
+    order = F.desc if descending else F.asc
+    ranged = hist.withColumn("score_range", F.floor(F.col("score") * SCORE_RANGES))
+
+    def before(column: str, per: list[str], by: str):
+        rows = Window.partitionBy(*per).orderBy(order(by)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(rows), F.lit(0))
+
+    per_range = ranged.groupBy(*keys, "score_range").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    starts = per_range.select(
+        *keys, "score_range", *[before(c, keys, "score_range").alias(f"{c}_start") for c in ("pos", "neg")]
     )
-    with_below = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    wins = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
-    totals = with_below.groupBy("model_name").agg(
+    within = [before(c, [*keys, "score_range"], "score").alias(f"{c}_within") for c in ("pos", "neg")]
+    return ranged.select("*", *within).join(starts, [*keys, "score_range"]).select(
+        *hist.columns, *[(F.col(f"{c}_start") + F.col(f"{c}_within")).alias(f"{c}_before") for c in ("pos", "neg")]
+    )
+
+
+def auc_from_histogram(hist: DataFrame, keys: list[str] = ["model_name"]) -> DataFrame:
+    """AUC = P(score_pos > score_neg) + 1/2 P(tie), from a per-score histogram."""
+    wins = F.col("pos").cast("double") * (F.col("neg_before") + 0.5 * F.col("neg"))
+    totals = sums_before(hist, keys).groupBy(*keys).agg(
         F.sum("pos").cast("long").alias("n_pos"),
         F.sum("neg").cast("long").alias("n_neg"),
         F.sum(wins).alias("_wins"),
@@ -49,7 +66,7 @@ def auc_from_histogram(hist: DataFrame) -> DataFrame:
         (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
         F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg")),
     )
-    return totals.select("model_name", "n_pos", "n_neg", auc.alias("auc"))
+    return totals.select(*keys, "n_pos", "n_neg", auc.alias("auc"))
 
 
 def roc_auc_by_model(log: DataFrame) -> DataFrame:
@@ -70,21 +87,16 @@ def binned_roc_auc(log: DataFrame, bins: int = 1000) -> DataFrame:
 def roc_curve_points(log: DataFrame) -> DataFrame:
     """(fpr, tpr) at every distinct score threshold per model, plus the (0, 0) start."""
     hist = score_histogram(log)
-    down = Window.partitionBy("model_name").orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    everything = Window.partitionBy("model_name")
-    cum = hist.select(
+    totals = hist.groupBy("model_name").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    cum = sums_before(hist, ["model_name"], descending=True).join(totals, "model_name").select(
         "model_name",
         F.col("score").alias("threshold"),
-        F.sum("pos").over(down).cast("long").alias("tp"),
-        F.sum("neg").over(down).cast("long").alias("fp"),
-        F.sum("pos").over(everything).alias("_p"),
-        F.sum("neg").over(everything).alias("_n"),
+        (F.col("pos_before") + F.col("pos")).alias("tp"),
+        (F.col("neg_before") + F.col("neg")).alias("fp"),
+        "_p",
+        "_n",
     )
-    start = hist.groupBy("model_name").agg(
-        F.sum("pos").alias("_p"), F.sum("neg").alias("_n")
-    ).select(
+    start = totals.select(
         "model_name",
         F.lit(None).cast("double").alias("threshold"),
         F.lit(0).cast("long").alias("tp"),

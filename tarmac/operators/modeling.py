@@ -279,12 +279,12 @@ def weighted_training_rows(train: DataFrame) -> DataFrame:
     return train.join(F.broadcast(weights), "label")
 
 
-def predictions(model: PipelineModel, rows: DataFrame, key: str = "flight_id") -> DataFrame:
-    """(key, probability of class 1, prediction at 0.5) for each row."""
+def predictions(model: PipelineModel, rows: DataFrame, key: str | list[str] = "flight_id") -> DataFrame:
+    """(key columns, probability of class 1, prediction at 0.5) for each row."""
     scored = model.transform(rows)
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(
-        key,
+        *([key] if isinstance(key, str) else key),
         p.alias("probability"),
         F.when(p >= 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
     )

@@ -27,7 +27,7 @@ from tarmac.operators import (
 )
 from tarmac.operators.fact import quarantine_counts_of
 from tarmac.plans import batch, models
-from tarmac.plans.fact_store import fact_tables, flights, loaded_dimensions, quarantine
+from tarmac.plans.fact_store import fact_tables, flights, load_counts, loaded_dimensions, quarantine
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS
 from tarmac.session import work_dir
 from tarmac.sources import csv_text
@@ -58,6 +58,11 @@ def load_flight_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FLIGHTS).parquet(paths["flights"])
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every raw row in the fact load: loaded, quarantined or superseded."""
+    return load_counts(spark, data_dir)
+
+
 def build_carrier_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_dimensions(spark, data_dir)[0]
 
@@ -454,6 +459,11 @@ def score_planned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a forest trained on the first year does in every later month, to see when it goes stale."""
+    return models.backtest(spark, data_dir, work_dir(spark, "backtest"))
+
+
 def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved forest in a fresh step and re-score the held-out rows.
 

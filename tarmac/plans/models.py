@@ -2,15 +2,15 @@
 
 Training is the expensive step (the forest has 300 trees), and several jobs
 use the same fitted models: evaluation, feature importances, batch and
-streaming scoring.  :func:`train_delay_models` therefore saves both fitted
-pipelines and their test predictions once per session and data folder; later
-jobs load the saved pipelines, exactly as a separate scoring job would.
+streaming scoring.  Both fitted pipelines and their test predictions are
+therefore kept in the shared folder, with a note of the data and settings they
+were trained on.  Later applications load them and train only when either has
+changed.
 """
 
 from __future__ import annotations
 
 import os
-import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation, modeling
 from tarmac.plans.fact_store import flights as load_flights
-from tarmac.session import work_dir
-
-_LOCK = threading.Lock()
-_TRAINED: dict[tuple, dict[str, str]] = {}
-_SPLITS: dict[tuple, str] = {}
+from tarmac.plans.published import kept
+from tarmac.sources.tables import table_path
 
 MODEL_NAMES = {"logistic_regression": "logistic", "random_forest": "forest"}
+TREES, SEED = 300, 42
+BACKTEST = (
+    "flight_year int, flight_month int, n_flights long, n_delayed long, mean_probability double, auc double"
+)
 
 
 def split_table(flights: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -41,27 +42,32 @@ def write_split(flights: DataFrame, out_dir: str, seed: int = 42) -> str:
     return split_path
 
 
-def split_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
-    """Folder of the split model table of ``data_dir`` in this session, written on first use.
+def split_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
+    """Folder of the split model table of ``data_dir``, written on first use.
 
     The split depends only on the fact and the seed, so reports on it (split
     sizes, class weights, scaling statistics) do not wait for model training,
     and training reuses the same rows.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), seed)
-    with _LOCK:
-        path = _SPLITS.get(key)
-        if path is None:
-            path = write_split(load_flights(spark, data_dir), work_dir(spark, "model_split"), seed)
-            _SPLITS[key] = path
-        return path
+    source = table_path(data_dir, "flight_records")
+    folder = kept(spark, "model_split", source, lambda out: write_split(load_flights(spark, data_dir), out, seed), seed=seed)
+    return os.path.join(folder, "split")
+
+
+def model_paths(out_dir: str, split_path: str) -> dict[str, str]:
+    """Where ``fit_and_save`` puts what it writes."""
+    paths = {"split": split_path, "feature_importances": os.path.join(out_dir, "feature_importances")}
+    for name, folder in MODEL_NAMES.items():
+        paths[f"model:{name}"] = os.path.join(out_dir, "models", folder)
+        paths[f"predictions:{name}"] = os.path.join(out_dir, "predictions", folder)
+    return paths
 
 
 def fit_and_save(
     flights: DataFrame,
     out_dir: str,
-    num_trees: int = 300,
-    seed: int = 42,
+    num_trees: int = TREES,
+    seed: int = SEED,
     split_path: str | None = None,
 ) -> dict[str, str]:
     """Fit both models on the train rows, write models, predictions, reports and importances.
@@ -78,16 +84,12 @@ def fit_and_save(
         "logistic_regression": modeling.logistic_regression(train.count()),
         "random_forest": modeling.random_forest(num_trees=num_trees, seed=seed),
     }
-    paths = {"split": split_path}
+    paths = model_paths(out_dir, split_path)
     for name, model in modeling.fit_models(modeling.weighted_training_rows(train), estimators).items():
-        model_path = os.path.join(out_dir, "models", MODEL_NAMES[name])
-        model.write().overwrite().save(model_path)
-        pred_path = os.path.join(out_dir, "predictions", MODEL_NAMES[name])
+        model.write().overwrite().save(paths[f"model:{name}"])
         modeling.predictions(model, test).join(
             test.select("flight_id", "label"), "flight_id"
-        ).write.mode("overwrite").parquet(pred_path)
-        paths[f"model:{name}"] = model_path
-        paths[f"predictions:{name}"] = pred_path
+        ).write.mode("overwrite").parquet(paths[f"predictions:{name}"])
 
     preds = model_log(spark, paths)
     evaluation.classification_report_by_model(preds).write.mode("overwrite").parquet(
@@ -97,10 +99,7 @@ def fit_and_save(
         os.path.join(out_dir, "confusion_matrix")
     )
     forest = PipelineModel.load(paths["model:random_forest"])
-    modeling.feature_importances(forest, train).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "feature_importances")
-    )
-    paths["feature_importances"] = os.path.join(out_dir, "feature_importances")
+    modeling.feature_importances(forest, train).write.mode("overwrite").parquet(paths["feature_importances"])
     return paths
 
 
@@ -115,19 +114,15 @@ def model_log(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def trained(spark: SparkSession, data_dir: str, num_trees: int = 300) -> dict[str, str]:
-    """Paths of the models trained on ``data_dir`` in this session, training on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), num_trees)
+def trained(spark: SparkSession, data_dir: str, num_trees: int = TREES) -> dict[str, str]:
+    """Paths of the models trained on ``data_dir``; trains only if no application has done so yet."""
     split_path = split_rows(spark, data_dir)
-    with _LOCK:
-        paths = _TRAINED.get(key)
-        if paths is None:
-            flights = load_flights(spark, data_dir)
-            paths = fit_and_save(
-                flights, work_dir(spark, "delay_models"), num_trees=num_trees, split_path=split_path
-            )
-            _TRAINED[key] = paths
-        return paths
+
+    def train(out_dir: str) -> None:
+        fit_and_save(load_flights(spark, data_dir), out_dir, num_trees=num_trees, split_path=split_path)
+
+    folder = kept(spark, "delay_models", table_path(data_dir, "flight_records"), train, trees=num_trees, seed=SEED)
+    return model_paths(folder, split_path)
 
 
 def training_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -146,3 +141,60 @@ def training_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def load_model(spark: SparkSession, data_dir: str, name: str = "random_forest") -> PipelineModel:
     return PipelineModel.load(trained(spark, data_dir)[f"model:{name}"])
+
+
+# ---- a model held against later months ---------------------------------------
+
+
+def dated_training_rows(flights: DataFrame) -> DataFrame:
+    """The model table with the year and month of each flight."""
+    dates = flights.select("flight_id", F.year("flight_date").alias("flight_year"), F.month("flight_date").alias("flight_month"))
+    return modeling.training_table(flights).join(dates, "flight_id")
+
+
+def fit_first_year(rows: DataFrame, out_dir: str, num_trees: int = TREES, seed: int = SEED) -> None:
+    """Train the forest on all rows of the first year that occurs, and save it with that year."""
+    first = rows.agg(F.min("flight_year").alias("flight_year"))
+    train = rows.join(F.broadcast(first), "flight_year")  # a single row
+    forest = {"random_forest": modeling.random_forest(num_trees=num_trees, seed=seed)}
+    model = modeling.fit_models(modeling.weighted_training_rows(train), forest)["random_forest"]
+    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    first.write.mode("overwrite").parquet(os.path.join(out_dir, "trained_on"))
+
+
+def score_later_years(rows: DataFrame, model_dir: str, out_dir: str) -> DataFrame:
+    """Score all rows after the year that a saved model was trained on; nothing is learned from them.
+
+    The scored flights are written below ``out_dir``.  Returns one row per later month that
+    occurs, with the rate and ranking of the predicted delays.
+    """
+    spark = rows.sparkSession
+    year = spark.read.parquet(os.path.join(model_dir, "trained_on")).first().flight_year
+    later = rows.where(F.col("flight_year") > F.lit(year))
+    model = PipelineModel.load(os.path.join(model_dir, "model"))
+    months = ["flight_year", "flight_month"]
+    scored = modeling.predictions(model, later, ["flight_id", "label", *months])
+    path = os.path.join(out_dir, "scored")
+    scored.write.mode("overwrite").parquet(path)
+    scored = spark.read.parquet(path)
+    auc = evaluation.auc_from_histogram(evaluation.score_histogram(scored, F.col("probability"), months), months)
+    means = scored.groupBy(*months).agg(F.avg("probability").alias("mean_probability"))
+    return auc.join(means, months).select(
+        *months, (F.col("n_pos") + F.col("n_neg")).alias("n_flights"), F.col("n_pos").alias("n_delayed"), "mean_probability", "auc"
+    )
+
+
+def backtest(spark: SparkSession, data_dir: str, out_dir: str, num_trees: int = TREES) -> DataFrame:
+    """How well a forest trained on the first year tells the delays of every later month.
+
+    The model is kept: later calls on the same data score with it and train nothing.
+    """
+    rows = dated_training_rows(load_flights(spark, data_dir))
+    later = rows.agg(F.min("flight_year") < F.max("flight_year")).first()[0]
+    if not later:  # nothing to score, so nothing to train for
+        return spark.createDataFrame([], BACKTEST)
+    folder = kept(
+        spark, "first_year_model", table_path(data_dir, "flight_records"),
+        lambda out: fit_first_year(rows, out, num_trees), trees=num_trees, seed=SEED,
+    )
+    return score_later_years(rows, folder, out_dir)
