@@ -9,7 +9,7 @@ carrier holding a third of all flights is summarised in parallel like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import DELAY_CAUSES, is_weekend
@@ -118,8 +118,20 @@ def anova_carrier_arrival_delay(flights: DataFrame, alpha: float = ALPHA) -> Dat
     return one_way_anova(operated_arrivals(flights), "carrier_code", "arr_delay_minutes", alpha)
 
 
+def welch(n_a: Column, mean_a: Column, var_a: Column, n_b: Column, mean_b: Column, var_b: Column) -> tuple[Column, Column]:
+    """(t statistic, degrees of freedom) of Welch's unequal-variance test, from the moments of both samples."""
+    se_a, se_b = F.try_divide(var_a, n_a.cast("double")), F.try_divide(var_b, n_b.cast("double"))
+    se2 = se_a + se_b
+    t = F.try_divide(mean_a - mean_b, F.sqrt(se2))
+    dof = F.try_divide(
+        se2 * se2,
+        F.try_divide(se_a * se_a, (n_a - 1).cast("double")) + F.try_divide(se_b * se_b, (n_b - 1).cast("double")),
+    )
+    return t, dof
+
+
 def welch_t_test(df: DataFrame, in_a, value: str, alpha: float = ALPHA) -> DataFrame:
-    """Welch's unequal-variance t test of ``value`` between rows where ``in_a`` holds and the rest."""
+    """Welch's t test of ``value`` between rows where ``in_a`` holds and the rest."""
     v = F.col(value)
     a = F.when(in_a, v)
     b = F.when(~in_a, v)
@@ -131,20 +143,52 @@ def welch_t_test(df: DataFrame, in_a, value: str, alpha: float = ALPHA) -> DataF
         F.var_samp(a).alias("var_a"),
         F.var_samp(b).alias("var_b"),
     )
-    se_a = F.try_divide(F.col("var_a"), F.col("n_a").cast("double"))
-    se_b = F.try_divide(F.col("var_b"), F.col("n_b").cast("double"))
-    se2 = se_a + se_b
-    t = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(se2))
-    dof = F.try_divide(
-        se2 * se2,
-        F.try_divide(se_a * se_a, (F.col("n_a") - 1).cast("double"))
-        + F.try_divide(se_b * se_b, (F.col("n_b") - 1).cast("double")),
-    )
+    t, dof = welch(*(F.col(c) for c in ("n_a", "mean_a", "var_a", "n_b", "mean_b", "var_b")))
     return s.select("*", t.alias("t_statistic"), dof.alias("df")).select(
         "*", t_two_sided(F.col("t_statistic"), F.col("df")).alias("p_value")
     )
 
 
+def findings_by_year(flights: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Whether four findings on delays hold in each year: evening, weekend, winter weather and carrier.
+
+    The first three compare the share of some 0/1 outcome between two groups of flights.  Their
+    moments come from one aggregation per year, however large a year is.
+    """
+    rows = flights.where("cancelled = 0 and is_delayed_15 is not null").withColumn("flight_year", F.year("flight_date"))
+    delayed = F.col("is_delayed_15")
+    weather = F.when((delayed == 1) & F.col("delay_cause").isNotNull(), (F.col("delay_cause") == "Weather").cast("int"))
+    winter = F.coalesce(F.col("season") == "Winter", F.lit(False))
+    samples = {
+        "evening": (F.when(F.col("crs_dep_hour").between(16, 20), delayed), F.when(F.col("crs_dep_hour").between(0, 6), delayed)),
+        "weekend": (F.when(is_weekend("day_of_week"), delayed), F.when(~is_weekend("day_of_week"), delayed)),
+        "winter_weather": (F.when(winter, weather), F.when(~winter, weather)),
+    }
+    moments = {"n": F.count, "mean": F.avg, "var": lambda v: F.when(F.count(v) > 1, F.var_samp(v))}
+    per_year = rows.groupBy("flight_year").agg(*(
+        f(value).alias(f"{finding}_{name}_{side}")
+        for finding, pair in samples.items() for side, value in zip("ab", pair) for name, f in moments.items()
+    ))
+    tests = []
+    for finding in samples:
+        a, b = ([F.col(f"{finding}_{name}_{side}") for name in moments] for side in "ab")
+        t, dof = welch(*a, *b)
+        tests.append(F.struct(
+            F.lit(finding).alias("finding"), (100 * a[1]).alias("share_a"), (100 * b[1]).alias("share_b"), t_two_sided(t, dof).alias("p_value")
+        ))
+    compared = per_year.select("flight_year", F.inline(F.array(*tests)))
+
+    value = F.col("arr_delay_minutes")
+    carriers = rows.groupBy("flight_year", "carrier_code").agg(
+        F.avg(delayed).alias("share"), F.count(value).alias("n"), F.avg(value).alias("mean"), (F.var_pop(value) * F.count(value)).alias("ssd")
+    )
+    anova = f_test_from_moments(carriers.where("n > 0"), ["flight_year"]).select("flight_year", "p_value")
+    extremes = carriers.groupBy("flight_year").agg((100 * F.max("share")).alias("share_a"), (100 * F.min("share")).alias("share_b"))
+    by_carrier = extremes.join(anova, "flight_year", "left").select("flight_year", F.lit("carrier").alias("finding"), "share_a", "share_b", "p_value")
+    holds = (F.col("share_a") > F.col("share_b")) & (F.col("p_value") < alpha)
+    return compared.unionByName(by_carrier).withColumn("holds", F.coalesce(holds, F.lit(False)))
+
+
 def welch_weekend_delay_test(flights: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Friday-to-Sunday versus other days, on the 0/1 delay label of operated flights."""
     labelled = flights.filter((F.col("cancelled") == 0) & F.col("is_delayed_15").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import (
-    trends,
+    advice,
     approx,
     charts,
     dashboard,
@@ -24,6 +24,8 @@ from tarmac.operators import (
     profiles,
     quality,
     reports,
+    rotations,
+    trends,
 )
 from tarmac.operators.fact import quarantine_counts_of
 from tarmac.plans import batch, models
@@ -36,6 +38,7 @@ from tarmac.sources.tables import (
     read_airports,
     read_csv_lines,
     read_flight_records,
+    read_plan_outcomes,
     read_planned_flights,
     read_prediction_log,
 )
@@ -195,6 +198,18 @@ def tail_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.tail_delay_propagation(_fl(spark, data_dir))
 
 
+def delay_cascade_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.delay_cascade_roots(_fl(spark, data_dir))
+
+
+def cancellation_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.cancellation_rebooking(_fl(spark, data_dir))
+
+
+def carrier_delay_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.carrier_delay_like_for_like(_fl(spark, data_dir))
+
+
 def origin_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.origin_hour_profile(_fl(spark, data_dir))
 
@@ -238,6 +253,10 @@ def welch_weekend_delay_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypothesis.welch_weekend_delay_test(_fl(spark, data_dir))
 
 
+def findings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hypothesis.findings_by_year(_fl(spark, data_dir))
+
+
 def chi_square_cause_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypothesis.chi_square_cause_season(_fl(spark, data_dir))
 
@@ -459,6 +478,19 @@ def score_planned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def safer_departure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advise the safest departure hour for every planned flight with the saved forest, and write the advice."""
+    model = models.load_model(spark, data_dir, "random_forest")
+    out = work_dir(spark, "safer_hours")
+    advice.safer_departure_hours(model, read_planned_flights(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def planned_risk_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the risk tiers of the planned flights against what became of them."""
+    return advice.planned_risk_review(score_planned_flights(spark, data_dir), read_plan_outcomes(spark, data_dir))
+
+
 def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a forest trained on the first year does in every later month, to see when it goes stale."""
     return models.backtest(spark, data_dir, work_dir(spark, "backtest"))

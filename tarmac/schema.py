@@ -146,6 +146,16 @@ PLANNED_FLIGHTS = T.StructType(
     ]
 )
 
+PLAN_OUTCOMES = T.StructType(
+    [
+        T.StructField("plan_id", T.LongType()),
+        T.StructField("flight_date", T.DateType()),
+        T.StructField("cancelled", T.IntegerType()),
+        T.StructField("arr_delay_minutes", T.DoubleType()),
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
+
 PREDICTION_LOG = T.StructType(
     [
         T.StructField("pred_id", T.LongType()),
@@ -163,5 +173,6 @@ TABLE_SCHEMAS = {
     "airlines": AIRLINES,
     "airports": AIRPORTS,
     "planned_flights": PLANNED_FLIGHTS,
+    "plan_outcomes": PLAN_OUTCOMES,
     "prediction_log": PREDICTION_LOG,
 }

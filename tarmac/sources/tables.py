@@ -40,6 +40,10 @@ def read_planned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "planned_flights")
 
 
+def read_plan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "plan_outcomes")
+
+
 def read_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
 
