@@ -13,10 +13,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarmac.operators import charts, hypothesis
-from tarmac.operators.fact import RAW_COLUMNS, TIE_BREAK_COLUMNS, version_order
+from tarmac.operators.fact import TIE_BREAK_COLUMNS, version_order
 from tarmac.operators.quality import distinct_versions
 from tarmac.operators.reports import BUSINESS_QUESTIONS
 from tarmac.plans import record_store
@@ -171,32 +170,17 @@ def fact_revision_merge(raw: DataFrame, out_dir: str) -> DataFrame:
     return raw.sparkSession.read.parquet(report_path)
 
 
-APPLIED = T.StructType().add("until_micros", T.LongType())
-
-
 def incremental_fact_load(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Merge what has arrived since the last load into the fact; returns (fact, quarantine).
 
     A load takes the rows from the latest ``ingested_at`` already applied on, whichever file they
-    are in, and leaves out those it has; rows without a time are looked at each time.  It is
-    noted as applied once its rows are written: after a stop, the next call repeats it under the
-    same number.  A call that finds nothing new changes nothing.
+    are in; rows without a time are looked at each time.  After a stop, the next call repeats the
+    load under the same number.  A call that finds nothing new changes nothing.
     """
     spark = raw.sparkSession
-    applied_path = os.path.join(out_dir, "applied")
-    applied = record_store.read_loads(spark, applied_path, APPLIED)
-    last, since = applied.agg(F.max("load"), F.max("until_micros")).first()
-    load = (last or 0) + 1
-
-    def recent(rows: DataFrame) -> DataFrame:
-        rows = rows.select(*RAW_COLUMNS)
-        if since is None:
-            return rows
-        return rows.where(F.col("ingested_at").isNull() | (F.col("ingested_at") >= F.timestamp_micros(F.lit(since))))
-
-    known = record_store.records(spark, out_dir).where(F.col("load") < load)
-    record_store.write_load(recent(raw).subtract(recent(known)), os.path.join(out_dir, "records"), load)
-    new = record_store.records(spark, out_dir).where(F.col("load") == load)
-    until = new.agg(F.count("*").alias("rows"), F.unix_micros(F.max("ingested_at")).alias("until_micros"))
-    record_store.write_load(until.where("rows > 0").select("until_micros"), applied_path, load)
+    applied = record_store.state(spark, out_dir)
+    if applied.until_micros is not None:
+        since = F.timestamp_micros(F.lit(applied.until_micros))
+        raw = raw.where(F.col("ingested_at").isNull() | (F.col("ingested_at") >= since))
+    record_store.merge(raw, out_dir, (applied.load or 0) + 1).release()
     return record_store.current_fact(spark, out_dir)

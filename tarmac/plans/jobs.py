@@ -30,6 +30,7 @@ from tarmac.operators import (
 from tarmac.operators.fact import quarantine_counts_of
 from tarmac.plans import batch, models
 from tarmac.plans.fact_store import fact_tables, flights, load_counts, loaded_dimensions, quarantine
+from tarmac.plans.published import resumed_dir
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS
 from tarmac.session import work_dir
 from tarmac.sources import csv_text
@@ -41,6 +42,7 @@ from tarmac.sources.tables import (
     read_plan_outcomes,
     read_planned_flights,
     read_prediction_log,
+    table_path,
 )
 
 # Parameterised dashboard views default to the first value in sorted order.
@@ -387,7 +389,7 @@ def fact_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, _ = batch.incremental_fact_load(
-        read_flight_records(spark, data_dir), work_dir(spark, "incremental_load")
+        read_flight_records(spark, data_dir), resumed_dir(spark, "incremental_load", table_path(data_dir, "flight_records"))
     )
     return fact.select(
         "flight_id", "flight_date", "carrier_code", "origin", "dest",

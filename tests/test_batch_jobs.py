@@ -1,9 +1,11 @@
 """Jobs that write tables: question batch, exports, layouts, merges and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+import rawrows
 from tarmac.operators.fact import build_flights, split_latest
 from tarmac.operators.reports import BUSINESS_QUESTIONS
 from tarmac.plans import batch, record_store
@@ -57,20 +59,37 @@ def test_incremental_load_takes_what_arrives_later(spark, sf0001, tmp_path):
     expected_fact, expected_quarantine = split_latest(raw)
     assert same_rows(fact, expected_fact.select(*fact.columns))
     assert same_rows(quarantine, expected_quarantine)
-    loads = record_store.records(spark, out).select("load").distinct().count()
+    before = record_store.state(spark, out)
     again, _ = batch.incremental_fact_load(raw, out)
     assert same_rows(again, fact)
-    assert record_store.records(spark, out).select("load").distinct().count() == loads
+    assert record_store.state(spark, out) == before
 
 
 def test_incremental_load_repeats_a_load_that_was_stopped(spark, sf0001, tmp_path):
     raw = read_flight_records(spark, sf0001)
     out = str(tmp_path)
     # A load that stopped after writing some of its rows, before it was noted as applied.
-    record_store.write_load(raw.limit(50), str(tmp_path / "records"), 1)
+    part = raw.limit(50).withColumn("flight_month", record_store.flight_month())
+    record_store.write_load(part, str(tmp_path / "records"), 1, "flight_month")
+    assert record_store.current_fact(spark, out)[0].count() == 0
     fact, _ = batch.incremental_fact_load(raw, out)
     assert same_rows(fact, build_flights(raw))
-    assert record_store.records(spark, out).count() == raw.distinct().count()
+
+
+def test_a_load_rewrites_only_the_months_it_changes(spark, tmp_path):
+    out = str(tmp_path)
+    first = [dict(record_id=i, FlightDate=f"2023-0{1 + i % 4}-05") for i in range(1, 9)] + [dict(record_id=20, FlightDate="never")]
+    batch.incremental_fact_load(rawrows.raw(spark, first), out)
+    january = 2023 * 12
+    later = dt.datetime(2023, 6, 1)
+    # One flight moves from February, which it leaves, to May; one in March is revised; one in April is sent again unchanged.
+    moved = [dict(record_id=1, FlightDate="2023-05-05", ingested_at=later), dict(record_id=5, FlightDate="2023-05-06", ingested_at=later)]
+    more = [*moved, dict(record_id=2, FlightDate="2023-03-05", ArrDelayMinutes=77.0, ingested_at=later), first[2]]
+    fact, quarantine = batch.incremental_fact_load(rawrows.raw(spark, first + more), out)
+    assert same_rows(fact, build_flights(rawrows.raw(spark, first + more)))
+    assert [r.record_id for r in quarantine.collect()] == [20]
+    stored_by = {month - january: load for month, load in record_store.state(spark, out).months.items() if month > 0}
+    assert stored_by == {0: 1, 1: 2, 2: 2, 3: 1, 4: 2}
 
 
 def test_revision_merge_ends_at_latest_versions(spark, sf0001, tmp_path):
