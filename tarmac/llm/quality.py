@@ -104,15 +104,25 @@ BASE_RULES = ("few_words", "repeated_runs")
 
 
 def cheapest_first(docs: DataFrame, rules: dict[str, Callable[[Measures], Column]], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules by their rejections per second on a sample of ``docs``."""
+    """Names of the rules by their rejections per second on a sample of ``docs``.
+
+    The sample comes from the first partitions that hold enough rows; the others are not read.  What
+    a job takes that looks at nothing is no cost of a rule.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    sample = docs.select(text).limit(sample_rows).persist()
+    sample = docs.sparkSession.createDataFrame(docs.select(text).head(sample_rows), "text string").persist()
     sample.count()
+
+    def tried(rejects: Column) -> tuple[int, float]:
+        began = time.monotonic()
+        return sample.where(rejects).count(), time.monotonic() - began
+
+    tried(F.length("text") < 0)  # the first job also starts what all of them use
+    idle = tried(F.length("text") < -1)[1]
     gain = {}
     for name, rule in rules.items():
-        began = time.monotonic()
-        rejected = sample.where(rule(measures(F.col("text"), words(F.col("text"))))).count()
-        gain[name] = rejected / (time.monotonic() - began)
+        rejected, seconds = tried(rule(measures(F.col("text"), words(F.col("text")))))
+        gain[name] = rejected / max(seconds - idle, 0.001)
     sample.unpersist()
     return sorted(rules, key=gain.get, reverse=True)
 
