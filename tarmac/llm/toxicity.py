@@ -20,9 +20,8 @@ from pyspark.sql import types as T
 
 from tarmac.llm.common import checkpointed, ids_and_texts, read_corpus
 
-#: Labelled texts from which lexicon and weights are learned, and the lexicon's size, at most.
+#: Labelled texts from which lexicon and weights are learned, at most.
 TRAINING_TEXTS = 20_000
-LEXICON_TERMS = 2_000
 #: Texts labelled toxic in which a term must occur, and by how much more often than in others (log).
 LEAST_TEXTS, LEAST_ODDS = 5, 2.0
 STEM_LETTERS = range(4, 11)
@@ -155,7 +154,7 @@ def learn_lexicon(training: DataFrame) -> list[tuple[str, float]]:
     counts = terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where(F.col("bad") >= LEAST_TEXTS)
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
     best = counts.withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
-    return [(r.term, r.odds) for r in best.orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "term").limit(LEXICON_TERMS).collect()]
+    return [(r.term, r.odds) for r in best.orderBy("term").collect()]  # bounded by the training texts
 
 
 def lexicon_features(text: Column, terms: list[tuple[str, float]]) -> Column:
@@ -176,13 +175,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_texts: int = TR
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows without either are left out, and of
     repeated ids the highest label counts.  Without labels of both kinds every score is the share
-    of toxic ones.
+    of toxic ones.  A null or empty text has no hits and gets the score of a text without any;
+    repeated rows are scored each on their own.
     """
     texts = ids_and_texts(docs)
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     some = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_texts)
-    training = checkpointed(texts.join(some, "doc_id").select("text", "toxic"))
+    training = checkpointed(texts.join(F.broadcast(some), "doc_id").select("text", "toxic"))  # at most training_texts ids
     terms = learn_lexicon(training)
     rows = checkpointed(training.select("toxic", lexicon_features(F.col("text"), terms).alias("features")))
     share = rows.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
