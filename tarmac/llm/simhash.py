@@ -79,7 +79,9 @@ def linked_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS, segment
         for part, (first, length) in enumerate(parts):
             next_bits = F.shiftrightunsigned(F.shiftleft(ring, first * width), 64 - length * width) if length else F.lit(0).cast("long")
             keys.append(F.struct(F.lit(2 * start + part).alias("chain"), head.alias("head"), next_bits.alias("next")))
-    keyed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.repartition(partitions, "fingerprint")  # few bytes, but many keys each
+    keyed = spread.select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
     other = keyed.withColumnRenamed("fingerprint", "other")
     pairs = keyed.join(other, ["chain", "head", "next"]).where("fingerprint < other")
     differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
@@ -134,7 +136,8 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document id of its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir))
-    least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written first, it leaves Spark free to split a component with very many documents.
+    least = checkpointed(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return groups.join(least, "component").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
