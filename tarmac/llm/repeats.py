@@ -300,7 +300,8 @@ def repeated_passages(
     # First digit: grams with one place in the corpus are finished.
     placed = docs.where(F.length(data) >= least).select(text_id, F.inline(text_blocks(F.col("text"), passage, gram, words)))
     grams = placed.groupBy("gram").agg(F.sum("places").alias("n"), F.min("block").alias("least"), F.max("block").alias("most"))
-    shared = grams.where("n > 1").select("gram", (F.col("least") != F.col("most")).alias("differs"))
+    # Written first, it leaves Spark free to split a gram with very many places.
+    shared = checkpointed(grams.where("n > 1").select("gram", (F.col("least") != F.col("most")).alias("differs")))
     rest = checkpointed(placed.join(shared, "gram"))
 
     # Second digit: blocks with several places are repeated; one text speaks for each kind of block.
