@@ -104,6 +104,12 @@ def parse_flight_date(text: str | Column) -> Column:
     )
 
 
+def utc_month(time: str | Column) -> Column:
+    """First day of the calendar month (UTC) in which a timestamp lies, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(col(time)) / 86400).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
+
+
 def pct(mean_of: Column) -> Column:
     """100 x the mean of a 0/1 column (nulls skipped, null over no values)."""
     return F.avg(mean_of) * F.lit(100.0)

@@ -58,7 +58,7 @@ def version_key(raw: DataFrame) -> Column:
     )
 
 
-def latest_versions(raw: DataFrame, versions: str | None = None) -> DataFrame:
+def latest_versions(raw: DataFrame, versions: str | None = None, within: list[str] | None = None) -> DataFrame:
     """One row per ``record_id``: its latest delivered version.
 
     Versions are ordered by ``ingested_at`` (latest first); between versions
@@ -71,11 +71,14 @@ def latest_versions(raw: DataFrame, versions: str | None = None) -> DataFrame:
     window: it is combined within each task before the shuffle on ``record_id``, so a
     record re-sent many times (even one holding a large share of the feed)
     reaches the shuffle as at most one row per task.  ``versions`` names a further
-    column with the number of delivered rows of the record.
+    column with the number of delivered rows of the record.  ``within`` names added columns; a
+    record then keeps its latest version for each of their values.
     """
-    latest = raw.groupBy("record_id").agg(F.min(version_key(raw)).alias("_key"), F.count("*").alias("_rows"))
+    within = within or []
+    latest = raw.groupBy("record_id", *within).agg(F.min(version_key(raw)).alias("_key"), F.count("*").alias("_rows"))
     values = {c: F.col(f"_key.{c}.value") for c in TIE_BREAK_COLUMNS}
     values |= {"record_id": F.col("record_id"), "ingested_at": F.timestamp_micros(-F.col("_key.minus_time"))}
+    values |= {c: F.col(c) for c in within}
     counted = [F.col("_rows").alias(versions)] if versions else []
     return latest.select(*[values[c].alias(c) for c in raw.columns], *counted)
 

@@ -12,7 +12,7 @@ scoring a new schedule needs only the saved model.
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
@@ -264,6 +264,22 @@ def random_forest(
     )
 
 
+def boosted_trees(rounds: int = 50, max_depth: int = 5, min_leaf: int = 20, seed: int = 42) -> GBTClassifier:
+    """Small trees, each of which corrects the errors that the earlier ones leave."""
+    return GBTClassifier(
+        featuresCol="features",
+        labelCol="label",
+        weightCol="class_weight",
+        maxIter=rounds,
+        maxDepth=max_depth,
+        minInstancesPerNode=min_leaf,
+        seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+    )
+
+
 def fit_models(weighted: DataFrame, estimators: dict[str, Estimator]) -> dict[str, PipelineModel]:
     """Fit the preprocessing once and every estimator on its vectors; each result scores raw rows."""
     prepared = Pipeline(stages=preprocessing_stages()).fit(weighted)

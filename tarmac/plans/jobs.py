@@ -18,6 +18,7 @@ from tarmac.operators import (
     charts,
     dashboard,
     dims,
+    drift,
     evaluation,
     hypothesis,
     modeling,
@@ -26,6 +27,7 @@ from tarmac.operators import (
     reports,
     rotations,
     trends,
+    vintages,
 )
 from tarmac.operators.fact import quarantine_counts_of
 from tarmac.plans import batch, models
@@ -340,6 +342,11 @@ def dedup_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedup_distinct_flights(read_flight_records(spark, data_dir))
 
 
+def delay_share_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's delay share changed after it was first reported."""
+    return vintages.delay_share_vintages(read_flight_records(spark, data_dir))
+
+
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_file_report(read_flight_records(spark, data_dir))
 
@@ -488,6 +495,11 @@ def safer_departure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def scoring_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the flights sent for scoring with those that the model learns from, month by month."""
+    return drift.scoring_request_drift(training_table(spark, data_dir), read_planned_flights(spark, data_dir))
+
+
 def planned_risk_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the risk tiers of the planned flights against what became of them."""
     return advice.planned_risk_review(score_planned_flights(spark, data_dir), read_plan_outcomes(spark, data_dir))
@@ -498,6 +510,11 @@ def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.backtest(spark, data_dir, work_dir(spark, "backtest"))
 
 
+def boosted_trees_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train boosted trees and compare them with the saved forest, to decide which model to use."""
+    return models.compare_with_challenger(spark, data_dir)
+
+
 def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved forest in a fresh step and re-score the held-out rows.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators import evaluation, modeling
@@ -22,7 +22,7 @@ from tarmac.plans.published import kept
 from tarmac.sources.tables import table_path
 
 MODEL_NAMES = {"logistic_regression": "logistic", "random_forest": "forest"}
-TREES, SEED = 300, 42
+TREES, BOOSTING_ROUNDS, SEED = 300, 50, 42
 BACKTEST = (
     "flight_year int, flight_month int, n_flights long, n_delayed long, mean_probability double, auc double"
 )
@@ -143,6 +143,42 @@ def load_model(spark: SparkSession, data_dir: str, name: str = "random_forest")
     return PipelineModel.load(trained(spark, data_dir)[f"model:{name}"])
 
 
+# ---- a challenger for the forest ----------------------------------------------
+
+
+def fit_challenger(rows: DataFrame, out_dir: str, rounds: int = BOOSTING_ROUNDS, seed: int = SEED) -> None:
+    """Train boosted trees on the train rows; save them with their preprocessing and their test predictions."""
+    train, test = (rows.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    boosted = {"boosted_trees": modeling.boosted_trees(rounds, seed=seed)}
+    model = modeling.fit_models(modeling.weighted_training_rows(train), boosted)["boosted_trees"]
+    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    modeling.predictions(model, test, ["flight_id", "label"]).write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+
+
+def compare_with_challenger(
+    spark: SparkSession, data_dir: str, num_trees: int = TREES, rounds: int = BOOSTING_ROUNDS
+) -> DataFrame:
+    """The saved forest beside boosted trees on the same test flights; ``best`` marks the higher ROC-AUC.
+
+    Both are best when they tie, or when the test flights lack one of the labels.
+    """
+    paths = trained(spark, data_dir, num_trees)
+    folder = kept(
+        spark, "boosted_trees", table_path(data_dir, "flight_records"),
+        lambda out: fit_challenger(spark.read.parquet(paths["split"]), out, rounds), rounds=rounds, seed=SEED,
+    )
+    predicted = {"random_forest": paths["predictions:random_forest"], "boosted_trees": os.path.join(folder, "predictions")}
+    logs = [
+        spark.read.parquet(path).select(F.lit(name).alias("model_name"), "label", F.col("probability").alias("score"))
+        for name, path in predicted.items()
+    ]
+    names = spark.createDataFrame([(name,) for name in predicted], "model_name string")
+    auc = names.join(evaluation.roc_auc_by_model(logs[0].unionByName(logs[1])), "model_name", "left")
+    best = F.coalesce(F.col("auc") == F.max("auc").over(Window.partitionBy()), F.lit(True))  # two rows
+    n_test = F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).cast("long")
+    return auc.select(F.col("model_name").alias("model"), n_test.alias("n_test"), F.col("auc").alias("test_auc"), best.alias("best"))
+
+
 # ---- a model held against later months ---------------------------------------
 
 

@@ -66,3 +66,16 @@ def test_backtest_by_month(spark, tmp_path, monkeypatch):
 def test_backtest_of_a_single_year_is_empty(spark, tmp_path):
     feed(spark, str(tmp_path), [dt.date(2023, 3, 1)])
     assert models.backtest(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+
+
+def test_boosted_trees_beside_the_forest(spark, tmp_path, monkeypatch):
+    data_dir = str(tmp_path)
+    feed(spark, data_dir, [dt.date(2023, 1, 1) + dt.timedelta(d) for d in range(60)])
+    got = {r.model: r for r in models.compare_with_challenger(spark, data_dir, num_trees=3, rounds=3).collect()}
+    assert set(got) == {"random_forest", "boosted_trees"} and {r.n_test for r in got.values()} == {144}
+    top = max(r.test_auc for r in got.values())
+    assert all(r.test_auc > 0.7 and r.best == (r.test_auc == top) for r in got.values())
+    published._KNOWN.clear()
+    monkeypatch.setattr(models, "fit_challenger", no_training)
+    again = {r.model: r for r in models.compare_with_challenger(spark, data_dir, num_trees=3, rounds=3).collect()}
+    assert again == got
