@@ -1,31 +1,31 @@
 """Data-quality checks on the raw feed and on the loaded fact.
 
-Checks on the raw feed that need "distinct rows" or "versions of a record"
-first hash-partition the raw rows by ``record_id`` once.  Every later
-grouping whose keys include ``record_id`` (distinct rows, per-record
-summaries) is then satisfied by that partitioning, so Spark adds no further
-shuffle of raw rows; only small per-record or per-file summaries move again.
-``record_id`` is nearly unique, so this partitioning has no hot key even when
-one airport or one file dominates the feed.
+Checks that compare whole raw rows compare digests of them.  Only the record id, the file, the load
+time and the digest of a row cross the network, and repeats within a task are counted there first.
+A record that is sent again and again therefore stays cheap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import parse_flight_date, season_of_month
-from tarmac.operators.fact import RAW_COLUMNS, quarantine_rule, version_order
+from tarmac.operators.fact import RAW_COLUMNS, latest_versions, quarantine_rule
+from tarmac.schema import RAW_FLIGHT_RECORDS
 
 
-def by_record(raw: DataFrame) -> DataFrame:
-    """Raw rows hash-partitioned by ``record_id`` (the one shuffle of raw rows)."""
-    return raw.repartition("record_id")
+def row_digest() -> Column:
+    """SHA-256 over all columns of a raw row; equal for equal rows, with nulls equal and 0.0 equal to -0.0."""
+    exact = {"timestamp": F.unix_micros, "double": lambda value: value + F.lit(0.0)}
+    values = [exact.get(f.dataType.typeName(), lambda value: value)(F.col(f.name)).alias(f.name) for f in RAW_FLIGHT_RECORDS.fields]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def distinct_versions(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row (nulls equal), with ``copies`` = how often it occurs."""
-    return by_record(raw).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    """One row per distinct raw row, as its digest, with ``copies`` = how often it occurs."""
+    keys = ["record_id", "source_file", "ingested_at"]
+    return raw.select(*keys, row_digest().alias("version")).groupBy(*keys, "version").agg(F.count("*").alias("copies"))
 
 
 def record_key_violations(raw: DataFrame) -> DataFrame:
@@ -42,50 +42,41 @@ def record_key_violations(raw: DataFrame) -> DataFrame:
     )
 
 
+def per_file_and_record(raw: DataFrame) -> DataFrame:
+    """Rows, distinct rows and first and last load time of every record in every file."""
+    return distinct_versions(raw).groupBy("source_file", "record_id").agg(
+        F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"),
+        F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("last_load"),
+    )
+
+
 def resend_report(raw: DataFrame) -> DataFrame:
     """Per delivered file: rows, exact re-sent rows, and record ids that were revised.
 
     A record counts as revised when it was delivered with more than one
     ``ingested_at`` anywhere in the feed (a differing row with another load time).
     """
-    versions = distinct_versions(raw)
-    revised = F.min("ingested_at").over(Window.partitionBy("record_id")) != F.max(
-        "ingested_at"
-    ).over(Window.partitionBy("record_id"))
-    per_file_record = (
-        versions.withColumn("revised", revised)
-        .groupBy("source_file", "record_id")
-        .agg(
-            F.sum("copies").alias("rows"),
-            F.count("*").alias("distinct_rows"),
-            F.max(F.col("revised").cast("int")).alias("revised"),
-        )
-    )
-    return per_file_record.groupBy("source_file").agg(
+    files = F.collect_list(F.struct("source_file", "rows", "distinct_rows")).alias("files")
+    revised = (F.min("first_load") != F.max("last_load")).cast("int").alias("revised")
+    per_record = per_file_and_record(raw).groupBy("record_id").agg(files, revised)
+    return per_record.select("revised", F.inline("files")).groupBy("source_file").agg(
         F.sum("rows").cast("long").alias("n_rows"),
         (F.sum("rows") - F.sum("distinct_rows")).cast("long").alias("n_exact_repeats"),
-        F.sum("revised").cast("long").alias("n_revised_ids"),
+        F.coalesce(F.sum("revised"), F.lit(0)).cast("long").alias("n_revised_ids"),
     )
 
 
 def dedup_distinct_flights(raw: DataFrame) -> DataFrame:
     """Per delivered file, the size of each deduplication step down to the loaded fact."""
-    versions = distinct_versions(raw)
-    latest_order = Window.partitionBy("record_id").orderBy(*version_order(versions))
-    flagged = versions.withColumn(
-        "loaded",
-        ((F.row_number().over(latest_order) == 1) & quarantine_rule(versions).isNull()).cast("int"),
-    )
-    per_file_record = flagged.groupBy("source_file", "record_id").agg(
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("distinct_rows"),
-        F.max("loaded").alias("loaded"),
-    )
-    return per_file_record.groupBy("source_file").agg(
+    sizes = per_file_and_record(raw).groupBy("source_file").agg(
         F.sum("rows").cast("long").alias("raw_rows"),
         F.sum("distinct_rows").cast("long").alias("distinct_rows"),
         F.count("*").cast("long").alias("distinct_records"),
-        F.sum("loaded").cast("long").alias("loaded"),
+    )
+    latest = latest_versions(raw)
+    loaded = latest.groupBy(F.col("source_file").alias("file")).agg(F.count_if(quarantine_rule(latest).isNull()).alias("loaded"))
+    return sizes.join(loaded, F.col("source_file").eqNullSafe(F.col("file")), "left").select(
+        *sizes.columns, F.coalesce("loaded", F.lit(0)).cast("long").alias("loaded")
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import charts, hypothesis
 from tarmac.operators.fact import TIE_BREAK_COLUMNS, version_order
-from tarmac.operators.quality import distinct_versions
 from tarmac.operators.reports import BUSINESS_QUESTIONS
 from tarmac.plans import record_store
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS
@@ -138,7 +137,7 @@ def revision_report(raw: DataFrame) -> DataFrame:
     they are is told from the ids alone.
     """
     several = raw.groupBy("record_id").agg(F.count("*").alias("n")).where("n > 1")
-    versions = distinct_versions(raw.join(several, "record_id", "left_semi"))
+    versions = raw.join(several, "record_id", "left_semi").distinct()
     by_record = Window.partitionBy("record_id")
     flagged = versions.withColumn(
         "_is_last", F.row_number().over(by_record.orderBy(*version_order(versions))) == 1
