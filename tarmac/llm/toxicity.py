@@ -20,11 +20,11 @@ from pyspark.sql import types as T
 
 from tarmac.llm.common import checkpointed, ids_and_texts, read_corpus
 
-#: Labelled texts from which lexicon and weights are learned, and the lexicon's size, at most.
+#: Labelled texts from which lexicon and weights are learned, at most.
 TRAINING_TEXTS = 20_000
-LEXICON_TERMS = 2_000
-#: Texts labelled toxic in which a term must occur, and by how much more often than in others (log).
-LEAST_TEXTS, LEAST_ODDS = 5, 2.0
+#: Texts labelled toxic in which a term must occur, and how much more often than in others (log odds)
+#: it must be even if chance raised the estimate by two standard errors.
+LEAST_TEXTS, LEAST_ODDS, STANDARD_ERRORS = 5, 1.5, 2.0
 STEM_LETTERS = range(4, 11)
 #: Shorter terms have too many innocent neighbours to be searched with an edit.
 MISSPELLED_LETTERS = 5
@@ -144,7 +144,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_lexicon(training: DataFrame) -> list[tuple[str, float]]:
-    """Terms with their log odds, from ``text`` and ``toxic`` of labelled texts."""
+    """Terms with their log odds, from ``text`` and ``toxic`` of labelled texts, a bounded number of them."""
     total = training.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     toxic, clean = total[1], total[0] - total[1]
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
@@ -153,9 +153,10 @@ def learn_lexicon(training: DataFrame) -> list[tuple[str, float]]:
     ))))
     terms = training.select("toxic", words.alias("words")).select("toxic", F.explode(F.concat("words", stems)).alias("term"))
     counts = terms.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where(F.col("bad") >= LEAST_TEXTS)
-    odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("bad") + 0.5) / (clean + 1))
-    best = counts.withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
-    return [(r.term, r.odds) for r in best.orderBy(F.desc(F.col("odds") * F.sqrt("bad")), "term").limit(LEXICON_TERMS).collect()]
+    bad, good = F.col("bad") + 0.5, F.col("n") - F.col("bad") + 0.5
+    odds = F.log(bad / (toxic + 1)) - F.log(good / (clean + 1))
+    surely = counts.withColumn("odds", odds).where(odds - STANDARD_ERRORS * F.sqrt(1 / bad + 1 / good) >= LEAST_ODDS)
+    return [(r.term, r.odds) for r in surely.collect()]
 
 
 def lexicon_features(text: Column, terms: list[tuple[str, float]]) -> Column:
@@ -175,7 +176,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_texts: int = TR
     """(doc_id, held_out, score, predicted) of every text, learned from the labels of those not held out.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows without either are left out, and of
-    repeated ids the highest label counts.  Without labels of both kinds every score is the share
+    repeated ids and of equal texts the highest label counts.  Without labels of both kinds every score is the share
     of toxic ones.  A null or empty text has no hits and gets the score of a text without any;
     repeated rows are scored each on their own.
     """
@@ -183,7 +184,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_texts: int = TR
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     some = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_texts)
-    training = checkpointed(texts.join(F.broadcast(some), "doc_id").select("text", "toxic"))  # at most training_texts ids
+    labelled = texts.join(F.broadcast(some), "doc_id")  # at most training_texts ids
+    # A text that was copied often would otherwise bring each of its words into the lexicon.
+    training = checkpointed(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
     terms = learn_lexicon(training)
     rows = checkpointed(training.select("toxic", lexicon_features(F.col("text"), terms).alias("features")))
     share = rows.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]

@@ -4,7 +4,7 @@ import os
 import random
 
 from tarmac.llm.common import read_corpus
-from tarmac.llm.toxicity import Lexicon, document_toxicity, toxicity_scores
+from tarmac.llm.toxicity import Lexicon, document_toxicity, learn_lexicon, toxicity_scores
 
 
 def one_edit(a, b):
@@ -51,3 +51,26 @@ def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, None), (None, 1), (3, 1)], "doc_id long, toxic int")
     assert all(0 <= r.score <= 1 for r in toxicity_scores(docs, labels).collect())
     assert toxicity_scores(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_words_of_an_often_copied_text_are_no_terms(spark):
+    """Invented texts: one with an insult is copied, so only the insult occurs in different toxic texts."""
+    toxic = ["you vile thing from the harbour"] * 40 + [f"vile number{i}" for i in range(20)]
+    texts = toxic + [f"a plain text {i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id long, toxic int")
+    new = spark.createDataFrame([(1000, "so vile"), (1001, "at the harbour"), (1002, "so vyle")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity_scores(docs.union(new), labels).collect()}
+    assert score[1000] > score[1001] and score[1001] == score[len(toxic)]
+
+
+def test_every_sure_term_is_kept(spark):
+    """3,000 invented insults, each in 60 toxic texts."""
+    rows = [(" ".join(letters(i) for i in range(n, 3000, 50)), 1) for n in range(50) for _ in range(60)]
+    rows += [("plain", 0)] * 3000
+    terms = dict(learn_lexicon(spark.createDataFrame(rows, "text string, toxic int")))
+    assert all(letters(i) in terms for i in range(3000))
+
+
+def letters(i):
+    return "".join(chr(97 + i // 26**k % 26) for k in range(3))
