@@ -1,8 +1,9 @@
 """Score texts for toxicity with a learned lexicon that also catches misspelled terms.
 
 The lexicon holds words and stems that are frequent in texts labelled toxic and rare in others.
-It is a trie; a word is looked up by running its Levenshtein automaton through the trie, which
-follows only branches that are still within one edit.  Each hit counts as abuse or, if the words
+It is a trie; a word is looked up by running its Levenshtein automaton through the trie.  Before
+an edit the automaton follows one path; after it, it accepts a single ending, and each node of the
+trie knows the endings below it.  Each hit counts as abuse or, if the words
 around it quote or report, as quotation; a logistic regression weighs both.
 """
 
@@ -36,7 +37,16 @@ QUOTING = re.compile(r"[\"“”„«»‘]|\b(?:said|says|wrote|called|quote[sd
 FEATURES = ("abuse", "most_abuse", "quotation", "misspelled")
 WORD_MEMORY = 500_000
 
-State = frozenset[tuple[int, int]]
+
+class Node:
+    """A node of the trie: its children, and the weights of all endings below it, whole and without their first letter."""
+
+    __slots__ = ("children", "endings", "cut_endings")
+
+    def __init__(self) -> None:
+        self.children: dict[str, Node] = {}
+        self.endings: dict[str, float] = {}
+        self.cut_endings: dict[str, float] = {}
 
 
 class Lexicon:
@@ -45,43 +55,39 @@ class Lexicon:
     def __init__(self, terms: Iterable[tuple[str, float]]):
         self.words: dict[str, float] = {}
         self.stems: dict[str, float] = {}
-        self.trie: dict = {}
-        self.heads: dict[int, set[str]] = {}  # halves of the terms in the trie, by length of the term
-        self.tails: dict[int, set[str]] = {}
+        self.trie = Node()
         for term, weight in terms:
             if term.endswith("*"):
                 self.stems[term[:-1]] = weight
                 continue
             self.words[term] = weight
             if len(term) >= MISSPELLED_LETTERS:
-                self.heads.setdefault(len(term), set()).add(term[: len(term) // 2])
-                self.tails.setdefault(len(term), set()).add(term[len(term) // 2 :])
-                node = self.trie
-                for letter in term:
-                    node = node.setdefault(letter, {})
-                node[""] = weight
+                self.insert(term, weight)
         self.known: dict[str, tuple[float, bool]] = {}
 
+    def insert(self, term: str, weight: float) -> None:
+        node = self.trie
+        for i in range(len(term) + 1):
+            node.endings[term[i:]] = weight
+            if i < len(term):
+                node.cut_endings[term[i + 1 :]] = max(weight, node.cut_endings.get(term[i + 1 :], 0.0))
+                node = node.children.setdefault(term[i], Node())
+
     def misspelled(self, word: str) -> float:
-        """The highest weight of a term that one edit turns into ``word``; 0 if there is none.
-
-        An edit leaves one half of a term as it is and changes its length by one at most, so most
-        words are settled without a search.
-        """
-        lengths = [n for n in range(len(word) - 1, len(word) + 2) if n in self.heads]
-        if not any(word[: n // 2] in self.heads[n] or word[n // 2 - n :] in self.tails[n] for n in lengths):
-            return 0.0
-        best, open_nodes = 0.0, [(self.trie, frozenset([(0, 0)]))]
-        while open_nodes:
-            node, states = open_nodes.pop()
-            for letter, below in node.items():
-                if letter:
-                    after = follow(word, states, letter)
-                    if after:
-                        open_nodes.append((below, after))
-                elif any(len(word) - read + edits <= 1 for read, edits in states):
-                    best = max(best, below)
-        return best
+        """The highest weight of a term that at most one edit turns into ``word``; 0 if there is none."""
+        best, node = 0.0, self.trie
+        for i, letter in enumerate(word):
+            rest = word[i + 1 :]
+            best = max(
+                best,
+                node.endings.get(rest, 0.0),  # the word has this letter too many
+                node.cut_endings.get(rest, 0.0),  # the term has another one, or the same
+                node.cut_endings.get(word[i:], 0.0),  # the word lacks one before it
+            )
+            if letter not in node.children:
+                return best
+            node = node.children[letter]
+        return max(best, node.endings.get("", 0.0), node.cut_endings.get("", 0.0))
 
     def look_up(self, word: str) -> tuple[float, bool]:
         """Weight of a word, and whether it counts as misspelled."""
@@ -123,21 +129,6 @@ class Lexicon:
         return [abuse, most, quotation, misspelled]
 
 
-def follow(word: str, states: State, letter: str) -> State:
-    """States of the word's automaton, as (letters read, edits made), after a letter of a term."""
-    after = set()
-    for read, edits in states:
-        if word[read : read + 1] == letter:
-            after.add((read + 1, edits))
-        if not edits:
-            after.add((read, 1))  # the word lacks this letter
-            if read < len(word):
-                after.add((read + 1, 1))  # it has another one
-            if word[read + 1 : read + 2] == letter:
-                after.add((read + 2, 1))  # it has one too many
-    return frozenset(after)
-
-
 def held_out(doc_id: Column) -> Column:
     """Rows whose labels are never learned from: a fifth, by a checksum of the id."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
