@@ -1,10 +1,11 @@
 """Licences: phrases are found at their word positions, notices by their rare words."""
 
 import re
+from math import isclose, log
 
 from pyspark.sql import functions as F
 
-from tarmac.llm.licenses import NOTICES, licences, license_scan, rare_words
+from tarmac.llm.licenses import NOTICES, licences, license_scan, rare_words, word_rarity
 
 #: Made up for the test.
 TEXTS = [
@@ -22,13 +23,36 @@ def plain(text):
     return len(w), len(at), starts[0], starts[-1], ",".join(sorted({x for _, x in at}))
 
 
+def test_rarity_counts_texts(spark):
+    texts = ["Software, the software", "the", None, "", "softwares"]
+    rarity = word_rarity(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert isclose(rarity["the"], log(7 / 3)) and isclose(rarity["software"], log(7 / 2)) and isclose(rarity["mpl"], log(7))
+
+
 def test_any_word_of_a_notice_may_be_changed(spark):
-    notice = next(n for n in NOTICES if n.label == "mit")
-    for word, _, _ in rare_words(NOTICES)[NOTICES.index(notice)]:
-        if word not in notice.phrase.split():
-            text = "see below: " + notice.text.replace(word, "other")
-            found = spark.createDataFrame([(text,)], "text string").select(licences(F.col("text")).alias("found")).first().found
-            assert [n.label for n in found.notices] == ["mit"], word
+    """Each sentence is found by its rare words when one of them is another word, and not without its phrase."""
+    rarity = word_rarity(spark.createDataFrame([(n.text,) for n in NOTICES], "text string"))
+    rows = []
+    for notice in NOTICES:
+        rows.append((notice.label, True, f"see below: {notice.text}."))
+        rows.append((notice.label, False, notice.text.replace(notice.phrase, "something else")))
+        if notice.label == "mit":
+            for word, _, _ in rare_words(notice, rarity):
+                if word not in notice.phrase.split():
+                    rows.append((notice.label, True, " ".join("other" if w == word else w for w in notice.text.split())))
+    docs = spark.createDataFrame(rows, "label string, there boolean, text string")
+    for r in docs.select("*", licences(F.col("text"), rarity).alias("found")).collect():
+        assert r.there == (r.label in [n.label for n in (r.found.notices if r.found else ())]), r
+
+
+def test_long_text_and_empty_table(spark, tmp_path):
+    text = "plain words " * 200_000 + "MIT License " + "more of them " * 100_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "long" / "documents.parquet"))
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    row = license_scan(spark, str(tmp_path / "long")).first()
+    assert (row.n_words, row.n_base, row.first_word, row.labels) == (700_002, 1, 400_000, "mit")
+    assert license_scan(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_licences(spark, tmp_path):
