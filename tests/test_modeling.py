@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tarmac.operators import modeling
@@ -100,3 +101,27 @@ def test_saved_models_tell_delays(spark, tmp_path):
     top = spark.read.parquet(paths["feature_importances"]).orderBy("position").collect()
     assert [r.importance for r in top] == sorted((r.importance for r in top), reverse=True)
     assert top[0].feature == "crs_dep_hour"
+
+
+def test_one_hot_levels_match_the_encoder(spark):
+    """Levels are numbered as the fitted encoder numbers them; unknown and missing levels are all zeros."""
+    columns = "carrier_code string, origin string, dest string, season string, crs_dep_hour int, distance int, crs_elapsed_time int, day_of_week int, month int"
+    train = spark.createDataFrame(
+        [("BB", "AAA", "CCC", "Winter", 6, 300, 60, 0, 1), ("AA", "AAA", "DDD", "Summer", 9, 500, 90, 3, 7), ("BB", "EEE", "CCC", None, 20, 900, 150, 6, 4)],
+        columns,
+    )
+    levels = {(r.feature, r.level): (r["index"], r.indicator, r.train_rows) for r in modeling.one_hot_vocabulary(train).collect()}
+    assert levels == {
+        ("carrier_code", "AA"): (0, "carrier_code=AA", 1),
+        ("carrier_code", "BB"): (1, "carrier_code=BB", 2),
+        ("origin", "AAA"): (0, "origin=AAA", 2),
+        ("origin", "EEE"): (1, "origin=EEE", 1),
+        ("dest", "CCC"): (0, "dest=CCC", 2),
+        ("dest", "DDD"): (1, "dest=DDD", 1),
+        ("season", "Summer"): (0, "season=Summer", 1),
+        ("season", "Winter"): (1, "season=Winter", 1),
+    }
+    encoder = Pipeline(stages=modeling.preprocessing_stages()).fit(train)
+    new = spark.createDataFrame([("BB", "ZZZ", "DDD", None, 6, 300, 60, 0, 1)], columns)
+    row = encoder.transform(new).first()
+    assert [row[f"{f}_ohe"].toArray().tolist() for f in modeling.CATEGORICAL_FEATURES] == [[0, 1], [0, 0], [0, 1], [0, 0]]
