@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rawrows import raw
-from tarmac.plans import models, published
+from tarmac.operators import modeling
+from tarmac.plans import models, published, streaming_jobs
+from tarmac.schema import PLANNED_FLIGHTS
+from tarmac.sources.tables import read_planned_flights
 
 
 def feed(spark, data_dir, days, per_day=12, seed=1):
@@ -79,3 +82,17 @@ def test_boosted_trees_beside_the_forest(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(models, "fit_challenger", no_training)
     again = {r.model: r for r in models.compare_with_challenger(spark, data_dir, num_trees=3, rounds=3).collect()}
     assert again == got
+
+
+def test_streamed_scores_are_those_of_the_saved_forest(spark, tmp_path, monkeypatch):
+    data_dir = str(tmp_path)
+    feed(spark, data_dir, [dt.date(2023, 1, 1) + dt.timedelta(d) for d in range(60)])
+    trained = models.trained(spark, data_dir, num_trees=3)
+    monkeypatch.setattr(models, "trained", lambda spark, data_dir: trained)
+    values = dict(carrier_code="AA", origin="AAA", dest="BBB", season="Winter", day_of_week=4, month=1, distance=900, crs_elapsed_time=120)
+    planned = [tuple({**values, "plan_id": hour, "crs_dep_hour": hour}.get(c) for c in PLANNED_FLIGHTS.names) for hour in range(24)]
+    spark.createDataFrame(planned, PLANNED_FLIGHTS).write.parquet(os.path.join(data_dir, "planned_flights.parquet"))
+    got = sorted(streaming_jobs.streaming_planned_scoring(spark, data_dir).collect())
+    want = modeling.score_planned(models.load_model(spark, data_dir), read_planned_flights(spark, data_dir))
+    assert got == sorted(want.collect()) and [r.plan_id for r in got] == list(range(24))
+    assert got[20].delay_probability > got[5].delay_probability
