@@ -82,7 +82,8 @@ def linked_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS, segment
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = distinct.repartition(partitions, "fingerprint")  # few bytes, but many keys each
     keyed = spread.select("fingerprint", F.explode(F.array(*keys)).alias("key")).select("fingerprint", "key.*")
-    other = keyed.withColumnRenamed("fingerprint", "other")
+    # Spark takes the keys for as few rows as the fingerprints, and would send them all through its driver.
+    other = keyed.withColumnRenamed("fingerprint", "other").hint("merge")
     pairs = keyed.join(other, ["chain", "head", "next"]).where("fingerprint < other")
     differing = F.col("fingerprint").bitwiseXOR(F.col("other"))
     turn = f"chain div 2 * {width}"  # Spark's shifts take it modulo 64, so no turn needs no case of its own

@@ -44,6 +44,14 @@ def test_no_link_is_missed(spark, most_bits, segments):
     assert found == {(a, b) for a in numbers for b in numbers if a < b and ((a ^ b) & mask).bit_count() <= most_bits}
 
 
+def test_keys_are_not_broadcast(spark):
+    found = linked_fingerprints(spark.createDataFrame([(n,) for n in range(9)], "fingerprint long"))
+    assert found.count() == 28
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(60) if i % 20] + [(100, i) for i in range(101, 140)] + [(7, 7), (30, 25)]
