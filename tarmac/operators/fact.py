@@ -10,13 +10,16 @@ with the rule they broke, and normalises the rest into the fact layout:
 * the label cast to an integer; delay measures, label and cause nulled for
   cancelled flights; the cause matched case-insensitively to its canonical name.
 
-Scale: the only shuffle is the one on ``record_id`` that picks the latest
+Scale: whole rows are shuffled once, by ``record_id``, to pick the latest
 version.  ``record_id`` is nearly unique (re-sends repeat it a handful of
 times), so this shuffle cannot be skewed by a hot airport or carrier.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,20 +70,25 @@ def latest_versions(raw: DataFrame, versions: str | None = None, within: list[st
     and streaming loads all use this one order, so they keep the same version
     of every record.
 
-    The pick is the least ``version_key``, which holds all values of its row, not a
-    window: it is combined within each task before the shuffle on ``record_id``, so a
-    record re-sent many times (even one holding a large share of the feed)
-    reaches the shuffle as at most one row per task.  ``versions`` names a further
-    column with the number of delivered rows of the record.  ``within`` names added columns; a
-    record then keeps its latest version for each of their values.
+    Most records are delivered once.  Which ones are not is told from the ids alone; only their rows
+    are compared, by the least ``version_key``, which holds all values of its row.  All other rows are
+    shuffled as they are and never sorted, so a task holds few of them at a time.  ``versions`` names
+    a further column with the number of delivered rows of the record.  ``within`` names added columns;
+    a record then keeps its latest version for each of their values.
     """
-    within = within or []
-    latest = raw.groupBy("record_id", *within).agg(F.min(version_key(raw)).alias("_key"), F.count("*").alias("_rows"))
+    keys = ["record_id", *(within or [])]
+    several = raw.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    several = several.select(*[F.col(c).alias(f"_{c}") for c in keys]).hint("shuffle_hash")
+    # Null-safe for missing ids, and so that both joins read one shuffle of the rows.
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+    repeated = raw.join(several, same, "left_semi")
+    latest = repeated.groupBy(*keys).agg(F.min(version_key(raw)).alias("_key"), F.count("*").alias("_rows"))
     values = {c: F.col(f"_key.{c}.value") for c in TIE_BREAK_COLUMNS}
-    values |= {"record_id": F.col("record_id"), "ingested_at": F.timestamp_micros(-F.col("_key.minus_time"))}
-    values |= {c: F.col(c) for c in within}
-    counted = [F.col("_rows").alias(versions)] if versions else []
-    return latest.select(*[values[c].alias(c) for c in raw.columns], *counted)
+    values |= {"ingested_at": F.timestamp_micros(-F.col("_key.minus_time"))} | {c: F.col(c) for c in keys}
+    once, picked = raw.join(several, same, "left_anti"), latest.select(*[values[c].alias(c) for c in raw.columns], "_rows")
+    if not versions:
+        return once.union(picked.drop("_rows"))
+    return once.withColumn(versions, F.lit(1).cast("long")).union(picked.withColumnRenamed("_rows", versions))
 
 
 def quarantine_rule(df: DataFrame) -> Column:

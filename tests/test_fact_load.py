@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rawrows import raw
-from tarmac.operators.fact import build_flights, quarantine_counts, split_latest
+from tarmac.operators.fact import build_flights, latest_versions, quarantine_counts, split_latest
 
 T0 = dt.datetime(2023, 4, 1)
 T1 = dt.datetime(2023, 5, 1)
@@ -72,3 +72,12 @@ def test_quarantine_report_reads_the_loaded_quarantine(spark, sf0001):
     want = quarantine_counts(read_flight_records(spark, sf0001))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert want.count() > 0
+
+
+def test_whole_rows_are_shuffled_once_and_only_repeated_ones_compared(spark):
+    latest = latest_versions(raw(spark, [dict(record_id=i) for i in (1, 2, 2, 3, None, None)]), versions="n")
+    assert {r.record_id: r.n for r in latest.collect()} == {1: 1, 2: 2, 3: 1, None: 2}
+    plan = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+    once, repeated = (next(line for line in plan.splitlines() if f"Left{kind}" in line) for kind in ("Anti", "Semi"))
+    assert "ShuffledHashJoin" in once and "ShuffledHashJoin" in repeated
