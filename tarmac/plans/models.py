@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,33 +63,47 @@ def model_paths(out_dir: str, split_path: str) -> dict[str, str]:
     return paths
 
 
+def fit_and_predict(rows: DataFrame, name: str, estimator: Estimator, paths: dict[str, str]) -> None:
+    """Fit a model on the train rows; save it with its preprocessing, and its predictions for the test rows."""
+    train, test = (rows.filter(F.col("split") == part).drop("split") for part in ("train", "test"))
+    model = modeling.fit_models(modeling.weighted_training_rows(train), {name: estimator})[name]
+    model.write().overwrite().save(paths[f"model:{name}"])
+    modeling.predictions(model, test, ["flight_id", "label"]).select(
+        "flight_id", "probability", "prediction", "label"
+    ).write.mode("overwrite").parquet(paths[f"predictions:{name}"])
+
+
+def fit_logistic(rows: DataFrame, out_dir: str) -> dict[str, str]:
+    """Fit the logistic regression on the train rows; returns the paths of the model and its predictions."""
+    name = "logistic_regression"
+    paths = logistic_paths(out_dir)
+    fit_and_predict(rows, name, modeling.logistic_regression(rows.filter(F.col("split") == "train").count()), paths)
+    return paths
+
+
+def logistic_paths(out_dir: str) -> dict[str, str]:
+    return {key: path for key, path in model_paths(out_dir, "").items() if key.endswith(":logistic_regression")}
+
+
 def fit_and_save(
     flights: DataFrame,
     out_dir: str,
     num_trees: int = TREES,
     seed: int = SEED,
     split_path: str | None = None,
+    logistic: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Fit both models on the train rows, write models, predictions, reports and importances.
 
     ``split_path`` names an already written split model table; without it the
-    split is written under ``out_dir`` first.
+    split is written under ``out_dir`` first.  ``logistic`` has the paths of a logistic
+    regression that is already fitted to it; without them it is fitted here.
     """
     spark = flights.sparkSession
     split_path = split_path or write_split(flights, out_dir, seed)
     rows = spark.read.parquet(split_path)
-    train = rows.filter(F.col("split") == "train").drop("split")
-    test = rows.filter(F.col("split") == "test").drop("split")
-    estimators = {
-        "logistic_regression": modeling.logistic_regression(train.count()),
-        "random_forest": modeling.random_forest(num_trees=num_trees, seed=seed),
-    }
-    paths = model_paths(out_dir, split_path)
-    for name, model in modeling.fit_models(modeling.weighted_training_rows(train), estimators).items():
-        model.write().overwrite().save(paths[f"model:{name}"])
-        modeling.predictions(model, test).join(
-            test.select("flight_id", "label"), "flight_id"
-        ).write.mode("overwrite").parquet(paths[f"predictions:{name}"])
+    paths = model_paths(out_dir, split_path) | (logistic or fit_logistic(rows, out_dir))
+    fit_and_predict(rows, "random_forest", modeling.random_forest(num_trees=num_trees, seed=seed), paths)
 
     preds = model_log(spark, paths)
     evaluation.classification_report_by_model(preds).write.mode("overwrite").parquet(
@@ -99,7 +113,7 @@ def fit_and_save(
         os.path.join(out_dir, "confusion_matrix")
     )
     forest = PipelineModel.load(paths["model:random_forest"])
-    modeling.feature_importances(forest, train).write.mode("overwrite").parquet(paths["feature_importances"])
+    modeling.feature_importances(forest, rows).write.mode("overwrite").parquet(paths["feature_importances"])
     return paths
 
 
@@ -114,15 +128,25 @@ def model_log(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def trained_logistic(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Paths of the logistic regression trained on ``data_dir``; it does not wait for the forest."""
+    split_path = split_rows(spark, data_dir)
+    folder = kept(
+        spark, "logistic_model", table_path(data_dir, "flight_records"),
+        lambda out: fit_logistic(spark.read.parquet(split_path), out), seed=SEED,
+    )
+    return logistic_paths(folder)
+
+
 def trained(spark: SparkSession, data_dir: str, num_trees: int = TREES) -> dict[str, str]:
     """Paths of the models trained on ``data_dir``; trains only if no application has done so yet."""
-    split_path = split_rows(spark, data_dir)
+    split_path, logistic = split_rows(spark, data_dir), trained_logistic(spark, data_dir)
 
     def train(out_dir: str) -> None:
-        fit_and_save(load_flights(spark, data_dir), out_dir, num_trees=num_trees, split_path=split_path)
+        fit_and_save(load_flights(spark, data_dir), out_dir, num_trees=num_trees, split_path=split_path, logistic=logistic)
 
     folder = kept(spark, "delay_models", table_path(data_dir, "flight_records"), train, trees=num_trees, seed=SEED)
-    return model_paths(folder, split_path)
+    return model_paths(folder, split_path) | logistic
 
 
 def training_summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rawrows import raw
 from tarmac.operators import modeling
-from tarmac.plans import models, published, streaming_jobs
+from tarmac.plans import jobs, models, published, streaming_jobs
 from tarmac.schema import PLANNED_FLIGHTS
 from tarmac.sources.tables import read_planned_flights
 
@@ -47,6 +47,14 @@ def test_a_second_application_scores_without_training(spark, tmp_path, monkeypat
     assert models.trained(spark, data_dir, num_trees=3) != first
 
 
+def test_logistic_regression_does_not_wait_for_the_forest(spark, tmp_path, monkeypatch):
+    data_dir = str(tmp_path)
+    feed(spark, data_dir, [dt.date(2023, 1, 1) + dt.timedelta(d) for d in range(60)])
+    monkeypatch.setattr(modeling, "random_forest", no_training)
+    got = jobs.logistic_delay_model(spark, data_dir)
+    assert got.columns == ["flight_id", "probability", "prediction"] and got.count() == 144
+
+
 def test_backtest_by_month(spark, tmp_path, monkeypatch):
     data_dir, out = str(tmp_path / "data"), str(tmp_path / "out")
     days = [dt.date(2023, 3, 1) + dt.timedelta(d) for d in range(40)] + [dt.date(2024, m, d) for m in (1, 5) for d in range(1, 8)]
