@@ -4,7 +4,8 @@ import math
 import os
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tarmac.operators import modeling
@@ -88,6 +89,33 @@ def test_pipeline_scores_unseen_levels_and_fills_defaults(spark, sf0001):
     assert enc.numNonzeros() == 0
 
 
+def test_large_forest_grows_in_groups_of_trees(spark, tmp_path, monkeypatch):
+    """No fit holds more trees than a group; the forest has all of them, before and after it is saved."""
+    fitted = []
+    fit = RandomForestClassifier.fit
+
+    def noted(forest, rows, settings=None):
+        fitted.append((forest.copy(settings).getNumTrees(), forest.copy(settings).getSeed()))
+        return fit(forest, rows, settings)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted)
+    monkeypatch.setattr(modeling, "GROWN_TOGETHER", 4)
+    rows = spark.range(400).selectExpr(
+        "id AS flight_id", "CAST(id % 24 AS INT) AS crs_dep_hour", "500 AS distance", "90 AS crs_elapsed_time",
+        "CAST(id % 7 AS INT) AS day_of_week", "1 AS month", "'AA' AS carrier_code", "'AAA' AS origin", "'BBB' AS dest",
+        "'Winter' AS season", "CAST(id % 24 > 15 OR id % 11 = 0 AS INT) AS label",
+    )
+    forest = {"forest": modeling.random_forest(num_trees=10, max_depth=3)}
+    model = modeling.fit_models(modeling.weighted_training_rows(rows), forest)["forest"]
+    assert [trees for trees, _ in fitted] == [4, 4, 2] and len({seed for _, seed in fitted}) == 3
+    model.save(str(tmp_path / "model"))
+    saved = PipelineModel.load(str(tmp_path / "model"))
+    assert saved.stages[-1].getNumTrees == len(saved.stages[-1].trees) == 10
+    assert sorted(modeling.predictions(saved, rows).collect()) == sorted(modeling.predictions(model, rows).collect())
+    votes = [tree.transform(model.transform(rows.limit(1)).select("features")).first().probability[1] for tree in model.stages[-1].trees]
+    assert modeling.predictions(model, rows.limit(1)).first().probability == pytest.approx(sum(votes) / 10)
+
+
 def test_saved_models_tell_delays(spark, tmp_path):
     from tarmac.plans import models
     from tarmac.plans.fact_store import flights
