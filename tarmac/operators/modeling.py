@@ -50,6 +50,9 @@ OUTCOME_COLUMNS = [
 DEFAULT_DISTANCE = 1000
 DEFAULT_ELAPSED = 150
 
+# Ranges of hashes in which a split counts its rows.
+HASH_RANGE_BITS = 16
+
 # How training rows and trees are dealt out; see in_slices and grow_forest.
 SLICES, FEWEST_ROWS, ROWS_IN_SLICES = 24, 5_000, 3_000_000
 GROWN_TOGETHER, SEED_STEP = 50, 1_000_003
@@ -131,23 +134,34 @@ def split_quotas(counts: DataFrame, test_share: float) -> DataFrame:
     )
 
 
-def stratified_split(table: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Exact per-label split: each label's lowest-hash rows (by flight_id and seed) go to test."""
-    keyed = table.select("flight_id", "label").withColumn(
-        "_u", F.xxhash64(F.col("flight_id"), F.lit(int(seed)))
-    )
-    ranked = rank_within_groups(keyed, "label", [F.col("_u"), F.col("flight_id")])
-    counts = keyed.groupBy("label").agg(F.count("*").alias("n"))
-    quotas = split_quotas(counts, test_share)
-    return ranked.join(F.broadcast(quotas), "label").select(  # one row per class
-        "flight_id",
-        "label",
-        F.when(F.col("_rank") <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")).alias(
-            "split"
-        ),
+def with_split(table: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Labelled rows with their ``split``: each label's lowest hashes (of flight_id and seed) are test rows.
+
+    The numbers are exact.  Rows are counted per label and range of hashes, which tells the range
+    that holds a label's last test row.  Only the rows of that range are ranked.  All others are
+    told apart by their hash, where they are.
+    """
+    keyed = table.where(F.col("label").isNotNull()).withColumn("_u", F.xxhash64(F.col("flight_id"), F.lit(int(seed))))
+    keyed = keyed.withColumn("_range", F.shiftright("_u", 64 - HASH_RANGE_BITS))
+    ranges = keyed.groupBy("label", "_range").agg(F.count("*").alias("_n"))
+    quotas = split_quotas(ranges.groupBy("label").agg(F.sum("_n").alias("n")), test_share)
+    before = F.sum("_n").over(Window.partitionBy("label").orderBy("_range")) - F.col("_n")
+    borders = ranges.withColumn("_before", before).join(F.broadcast(quotas), "label")
+    borders = borders.where("_before < _quota and _quota <= _before + _n").selectExpr("label", "_range", "_quota - _before AS _place")
+    near = keyed.select("label", "_range", "_u", "flight_id").join(F.broadcast(borders), ["label", "_range"])  # one row per class
+    ranked = rank_within_groups(near, "label", [F.col("_u"), F.col("flight_id")])
+    last = ranked.where("_rank = _place").select("label", F.struct("_u", "flight_id").alias("_last"))
+    in_test = F.struct("_u", "flight_id") <= F.col("_last")  # unknown for a label without test rows
+    return keyed.join(F.broadcast(last), "label", "left").select(
+        *table.columns, F.when(in_test, F.lit("test")).otherwise(F.lit("train")).alias("split")
     )
 
 
+def stratified_split(table: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """The label and the split of every flight; see ``with_split``."""
+    return with_split(table, test_share, seed).select("flight_id", "label", "split")
+
+
 def class_weights(train: DataFrame) -> DataFrame:
     """Balanced weights: all rows / (classes present x rows of the class)."""
     counts = train.groupBy("label").agg(F.count("*").alias("n_rows"))

@@ -29,10 +29,8 @@ BACKTEST = (
 
 
 def split_table(flights: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Model table joined to its train/test assignment."""
-    table = modeling.training_table(flights)
-    split = modeling.stratified_split(table, test_share, seed).select("flight_id", "split")
-    return table.join(split, "flight_id")
+    """Model table with its train/test assignment, without flights that have no id."""
+    return modeling.with_split(modeling.training_table(flights), test_share, seed).where(F.col("flight_id").isNotNull())
 
 
 def write_split(flights: DataFrame, out_dir: str, seed: int = 42) -> str:

@@ -42,6 +42,26 @@ def test_split_quotas_are_exact_and_deterministic(spark):
     assert again == {r.flight_id: r.split for r in rows}
 
 
+def test_split_ranks_only_the_rows_around_a_border(spark, monkeypatch):
+    """The lowest hashes of each label are its test rows, but few rows are ranked to find the last of them."""
+    ranked = []
+    rank = modeling.rank_within_groups
+
+    def noted(rows, group, order):
+        ranked.append(rows.count())
+        return rank(rows, group, order)
+
+    monkeypatch.setattr(modeling, "rank_within_groups", noted)
+    rows = spark.range(20_000).selectExpr("id AS flight_id", "CAST(id % 5 = 0 AS INT) AS label", "id % 7 AS crs_dep_hour")
+    got = modeling.with_split(rows, 0.2, 42)
+    assert got.columns == [*rows.columns, "split"]
+    for label, n in ((0, 16_000), (1, 4_000)):
+        hashed = got.where(F.col("label") == label).orderBy(F.xxhash64("flight_id", F.lit(42)), "flight_id")
+        splits = [r.split for r in hashed.collect()]
+        assert splits == ["test"] * (n // 5) + ["train"] * (n - n // 5)
+    assert ranked and max(ranked) < 100
+
+
 def test_class_weights_balance(spark):
     w = {r.label: r for r in modeling.class_weights(table(spark)).collect()}
     assert sum(r.n_rows * r.weight for r in w.values()) == pytest.approx(700)
