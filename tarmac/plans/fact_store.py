@@ -16,7 +16,6 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +39,15 @@ def fact_paths(folder: str) -> dict[str, str]:
 def write_fact_tables(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Load raw rows into the fact, quarantine and both dimensions under ``out_dir``.
 
-    The latest versions are computed once (one shuffle on record_id) and kept
-    while both the fact and the quarantine are written from them; each table
-    replaces any earlier load in the same folder.  At last the written tables are
-    counted; the load fails if they do not account for every raw row.
+    The latest versions are computed once (one shuffle on record_id) and written as they
+    are; both the fact and the quarantine are made from that table, so no executor has to
+    hold them.  Each table replaces any earlier load in the same folder.  At last the written
+    tables are counted; the load fails if they do not account for every raw row.
     """
     spark, paths = raw.sparkSession, fact_paths(out_dir)
-    checked = with_quarantine_rule(latest_versions(raw, versions="versions")).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = os.path.join(out_dir, "latest_versions")
+    with_quarantine_rule(latest_versions(raw, versions="versions")).write.mode("overwrite").parquet(latest)
+    checked = spark.read.parquet(latest)
     fact = normalise(checked.filter(F.col("rule").isNull()))
     quarantine = checked.filter(F.col("rule").isNotNull()).select(
         "record_id", "source_file", "ingested_at", "rule"
@@ -54,7 +55,6 @@ def write_fact_tables(raw: DataFrame, out_dir: str) -> dict[str, str]:
     fact.select(*FLIGHT_COLUMNS).write.mode("overwrite").parquet(paths["flights"])
     quarantine.write.mode("overwrite").parquet(paths["quarantine"])
     superseded = checked.agg(F.coalesce(F.sum(F.col("versions") - 1), F.lit(0))).first()[0]
-    checked.unpersist()
     written = spark.read.schema(FLIGHTS).parquet(paths["flights"])
     build_carrier_dim(written).write.mode("overwrite").parquet(paths["airlines"])
     build_airport_dim(written).write.mode("overwrite").parquet(paths["airports"])

@@ -57,3 +57,15 @@ def test_version_changes_with_any_file(spark, tmp_path):
     assert before == published.source_version(spark, folder)
     spark.range(4).coalesce(1).write.parquet(os.path.join(folder, "part=2"))
     assert published.source_version(spark, folder) != before
+
+
+def test_load_holds_no_rows_in_memory(spark, tmp_path, monkeypatch):
+    """The latest versions are made once and read from their table, however many there are."""
+    rows = raw(spark, [dict(record_id=1), dict(record_id=2)])
+
+    def held(*_):
+        raise AssertionError("the load keeps rows on its executors")
+
+    monkeypatch.setattr(type(rows), "persist", held)
+    paths = fact_store.write_fact_tables(rows, str(tmp_path))
+    assert {r.flight_id for r in spark.read.parquet(paths["flights"]).collect()} == {1, 2}
