@@ -136,6 +136,14 @@ def test_large_forest_grows_in_groups_of_trees(spark, tmp_path, monkeypatch):
     assert modeling.predictions(model, rows.limit(1)).first().probability == pytest.approx(sum(votes) / 10)
 
 
+def test_training_rows_are_dealt_in_few_slices_of_bounded_size():
+    """Every slice sends statistics of all nodes, so their number must not run ahead of the rows."""
+    assert [modeling.slice_count(n) for n in (0, 4_999, 12_000, 250_000)] == [1, 1, 3, 12]
+    for n in (3_000_000, 27_000_000, 160_000_000):
+        assert n / modeling.slice_count(n) <= 600_000
+        assert modeling.slice_count(n) <= 12 + n / 600_000
+
+
 def test_saved_models_tell_delays(spark, tmp_path):
     from tarmac.plans import models
     from tarmac.plans.fact_store import flights
