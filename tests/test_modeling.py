@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tarmac.operators import modeling
@@ -144,6 +145,20 @@ def test_training_rows_are_dealt_in_few_slices_of_bounded_size():
         assert modeling.slice_count(n) <= 12 + n / 600_000
 
 
+def test_forest_writes_no_nodes_of_rows(spark, tmp_path):
+    """A forest grows without writing the node of every row in every tree to the checkpoint folder."""
+    folder, before = tmp_path / "checkpoints", spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(folder))
+    try:
+        rows = spark.range(3_000).selectExpr("array(id % 64, id % 7) AS x", "CAST(id % 2 AS INT) AS label", "1.0 AS class_weight")
+        vectors = rows.select(array_to_vector("x").alias("features"), "label", F.col("class_weight").cast("double"))
+        forest = modeling.random_forest(num_trees=2, min_leaf=1)
+        forest.fit(vectors)
+        assert forest.getCheckpointInterval() == -1 and not [p for p in folder.rglob("*") if p.is_file()]
+    finally:
+        spark.sparkContext.setCheckpointDir(os.path.dirname(before))
+
+
 def test_saved_models_tell_delays(spark, tmp_path):
     from tarmac.plans import models
     from tarmac.plans.fact_store import flights
