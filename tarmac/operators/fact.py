@@ -17,9 +17,6 @@ times), so this shuffle cannot be skewed by a hot airport or carrier.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +29,9 @@ TIE_BREAK_COLUMNS = [c for c in RAW_COLUMNS if c not in ("record_id", "ingested_
 # Validation rules in the order they are checked; a row is filed under the first it breaks.
 QUARANTINE_RULES = ["bad_date", "same_airport", "bad_hour"]
 
+# How delivered rows are dealt to tasks; see record_partitions.
+MOST_ROWS, FEWEST_ROWS, SLICES = 250_000, 20_000, 12
+
 
 def version_order(raw: DataFrame) -> list[Column]:
     """Sort order of the versions of one record, the current version first."""
@@ -61,7 +61,19 @@ def version_key(raw: DataFrame) -> Column:
     )
 
 
-def latest_versions(raw: DataFrame, versions: str | None = None, within: list[str] | None = None) -> DataFrame:
+def first_version_key(raw: DataFrame) -> Column:
+    """One comparable value per version that is smallest for the one delivered first (a missing time last)."""
+    return F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in ("ingested_at", *TIE_BREAK_COLUMNS)])
+
+
+def record_partitions(n: int) -> int:
+    """Over how many tasks ``n`` delivered rows are dealt by record, so that what a task holds does not grow with them."""
+    return 1 + max(n // MOST_ROWS, min(SLICES, n // FEWEST_ROWS))
+
+
+def latest_versions(
+    raw: DataFrame, versions: str | None = None, within: list[str] | None = None, revisions: str | None = None
+) -> DataFrame:
     """One row per ``record_id``: its latest delivered version.
 
     Versions are ordered by ``ingested_at`` (latest first); between versions
@@ -72,23 +84,33 @@ def latest_versions(raw: DataFrame, versions: str | None = None, within: list[st
 
     Most records are delivered once.  Which ones are not is told from the ids alone; only their rows
     are compared, by the least ``version_key``, which holds all values of its row.  All other rows are
-    shuffled as they are and never sorted, so a task holds few of them at a time.  ``versions`` names
-    a further column with the number of delivered rows of the record.  ``within`` names added columns;
-    a record then keeps its latest version for each of their values.
+    shuffled as they are and never sorted, so a task holds few of them at a time.  Ids are so small that
+    Spark would put many millions of them into one task, so the rows are counted first and dealt by number.
+
+    ``versions`` names a further column with the number of delivered rows of the record, ``revisions``
+    one with its number of different versions (``n``) and the ``first`` of them, null for a record
+    delivered once.  ``within`` names added columns; a record then keeps its latest version for each
+    of their values.
     """
     keys = ["record_id", *(within or [])]
-    several = raw.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    several = several.select(*[F.col(c).alias(f"_{c}") for c in keys]).hint("shuffle_hash")
-    # Null-safe for missing ids, and so that both joins read one shuffle of the rows.
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
-    repeated = raw.join(several, same, "left_semi")
-    latest = repeated.groupBy(*keys).agg(F.min(version_key(raw)).alias("_key"), F.count("*").alias("_rows"))
+    record = F.struct(*keys)  # never null itself, so rows without an id are joined like all others
+    ids = raw.select(record.alias("_record")).repartition(record_partitions(raw.count()), "_record")
+    several = ids.groupBy("_record").agg(F.count("*").alias("_n")).where("_n > 1").select("_record").hint("shuffle_hash")
+    once, repeated = (raw.join(several, record == F.col("_record"), kind) for kind in ("left_anti", "left_semi"))
+
+    added = {}  # by name: the value for a record delivered once, and the one over the rows of any other
+    if versions:
+        added[versions] = F.lit(1).cast("long"), F.count("*")
+    if revisions:
+        first = F.min_by(F.struct("ingested_at", "ArrDelayMinutes", "IsDelayed15"), first_version_key(raw))
+        added[revisions] = F.lit(None), F.struct(F.count_distinct(version_key(raw)).alias("n"), first.alias("first"))
+    latest = repeated.groupBy(record.alias("_record")).agg(
+        F.min(version_key(raw)).alias("_key"), *[over_rows.alias(name) for name, (_, over_rows) in added.items()]
+    )
     values = {c: F.col(f"_key.{c}.value") for c in TIE_BREAK_COLUMNS}
-    values |= {"ingested_at": F.timestamp_micros(-F.col("_key.minus_time"))} | {c: F.col(c) for c in keys}
-    once, picked = raw.join(several, same, "left_anti"), latest.select(*[values[c].alias(c) for c in raw.columns], "_rows")
-    if not versions:
-        return once.union(picked.drop("_rows"))
-    return once.withColumn(versions, F.lit(1).cast("long")).union(picked.withColumnRenamed("_rows", versions))
+    values |= {"ingested_at": F.timestamp_micros(-F.col("_key.minus_time"))} | {c: F.col(f"_record.{c}") for c in keys}
+    picked = latest.select(*[values[c].alias(c) for c in raw.columns], *added)
+    return once.select("*", *[single.alias(name) for name, (single, _) in added.items()]).union(picked)
 
 
 def quarantine_rule(df: DataFrame) -> Column:

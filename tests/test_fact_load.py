@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rawrows import raw
+from tarmac.operators import fact as fact_load
 from tarmac.operators.fact import build_flights, latest_versions, quarantine_counts, split_latest
 
 T0 = dt.datetime(2023, 4, 1)
@@ -81,3 +82,14 @@ def test_whole_rows_are_shuffled_once_and_only_repeated_ones_compared(spark):
     assert "ReusedExchange" in plan
     once, repeated = (next(line for line in plan.splitlines() if f"Left{kind}" in line) for kind in ("Anti", "Semi"))
     assert "ShuffledHashJoin" in once and "ShuffledHashJoin" in repeated
+
+
+def test_ids_are_dealt_by_the_number_of_rows(spark, monkeypatch):
+    for n in (0, 344_000, 3_400_000, 200_000_000):
+        assert n / fact_load.record_partitions(n) <= fact_load.MOST_ROWS
+        assert fact_load.record_partitions(n) <= 1 + fact_load.SLICES + n / fact_load.MOST_ROWS
+    monkeypatch.setattr(fact_load, "MOST_ROWS", 2)
+    latest = latest_versions(raw(spark, [dict(record_id=i // 2) for i in range(40)]))
+    assert latest.count() == 20
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert ", 21), REPARTITION_BY_NUM" in plan
