@@ -33,19 +33,10 @@ QUARANTINE_RULES = ["bad_date", "same_airport", "bad_hour"]
 MOST_ROWS, FEWEST_ROWS, SLICES = 250_000, 20_000, 12
 
 
-def version_order(raw: DataFrame) -> list[Column]:
-    """Sort order of the versions of one record, the current version first."""
-    return [
-        F.col("ingested_at").desc_nulls_last(),
-        quarantine_rule(raw).isNull().desc(),
-        *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS],
-    ]
-
-
 def version_key(raw: DataFrame) -> Column:
     """One comparable value per version that is smallest for the current version.
 
-    It encodes ``version_order`` as a struct compared field by field: later
+    It is a struct compared field by field: later
     ``ingested_at`` first (a missing time last), then a version that passes
     validation, then the column values ascending with nulls last (each value
     paired with its null flag).

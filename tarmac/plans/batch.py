@@ -11,11 +11,11 @@ import os
 import traceback
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import charts, hypothesis
-from tarmac.operators.fact import TIE_BREAK_COLUMNS, version_order
+from tarmac.operators.fact import RAW_COLUMNS, latest_versions
 from tarmac.operators.reports import BUSINESS_QUESTIONS
 from tarmac.plans import record_store
 from tarmac.schema import FLIGHT_COLUMNS, FLIGHTS
@@ -125,61 +125,49 @@ def write_partitioned_fact(flights: DataFrame, out_dir: str) -> tuple[str, DataF
     )
 
 
-def first_version_order() -> list:
-    """Sort order of the versions of one record, the earliest delivered first."""
-    return [F.col("ingested_at").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]]
-
-
-def revision_report(raw: DataFrame) -> DataFrame:
+def revision_report(latest: DataFrame) -> DataFrame:
     """Per record delivered in at least two versions: first and last delivery, delay and label change.
 
-    Versions are distinct raw rows.  Only records with more than one row are compared; which
-    they are is told from the ids alone.
+    ``latest`` has the latest version of every record, with what ``latest_versions`` tells of the
+    others in ``revisions``.  Versions are distinct raw rows.
     """
-    several = raw.groupBy("record_id").agg(F.count("*").alias("n")).where("n > 1")
-    versions = raw.join(several, "record_id", "left_semi").distinct()
-    by_record = Window.partitionBy("record_id")
-    flagged = versions.withColumn(
-        "_is_last", F.row_number().over(by_record.orderBy(*version_order(versions))) == 1
-    ).withColumn("_is_first", F.row_number().over(by_record.orderBy(*first_version_order())) == 1)
-    measures = F.struct("ArrDelayMinutes", "IsDelayed15")
-    per_record = flagged.groupBy("record_id").agg(
-        F.count("*").alias("n_versions"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.max_by(measures, F.col("_is_first")).alias("_first"),
-        F.max_by(measures, F.col("_is_last")).alias("_last"),
-    )
-    return per_record.filter(F.col("n_versions") >= 2).select(
+    first = F.col("revisions.first")
+    return latest.where("revisions.n > 1").select(
         "record_id",
-        F.col("n_versions").cast("long"),
-        "first_ingested_at",
-        "last_ingested_at",
-        F.col("_first.ArrDelayMinutes").alias("arr_delay_before"),
-        F.col("_last.ArrDelayMinutes").alias("arr_delay_after"),
-        (~F.col("_first.IsDelayed15").eqNullSafe(F.col("_last.IsDelayed15"))).alias("label_changed"),
+        F.col("revisions.n").alias("n_versions"),
+        first["ingested_at"].alias("first_ingested_at"),
+        F.col("ingested_at").alias("last_ingested_at"),
+        first["ArrDelayMinutes"].alias("arr_delay_before"),
+        F.col("ArrDelayMinutes").alias("arr_delay_after"),
+        (~first["IsDelayed15"].eqNullSafe(F.col("IsDelayed15"))).alias("label_changed"),
     )
 
 
 def fact_revision_merge(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Merge the delivered rows into the fact under ``out_dir`` and report the revised records."""
-    incremental_fact_load(raw, out_dir)
+    """Merge the delivered rows into the fact under ``out_dir`` and report the revised records.
+
+    Both need the versions of each record side by side, so the rows are shuffled by record once for both.
+    """
+    latest = latest_versions(raw.select(*RAW_COLUMNS), revisions="revisions").persist()
+    incremental_fact_load(latest, out_dir, latest_only=True)
     report_path = os.path.join(out_dir, "revisions")
-    revision_report(raw).write.mode("overwrite").parquet(report_path)
+    revision_report(latest).write.mode("overwrite").parquet(report_path)
+    latest.unpersist()
     return raw.sparkSession.read.parquet(report_path)
 
 
-def incremental_fact_load(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def incremental_fact_load(raw: DataFrame, out_dir: str, latest_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """Merge what has arrived since the last load into the fact; returns (fact, quarantine).
 
     A load takes the rows from the latest ``ingested_at`` already applied on, whichever file they
     are in; rows without a time are looked at each time.  After a stop, the next call repeats the
-    load under the same number.  A call that finds nothing new changes nothing.
+    load under the same number.  A call that finds nothing new changes nothing.  ``latest_only``
+    says that ``raw`` has only the latest version of each record.
     """
     spark = raw.sparkSession
     applied = record_store.state(spark, out_dir)
     if applied.until_micros is not None:
         since = F.timestamp_micros(F.lit(applied.until_micros))
         raw = raw.where(F.col("ingested_at").isNull() | (F.col("ingested_at") >= since))
-    record_store.merge(raw, out_dir, (applied.load or 0) + 1).release()
+    record_store.merge(raw, out_dir, (applied.load or 0) + 1, latest_only).release()
     return record_store.current_fact(spark, out_dir)

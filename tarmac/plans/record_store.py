@@ -94,16 +94,19 @@ class Change(NamedTuple):
             rows.unpersist()
 
 
-def merge(rows: DataFrame, store_dir: str, load: int) -> Change:
+def merge(rows: DataFrame, store_dir: str, load: int, latest_only: bool = False) -> Change:
     """Merge raw rows into the store as ``load``; returns what changed.
 
+    ``latest_only`` says that the rows are the latest versions already, one per record.
+
     Months are found by ids alone.  Then only the months of changed records are read in full and
     written anew, the old month of a record whose date has changed included.  If nothing changes,
     nothing is written.  The result is held in memory until it is released.
     """
     spark = rows.sparkSession
     now = state(spark, store_dir, before=load)
-    incoming = latest_versions(rows.select(*RAW_COLUMNS)).persist()
+    rows = rows.select(*RAW_COLUMNS)
+    incoming = (rows if latest_only else latest_versions(rows)).persist()
     ids = incoming.select("record_id")
 
     if now.months:

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 import rawrows
-from tarmac.operators.fact import build_flights, split_latest
+from tarmac.operators.fact import build_flights, latest_versions, split_latest
 from tarmac.operators.reports import BUSINESS_QUESTIONS
 from tarmac.plans import batch, record_store
 from tarmac.plans.fact_store import flights
@@ -99,3 +99,21 @@ def test_revision_merge_ends_at_latest_versions(spark, sf0001, tmp_path):
     assert same_rows(report.select("record_id", "n_versions"), versions)
     stored, _ = record_store.current_fact(spark, str(tmp_path))
     assert same_rows(stored, build_flights(raw))
+
+
+def test_revisions_are_told_from_the_latest_versions(spark):
+    t1, t2, t3 = (dt.datetime(2023, month, 1) for month in (4, 5, 6))
+    rows = [
+        dict(record_id=1), dict(record_id=2), dict(record_id=2),  # delivered once; sent again unchanged
+        dict(record_id=3, ingested_at=t3, ArrDelayMinutes=None, IsDelayed15=None), dict(record_id=3, ingested_at=t1, ArrDelayMinutes=4.0),
+        dict(record_id=3, ingested_at=t2, ArrDelayMinutes=50.0, IsDelayed15=1.0), dict(record_id=3, ingested_at=t1, ArrDelayMinutes=4.0),
+        # two versions at the same instant: the one that passes validation is the latest, the first goes by its values
+        dict(record_id=4, CRSDepHour=24, ArrDelayMinutes=9.0), dict(record_id=4, CRSDepHour=5, ArrDelayMinutes=7.0), dict(record_id=4, CRSDepHour=6, ArrDelayMinutes=8.0),
+        dict(record_id=None, ingested_at=None), dict(record_id=None, ingested_at=t2, ArrDelayMinutes=1.0),
+    ]
+    latest = latest_versions(rawrows.raw(spark, rows), revisions="revisions").localCheckpoint()
+    report = batch.revision_report(latest)
+    assert {tuple(r) for r in report.collect()} == {
+        (3, 3, t1, t3, 4.0, None, True), (4, 3, t1, t1, 7.0, 7.0, False), (None, 2, t2, t2, 1.0, 1.0, False),
+    }
+    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
