@@ -129,7 +129,7 @@ def revision_report(latest: DataFrame) -> DataFrame:
     """Per record delivered in at least two versions: first and last delivery, delay and label change.
 
     ``latest`` has the latest version of every record, with what ``latest_versions`` tells of the
-    others in ``revisions``.  Versions are distinct raw rows.
+    others in ``revisions``.  Versions are distinct raw rows.  A delay of minus zero is reported as zero.
     """
     first = F.col("revisions.first")
     return latest.where("revisions.n > 1").select(
@@ -137,8 +137,8 @@ def revision_report(latest: DataFrame) -> DataFrame:
         F.col("revisions.n").alias("n_versions"),
         first["ingested_at"].alias("first_ingested_at"),
         F.col("ingested_at").alias("last_ingested_at"),
-        first["ArrDelayMinutes"].alias("arr_delay_before"),
-        F.col("ArrDelayMinutes").alias("arr_delay_after"),
+        (first["ArrDelayMinutes"] + F.lit(0.0)).alias("arr_delay_before"),
+        (F.col("ArrDelayMinutes") + F.lit(0.0)).alias("arr_delay_after"),
         (~first["IsDelayed15"].eqNullSafe(F.col("IsDelayed15"))).alias("label_changed"),
     )
 

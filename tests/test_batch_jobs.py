@@ -110,10 +110,14 @@ def test_revisions_are_told_from_the_latest_versions(spark):
         # two versions at the same instant: the one that passes validation is the latest, the first goes by its values
         dict(record_id=4, CRSDepHour=24, ArrDelayMinutes=9.0), dict(record_id=4, CRSDepHour=5, ArrDelayMinutes=7.0), dict(record_id=4, CRSDepHour=6, ArrDelayMinutes=8.0),
         dict(record_id=None, ingested_at=None), dict(record_id=None, ingested_at=t2, ArrDelayMinutes=1.0),
+        dict(record_id=5, ArrDelayMinutes=-0.0), dict(record_id=5, ArrDelayMinutes=-0.0, ingested_at=t2),
     ]
     latest = latest_versions(rawrows.raw(spark, rows), revisions="revisions").localCheckpoint()
     report = batch.revision_report(latest)
-    assert {tuple(r) for r in report.collect()} == {
+    found = {r.record_id: r for r in report.collect()}
+    assert str(found[5].arr_delay_before) == str(found[5].arr_delay_after) == "0.0"
+    assert {tuple(r) for r in found.values()} == {
+        (5, 2, t1, t2, 0.0, 0.0, False),
         (3, 3, t1, t3, 4.0, None, True), (4, 3, t1, t1, 7.0, 7.0, False), (None, 2, t2, t2, 1.0, 1.0, False),
     }
     assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
